@@ -37,9 +37,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def stable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint and return the re-read frame."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` once as a Parquet table in the checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, computes ``df`` in a
+    single pass (``checkpoint()`` on an unpersisted frame runs its plan twice),
+    and the re-read table carries real file sizes for the planner's broadcast
+    and partition decisions. The table lives on the shared storage that the
+    cluster names for checkpoints, so a lost executor loses nothing.
+    """
+    spark = df.sparkSession
+    path = _scratch_path(spark, "stable")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _scratch_path(spark: SparkSession, kind: str) -> str:
+    base = checkpoint_dir(spark).rstrip("/")
+    return f"{base}/{kind}-{uuid.uuid4().hex}"
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

@@ -21,10 +21,15 @@ def _col(c: Column | str) -> Column:
 
 
 def try_parse_invoice_date(c: Column | str) -> Column:
-    """Parse ``M/d/yyyy H:mm`` text to ``timestamp_ntz``; null when it is not a valid time."""
+    """Parse ``M/d/yyyy H:mm`` text to ``timestamp_ntz``; null when it is not a valid time.
+
+    For untrusted text (arriving files): the pattern is checked first and the
+    fields are assembled with ``try_make_timestamp_ntz``, so an invalid value
+    (month 13, ``yesterday``) gives null without consulting any time zone.
+    """
     c = _col(c)
     parts = F.split(c, "[/ :]")
-    month, day, year, hour, minute = (parts.getItem(i).try_cast("int") for i in range(5))
+    month, day, year, hour, minute = (parts.getItem(i).cast("int") for i in range(5))
     return F.when(
         c.rlike(_DATE_PATTERN),
         F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0)),
@@ -59,15 +64,16 @@ def epoch_seconds(ts: Column | str) -> Column:
     return seconds_between(F.lit(EPOCH_NTZ).cast("timestamp_ntz"), ts)
 
 
-def parse_invoice_date(c: Column | str) -> Column:
-    """Parse ``M/d/yyyy H:mm`` text; a non-null value that does not parse fails the job.
+def parse_invoice_date(c: Column | str, fmt: str = INVOICE_DATE_FORMAT) -> Column:
+    """Parse invoice time text with Spark's own parser; a non-null value that does not parse
+    fails the job (whether or not the session runs in ANSI mode).
 
-    A column that already holds timestamps passes through unchanged.
+    ``to_timestamp_ntz`` is zone-less and stays inside whole-stage codegen.
     """
     c = _col(c)
-    parsed = try_parse_invoice_date(c)
+    parsed = F.to_timestamp_ntz(c, F.lit(fmt))
     return F.when(
-        c.isNotNull() & parsed.isNull(),
+        parsed.isNull() & c.isNotNull(),
         F.raise_error(F.concat(F.lit("unparsable InvoiceDate: "), c)),
     ).otherwise(parsed)
 

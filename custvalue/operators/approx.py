@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custvalue.config import stable
 from custvalue.functions.parsing import year_month
 
 # Relative standard deviation of the distinct-count sketch (1%; about 3 sigma stays within 3%).
@@ -69,6 +70,7 @@ def approx_scores(metrics: DataFrame, bins: int = 5, accuracy: int = QUANTILE_AC
     its position lies within ``n / accuracy`` of an edge. Coinciding recency
     edges do not fail. Three aggregation passes, no shuffle of customers.
     """
+    metrics = stable(metrics)
     n = metrics.count()
     if n == 0:
         return metrics.select("CustomerID", *[F.lit(1).alias(c) for c in ("R_Score", "F_Score", "M_Score")])

@@ -26,6 +26,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from custvalue.config import stable
+
 ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 2048
 OVERSAMPLE = 16
@@ -136,13 +138,52 @@ def row_position(df: DataFrame, order_cols: Sequence[str], out_col: str, **kwarg
 
 def min_rank(df: DataFrame, value_col: str, out_col: str, **kwargs) -> DataFrame:
     """SQL ``rank()`` by ascending ``value_col``: equal values share the smallest position."""
-    counts = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
+    counts = stable(df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n")))
     prefix = exclusive_prefix_sum(counts, [value_col], "_before", F.col("_n"), **kwargs)
     ranks = prefix.select(value_col, (F.col("_before") + 1).alias(out_col))
     # One row per distinct value; adaptive execution broadcasts it when it is small.
     return df.join(ranks, value_col)
 
 
+def value_counts_with_offsets(df: DataFrame, value_col: str, **kwargs) -> DataFrame:
+    """Distinct non-null values with ``_n`` (rows) and ``_before`` (rows with a smaller value).
+
+    Materialised, because callers read it several times (edges, ranks).
+    """
+    counts = stable(
+        df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return stable(exclusive_prefix_sum(counts, [value_col], "_before", F.col("_n"), **kwargs))
+
+
+def values_at_positions(offsets: DataFrame, value_col: str, positions: Sequence[int]) -> dict[int, Any]:
+    """The values at the given 0-based positions of the ascending order (a handful of rows)."""
+    wanted = F.array(*[F.lit(int(p)) for p in sorted(set(positions))])
+    hits = offsets.select(
+        F.col(value_col).alias("_v"),
+        F.explode(
+            F.filter(wanted, lambda p: (p >= F.col("_before")) & (p < F.col("_before") + F.col("_n")))
+        ).alias("_pos"),
+    ).collect()
+    return {r["_pos"]: r["_v"] for r in hits}
+
+
+def interpolated_quantiles(offsets: DataFrame, value_col: str, n: int, qs: Sequence[float]) -> list[float | None]:
+    """Linearly interpolated quantiles from a value-offsets table of ``n`` rows."""
+    if n == 0:
+        return [None for _ in qs]
+    spots = []
+    for q in qs:
+        h = (n - 1) * float(q)
+        spots.append((math.floor(h), math.ceil(h), h - math.floor(h)))
+    found = values_at_positions(offsets, value_col, [p for lo, hi, _ in spots for p in (lo, hi)])
+    out = []
+    for lo, hi, frac in spots:
+        a, b = float(found[lo]), float(found[hi])
+        out.append(a + (b - a) * frac)
+    return out
+
+
 def quantile_bin(position: Column | str, n: int, bins: int = 5) -> Column:
     """Equal-frequency bin of a 1-based position among ``n`` rows.
 
@@ -187,6 +228,8 @@ def linear_quantiles(
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
+    # Distinct values are read several times below: materialise them once.
+    counts = stable(counts)
     prefix = exclusive_prefix_sum(counts, keys, "_before", F.col("_n"), **kwargs)
     # One row per group; the groups are a handful of metric names or a constant.
     per_group = prefix.groupBy(group_col).agg(

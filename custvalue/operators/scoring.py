@@ -27,7 +27,13 @@ from pyspark.sql import functions as F
 from custvalue.config import stable
 from custvalue.functions.money import round_half_even
 from custvalue.functions.parsing import whole_days_between
-from custvalue.operators.ranking import linear_quantiles, min_rank, quantile_bin, row_position
+from custvalue.operators.ranking import (
+    interpolated_quantiles,
+    linear_quantiles,
+    quantile_bin,
+    row_position,
+    value_counts_with_offsets,
+)
 from custvalue.schemas import MONEY
 
 SCORE_BINS = 5
@@ -64,6 +70,39 @@ def customer_totals(clean: DataFrame) -> DataFrame:
     )
 
 
+def customer_totals_from_raw(raw: DataFrame) -> DataFrame:
+    """Per-customer totals straight from raw lines, parsing each invoice's date once.
+
+    All lines of an invoice carry the same date text, so the kept lines are
+    first combined per (customer, invoice, date text) - map-side, before any
+    shuffle - and only those far fewer rows have their dates parsed. Every
+    kept line's date is still checked: an unparsable one fails the job. The
+    second level is per (customer, invoice), so a customer holding a large
+    share of the lines is spread over many tasks; the last level sees at most
+    one row per invoice.
+    """
+    from custvalue.functions.parsing import customer_id_long, line_total, parse_invoice_date, price_decimal
+    from custvalue.operators.cleaning import passes_scoring_rules
+
+    kept = raw.where(passes_scoring_rules()).select(
+        customer_id_long("CustomerID").alias("CustomerID"),
+        "InvoiceNo",
+        F.col("InvoiceDate").alias("_date_text"),
+        line_total("Quantity", price_decimal("UnitPrice")).alias("TotalPrice"),
+    )
+    per_text = kept.groupBy("CustomerID", "InvoiceNo", "_date_text").agg(F.sum("TotalPrice").alias("_m"))
+    per_invoice = (
+        per_text.withColumn("_ts", parse_invoice_date("_date_text"))
+        .groupBy("CustomerID", "InvoiceNo")
+        .agg(F.max("_ts").alias("_last"), F.sum("_m").alias("_m"))
+    )
+    return per_invoice.groupBy("CustomerID").agg(
+        F.max("_last").alias("LastPurchaseDate"),
+        F.count("InvoiceNo").cast("int").alias("Frequency"),
+        F.sum("_m").alias("Monetary"),
+    )
+
+
 def snapshot_date(clean: DataFrame) -> DataFrame:
     """One row: the latest clean invoice time and that time plus exactly one day."""
     last = F.max("InvoiceDate")
@@ -103,25 +142,27 @@ def customer_metrics(clean: DataFrame) -> DataFrame:
 def recency_edges(metrics: DataFrame, recency_col: str = "Recency") -> DataFrame:
     """The six linearly interpolated Recency quantiles bounding the five recency bins.
 
-    ``duplicate`` flags an edge equal to another one, which makes the bins undefined.
+    ``duplicate`` flags an edge equal to another one, which makes the bins
+    undefined. Only the handful of order statistics involved reach the driver.
     """
-    found = linear_quantiles(metrics, recency_col, RECENCY_EDGE_QS)
-    all_q = metrics.sparkSession.createDataFrame([(q,) for q in RECENCY_EDGE_QS], "q double")
-    edges = all_q.join(F.broadcast(found), "q", "left").select("q", F.col("value").alias("edge"))
-    # Six rows: a window over them is trivially small.
-    same = F.count(F.lit(1)).over(Window.partitionBy("edge"))
-    return edges.select(
-        "q", "edge", (F.col("edge").isNotNull() & (same > 1)).alias("duplicate")
-    ).orderBy("q")
+    spark = metrics.sparkSession
+    n = metrics.where(F.col(recency_col).isNotNull()).count()
+    offsets = value_counts_with_offsets(metrics, recency_col)
+    edges = interpolated_quantiles(offsets, recency_col, n, RECENCY_EDGE_QS)
+    rows = [(q, e, e is not None and edges.count(e) > 1) for q, e in zip(RECENCY_EDGE_QS, edges)]
+    return spark.createDataFrame(rows, "q double, edge double, duplicate boolean")
 
 
 def check_recency_edges(metrics: DataFrame, recency_col: str = "Recency") -> None:
     """Raise :class:`ScoringError` when two of the six recency edges coincide."""
-    rows = linear_quantiles(metrics, recency_col, RECENCY_EDGE_QS).collect()
-    edges = sorted((r["q"], r["value"]) for r in rows)
-    values = [v for _, v in edges]
-    if len(set(values)) != len(values):
-        raise ScoringError(f"recency quantile edges coincide: {edges}")
+    n = metrics.where(F.col(recency_col).isNotNull()).count()
+    _check_edges(value_counts_with_offsets(metrics, recency_col), recency_col, n)
+
+
+def _check_edges(offsets: DataFrame, recency_col: str, n: int) -> None:
+    edges = interpolated_quantiles(offsets, recency_col, n, RECENCY_EDGE_QS)
+    if len(set(edges)) != len(edges):
+        raise ScoringError(f"recency quantile edges coincide: {list(zip(RECENCY_EDGE_QS, edges))}")
 
 
 def add_scores(
@@ -130,6 +171,7 @@ def add_scores(
     strict: bool = True,
     bins: int = SCORE_BINS,
     checkpoint: bool = True,
+    n: int | None = None,
     **rank_kwargs,
 ) -> DataFrame:
     """Score customers from ``(CustomerID, Recency, Frequency, Monetary)`` rows.
@@ -138,16 +180,25 @@ def add_scores(
     coinciding recency edges, raise :class:`ScoringError`. Without it the bin
     formula is applied anyway and a lone customer gets bin 1 on every metric.
     Returns the input columns plus R_Score, F_Score, M_Score (int).
+
+    Frequency and revenue positions come from two range-bucketed rankings;
+    recency needs only its distinct values (whole days), whose offsets give
+    both the six edges for the check and the shared rank of tied customers.
     """
     base = stable(metrics) if checkpoint else metrics
-    n = base.count()
+    if n is None:
+        n = base.count()
     if strict and n < 2:
         raise ScoringError(f"scoring needs at least two customers, found {n}")
+    recency = value_counts_with_offsets(base, "Recency", **rank_kwargs)
     if strict:
-        check_recency_edges(base)
+        _check_edges(recency, "Recency", n)
     ranked = row_position(base, ["Frequency", "CustomerID"], "_f_pos", n_rows=n, **rank_kwargs)
     ranked = row_position(ranked, ["Monetary", "CustomerID"], "_m_pos", n_rows=n, **rank_kwargs)
-    ranked = min_rank(ranked, "Recency", "_r_pos", **rank_kwargs)
+    # One row per distinct recency (days); adaptive execution broadcasts it from its real size.
+    ranked = ranked.join(
+        recency.select("Recency", (F.col("_before") + 1).alias("_r_pos")), "Recency"
+    )
     scored = ranked.withColumns(
         {
             "R_Score": (F.lit(bins + 1) - quantile_bin("_r_pos", n, bins)).cast("int"),
@@ -175,14 +226,24 @@ def score_table(scored: DataFrame) -> DataFrame:
 
 
 def score_customers(clean: DataFrame, *, strict: bool = True, **rank_kwargs) -> DataFrame:
-    """Clean lines -> the score table (one row per customer).
+    """Clean lines -> the score table (one row per customer)."""
+    return score_totals(customer_totals(clean), strict=strict, **rank_kwargs)
+
+
+def score_raw_lines(raw: DataFrame, *, strict: bool = True, **rank_kwargs) -> DataFrame:
+    """Raw lines -> the score table, parsing each invoice's date once."""
+    return score_totals(customer_totals_from_raw(raw), strict=strict, **rank_kwargs)
+
+
+def score_totals(totals: DataFrame, *, strict: bool = True, **rank_kwargs) -> DataFrame:
+    """Per-customer totals -> the score table.
 
-    The per-customer totals are checkpointed first; the snapshot is then the
-    latest of the customers' last purchases, read from the checkpoint, so the
-    raw lines are scanned exactly once.
+    The totals are materialised first; the snapshot is then the latest of the
+    customers' last purchases, read from that table, so the lines are
+    scanned exactly once.
     """
-    totals = stable(customer_totals(clean))
-    last = totals.agg(F.max("LastPurchaseDate")).first()[0]
+    totals = stable(totals)
+    last, n = totals.agg(F.max("LastPurchaseDate"), F.count(F.lit(1))).first()
     if last is None:
         if strict:
             raise ScoringError("scoring needs at least two customers, found 0")
@@ -190,7 +251,7 @@ def score_customers(clean: DataFrame, *, strict: bool = True, **rank_kwargs) ->
     else:
         snapshot = _ntz_literal(last) + F.expr("INTERVAL 1 DAY")
     metrics = totals.withColumn("Recency", recency_days("LastPurchaseDate", snapshot))
-    scored = add_scores(metrics, strict=strict, checkpoint=False, **rank_kwargs)
+    scored = add_scores(metrics, strict=strict, checkpoint=False, n=n, **rank_kwargs)
     return score_table(scored)
 
 

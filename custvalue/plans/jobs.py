@@ -23,7 +23,7 @@ log = logging.getLogger("custvalue")
 
 def score_lines(raw: DataFrame, **rank_kwargs) -> DataFrame:
     """Raw lines -> score table (strict failure rules)."""
-    return scoring.score_customers(cleaning.clean_lines(raw), **rank_kwargs)
+    return scoring.score_raw_lines(raw, **rank_kwargs)
 
 
 def scoring_job(
@@ -50,7 +50,7 @@ def scoring_job(
             "step %d %-22s rows left %d, removed %d (%.1f%%)",
             row.step, row.rule, row.rows_left, row.rows_removed, row.pct_removed,
         )
-    scores = stable(scoring.score_customers(cleaning.clean_lines(raw)))
+    scores = stable(scoring.score_raw_lines(raw))
     sinks.write_table(cleaning.rejected_lines(raw), os.path.join(out_dir, "rejected_lines"))
     sinks.write_audit_csv(scores, os.path.join(out_dir, "audit_csv"))
     sinks.create_namespace(spark, database, os.path.join(out_dir, f"{database}.db"))

@@ -146,7 +146,7 @@ def describe_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def scores(spark: SparkSession, folder: str) -> DataFrame:
     """The score table computed from the raw lines (no outputs written)."""
-    return scoring.score_customers(_clean(spark, folder))
+    return scoring.score_raw_lines(_raw(spark, folder))
 
 
 def scoring_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,7 +188,7 @@ def score_cells(spark: SparkSession, folder: str) -> DataFrame:
 def segment_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly clean revenue split by each customer's current segment."""
     clean = _clean(spark, folder)
-    labels = segments.add_segments(scoring.score_customers(clean)).select("CustomerID", "Segment")
+    labels = segments.add_segments(scoring.score_raw_lines(_raw(spark, folder))).select("CustomerID", "Segment")
     lines = clean.select("CustomerID", F.date_format("InvoiceDate", "yyyy-MM").alias("YearMonth"), "TotalPrice")
     # One label row per customer: far smaller than the lines, so adaptive execution can broadcast it.
     return (
