@@ -38,3 +38,85 @@ def segment_transitions(clean: DataFrame, cutoff: dt.datetime | str, **kw) -> Da
     return moved.groupBy(
         F.coalesce(F.col("from_segment"), F.lit(NEW_CUSTOMER)).alias("from_segment"), "to_segment"
     ).agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
+
+
+def monthly_segment_counts(clean: DataFrame, bins: int = 5, **rank_kwargs) -> DataFrame:
+    """Segment sizes at every month end: all history before each cutoff scored and labelled.
+
+    Cutoffs are 00:00 on the first day of each month, from the month after
+    the earliest clean line through the month after the latest. Instead of
+    one scoring run per cutoff, every customer's monthly totals are
+    accumulated once, each customer is expanded to the cutoffs after its first
+    purchase, and positions are ranked within each cutoff in a single
+    distributed pass. Coinciding recency edges do not fail here, and a lone
+    customer gets bin 1 on every metric.
+    """
+    from pyspark.sql import Window
+
+    from custvalue.config import stable
+    from custvalue.functions.parsing import whole_days_between
+    from custvalue.operators.ranking import positions_within, quantile_bin_column
+
+    month = F.trunc("InvoiceDate", "month").cast("date")
+    lines = clean.select("CustomerID", "InvoiceNo", "InvoiceDate", "TotalPrice", month.alias("_month"))
+    # Per (customer, month): revenue, latest time and invoices first seen that month.
+    first_seen = lines.groupBy("CustomerID", "InvoiceNo").agg(F.min("_month").alias("_month"))
+    new_invoices = (
+        first_seen.where(F.col("InvoiceNo").isNotNull())
+        .groupBy("CustomerID", "_month")
+        .agg(F.count(F.lit(1)).alias("_new"))
+    )
+    monthly = (
+        lines.groupBy("CustomerID", "_month")
+        .agg(F.sum("TotalPrice").alias("_rev"), F.max("InvoiceDate").alias("_last"))
+        .join(new_invoices, ["CustomerID", "_month"], "left")
+    )
+    # Running totals per customer over its active months (a few dozen rows per customer).
+    upto = Window.partitionBy("CustomerID").orderBy("_month").rowsBetween(Window.unboundedPreceding, 0)
+    following = Window.partitionBy("CustomerID").orderBy("_month")
+    last_cutoff = lines.agg(F.add_months(F.max("_month"), 1)).scalar()
+    running = monthly.select(
+        "CustomerID",
+        "_month",
+        F.sum(F.coalesce("_new", F.lit(0))).over(upto).cast("int").alias("Frequency"),
+        F.sum("_rev").over(upto).alias("Monetary"),
+        F.max("_last").over(upto).alias("LastPurchaseDate"),
+        F.coalesce(F.lead("_month").over(following), F.add_months(last_cutoff, 1)).alias("_next"),
+    )
+    # The state after month m holds for every cutoff from m + 1 month until the next active month.
+    states = running.select(
+        "CustomerID",
+        "Frequency",
+        "Monetary",
+        "LastPurchaseDate",
+        F.explode(
+            F.sequence(F.add_months("_month", 1), F.least(F.col("_next"), last_cutoff), F.expr("INTERVAL 1 MONTH"))
+        ).alias("cutoff"),
+    )
+    states = stable(states)
+    per_cutoff = states.groupBy("cutoff").agg(
+        F.count(F.lit(1)).alias("_n"),
+        (F.max("LastPurchaseDate") + F.expr("INTERVAL 1 DAY")).alias("_snapshot"),
+    )
+    # One row per cutoff (months of history): small enough to broadcast.
+    states = states.join(F.broadcast(per_cutoff), "cutoff").withColumn(
+        "Recency", whole_days_between("LastPurchaseDate", "_snapshot")
+    )
+    states = stable(states)
+    ranked = positions_within(states, "cutoff", ["Frequency", "CustomerID"], "_f_before", **rank_kwargs)
+    ranked = positions_within(ranked, "cutoff", ["Monetary", "CustomerID"], "_m_before", **rank_kwargs)
+    recency_counts = states.groupBy("cutoff", "Recency").agg(F.count(F.lit(1)).alias("_k"))
+    recency_pos = positions_within(recency_counts, "cutoff", ["Recency"], "_r_before", F.col("_k"), **rank_kwargs)
+    ranked = ranked.join(recency_pos.select("cutoff", "Recency", "_r_before"), ["cutoff", "Recency"])
+    n = F.col("_n")
+    scored = ranked.select(
+        "cutoff",
+        (F.lit(bins + 1) - quantile_bin_column(F.col("_r_before") + 1, n, bins)).alias("R_Score"),
+        quantile_bin_column(F.col("_f_before") + 1, n, bins).alias("F_Score"),
+        quantile_bin_column(F.col("_m_before") + 1, n, bins).alias("M_Score"),
+        F.col("Monetary"),
+    )
+    labelled = add_segments(scored)
+    return labelled.groupBy(
+        F.date_format(F.add_months("cutoff", -1), "yyyy-MM").alias("YearMonth"), "Segment"
+    ).agg(F.count(F.lit(1)).cast("bigint").alias("customers"))

@@ -145,6 +145,35 @@ def min_rank(df: DataFrame, value_col: str, out_col: str, **kwargs) -> DataFrame
     return df.join(ranks, value_col)
 
 
+def positions_within(
+    df: DataFrame,
+    group_col: str,
+    order_cols: Sequence[str],
+    out_col: str,
+    weight: Column | None = None,
+    **kwargs,
+) -> DataFrame:
+    """Exclusive prefix sum of ``weight`` within each ``group_col`` value, in ``order_cols`` order.
+
+    One global range-bucketed prefix over (group, order...) minus each group's
+    start; the per-group starts are one row per group.
+    """
+    prefix = exclusive_prefix_sum(df, [group_col, *order_cols], "_global", weight, **kwargs)
+    starts = prefix.groupBy(group_col).agg(F.min("_global").alias("_start"))
+    return (
+        prefix.join(F.broadcast(starts), group_col)
+        .withColumn(out_col, F.col("_global") - F.col("_start"))
+        .drop("_global", "_start")
+    )
+
+
+def quantile_bin_column(position: Column, n: Column, bins: int = 5) -> Column:
+    """:func:`quantile_bin` with a per-row ``n`` (a lone row gets bin 1)."""
+    numerator = F.lit(bins) * (position.cast("bigint") - 1) + n - 2
+    binned = F.greatest(F.lit(1).cast("bigint"), F.floor(numerator / (n - 1)).cast("bigint"))
+    return F.when(n < 2, F.lit(1)).otherwise(binned).cast("int")
+
+
 def value_counts_with_offsets(df: DataFrame, value_col: str, **kwargs) -> DataFrame:
     """Distinct non-null values with ``_n`` (rows) and ``_before`` (rows with a smaller value).
 
