@@ -213,6 +213,21 @@ def monthly_segment_counts(spark: SparkSession, folder: str) -> DataFrame:
     return history.monthly_segment_counts(_clean(spark, folder))
 
 
+# --- learned models --------------------------------------------------------
+
+
+def rfm_kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from custvalue.operators import models
+
+    return models.rfm_kmeans_clusters(scoring.customer_metrics(_clean(spark, folder)))
+
+
+def churn_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    from custvalue.operators import models
+
+    return models.churn_propensity(_clean(spark, folder))
+
+
 # --- approximate figures ----------------------------------------------------
 
 
