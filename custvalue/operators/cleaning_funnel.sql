@@ -7,9 +7,9 @@ WITH f AS (
         count(*) FILTER (WHERE c1 AND c2 AND c3) AS n3,
         count(*) FILTER (WHERE c1 AND c2 AND c3 AND c4) AS n4
     FROM (
-        SELECT CustomerID IS NOT NULL AND NOT isnan(CustomerID) AS c1,
+        SELECT CustomerID IS NOT NULL AND NOT (CAST(CustomerID AS VARCHAR) ILIKE '%nan%') AS c1,
                coalesce(Quantity > 0, false) AS c2,
-               coalesce(NOT isnan(UnitPrice) AND UnitPrice > 0, false) AS c3,
+               coalesce(NOT (CAST(UnitPrice AS VARCHAR) ILIKE '%nan%') AND UnitPrice > 0, false) AS c3,
                NOT coalesce(starts_with(InvoiceNo, 'C'), false) AS c4
         FROM invoice_lines
     )

@@ -1,8 +1,8 @@
 -- Summary statistics of the raw numeric and date columns (DuckDB).
 WITH long AS (
     SELECT 'Quantity' AS "column", CAST(Quantity AS DOUBLE) AS v FROM invoice_lines
-    UNION ALL SELECT 'UnitPrice', CASE WHEN NOT isnan(UnitPrice) THEN UnitPrice END FROM invoice_lines
-    UNION ALL SELECT 'CustomerID', CASE WHEN NOT isnan(CustomerID) THEN CustomerID END FROM invoice_lines
+    UNION ALL SELECT 'UnitPrice', CASE WHEN NOT (CAST(UnitPrice AS VARCHAR) ILIKE '%nan%') THEN UnitPrice END FROM invoice_lines
+    UNION ALL SELECT 'CustomerID', CASE WHEN NOT (CAST(CustomerID AS VARCHAR) ILIKE '%nan%') THEN CustomerID END FROM invoice_lines
     UNION ALL SELECT 'InvoiceDate', epoch(strptime(InvoiceDate, '%m/%d/%Y %H:%M')) FROM invoice_lines
 )
 SELECT "column", count(v) AS count, avg(v) AS mean,
