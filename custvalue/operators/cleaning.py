@@ -42,16 +42,26 @@ def rule_failures() -> list[tuple[int, str, Column]]:
 
 
 def passes_scoring_rules() -> Column:
-    """True for a line that the scoring job keeps."""
-    keep = F.lit(True)
-    for _, _, fails in rule_failures():
-        keep = keep & ~fails
-    return keep
+    """True for a line that the scoring job keeps (use in a filter: null means dropped).
+
+    Written as plain comparisons so that Parquet can use them (IsNotNull,
+    GreaterThan are pushed to the scan); the NaN checks run right after.
+    """
+    cid, qty, price, inv = F.col("CustomerID"), F.col("Quantity"), F.col("UnitPrice"), F.col("InvoiceNo")
+    return (
+        cid.isNotNull()
+        & ~F.isnan(cid)
+        & (qty > 0)
+        & (price > 0)
+        & ~F.isnan(price)
+        & (inv.isNull() | ~inv.startswith("C"))
+    )
 
 
 def passes_profiling_rules() -> Column:
-    """True for a valid sale in the profiling sense: positive quantity and price."""
-    return _positive(F.col("Quantity")) & _positive(nan_to_null("UnitPrice"))
+    """True for a valid sale in the profiling sense: positive quantity and price (use in a filter)."""
+    price = F.col("UnitPrice")
+    return (F.col("Quantity") > 0) & (price > 0) & ~F.isnan(price)
 
 
 def _typed(raw: DataFrame) -> list[Column]:

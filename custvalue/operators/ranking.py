@@ -62,28 +62,26 @@ def range_buckets(
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
     seed: int = 17,
-) -> Column:
-    """An expression giving each row its range bucket for the order ``order_cols``.
-
-    Runs one bounded sampling job when more than one bucket is needed.
-    """
+) -> tuple[Column, int]:
+    """An expression giving each row its range bucket for the order ``order_cols``, and the
+    number of buckets. Runs one bounded sampling job when more than one bucket is needed."""
     if n_rows is None:
         n_rows = df.count()
     buckets = min(max_buckets, max(1, math.ceil(n_rows / max(1, rows_per_bucket))))
     if buckets <= 1:
-        return F.lit(0)
+        return F.lit(0), 1
     fraction = min(1.0, OVERSAMPLE * buckets / n_rows)
     sample = df.select(*order_cols).sample(False, fraction, seed).collect()
     keys = sorted(tuple(r) for r in sample)
     if not keys:
-        return F.lit(0)
+        return F.lit(0), 1
     splits = []
     for i in range(1, buckets):
         key = keys[min(len(keys) - 1, (i * len(keys)) // buckets)]
         if not splits or key != splits[-1]:
             splits.append(key)
     types = {f.name: f.dataType for f in df.schema.fields if f.name in order_cols}
-    return _bucket_expr(list(order_cols), splits, types)
+    return _bucket_expr(list(order_cols), splits, types), len(splits) + 1
 
 
 def exclusive_prefix_sum(
@@ -103,7 +101,7 @@ def exclusive_prefix_sum(
     ``weight`` defaults to 1, which makes ``out_col + 1`` the row's position.
     """
     weight = F.lit(1) if weight is None else weight
-    bucket = range_buckets(
+    bucket, buckets = range_buckets(
         df,
         order_cols,
         n_rows=n_rows,
@@ -118,6 +116,8 @@ def exclusive_prefix_sum(
     tagged = tagged.withColumn(
         "_within", F.coalesce(F.sum("_weight").over(before_in_bucket), F.lit(0).cast("bigint"))
     )
+    if buckets == 1:
+        return tagged.withColumn(out_col, F.col("_within").cast("bigint")).drop("_bucket", "_weight", "_within")
     totals = tagged.groupBy("_bucket").agg(F.sum("_weight").alias("_total"))
     # At most max_buckets rows: ordering them in one task is cheap.
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
