@@ -230,12 +230,22 @@ def quantile_bin(position: Column | str, n: int, bins: int = 5) -> Column:
     )
 
 
+def value_counts(df: DataFrame, value_col: str, group_col: str) -> DataFrame:
+    """Materialised (group, value, _n) counts of the non-null values."""
+    return stable(
+        df.where(F.col(value_col).isNotNull())
+        .groupBy(group_col, value_col)
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+
+
 def linear_quantiles(
     df: DataFrame,
     value_col: str,
     qs: Sequence[float],
     *,
     group_col: str | None = None,
+    counts: DataFrame | None = None,
     **kwargs,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles, distributed.
@@ -246,19 +256,15 @@ def linear_quantiles(
     repeats cost nothing, and locates positions with the range-bucket prefix
     sum instead of collecting values into one task. Returns
     ``(group?, q, value double)``; groups with no values are absent.
+    ``counts`` may pass a (group, value, _n) table from :func:`value_counts`.
     """
     grouped_input = group_col is not None
     if not grouped_input:
         group_col = "_group"
         df = df.withColumn(group_col, F.lit(0))
     keys = [group_col, value_col]
-    counts = (
-        df.where(F.col(value_col).isNotNull())
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    # Distinct values are read several times below: materialise them once.
-    counts = stable(counts)
+    if counts is None:
+        counts = value_counts(df, value_col, group_col)
     prefix = exclusive_prefix_sum(counts, keys, "_before", F.col("_n"), **kwargs)
     # One row per group; the groups are a handful of metric names or a constant.
     per_group = prefix.groupBy(group_col).agg(

@@ -139,6 +139,32 @@ def customer_metrics(clean: DataFrame) -> DataFrame:
     )
 
 
+def metrics_with_recency(totals: DataFrame) -> tuple[DataFrame, int]:
+    """Materialise per-customer totals and add Recency against their own snapshot.
+
+    Returns the metrics and the number of customers (one small aggregate reads
+    the snapshot and the count together).
+    """
+    totals = stable(totals)
+    last, n = totals.agg(F.max("LastPurchaseDate"), F.count(F.lit(1))).first()
+    snapshot = (
+        F.lit(None).cast("timestamp_ntz") if last is None else _ntz_literal(last) + F.expr("INTERVAL 1 DAY")
+    )
+    metrics = totals.select(
+        "CustomerID",
+        "LastPurchaseDate",
+        recency_days("LastPurchaseDate", snapshot).alias("Recency"),
+        "Frequency",
+        "Monetary",
+    )
+    return metrics, n
+
+
+def metrics_from_raw(raw: DataFrame) -> DataFrame:
+    """Per-customer metrics (LastPurchaseDate, Recency, Frequency, Monetary) from raw lines."""
+    return metrics_with_recency(customer_totals_from_raw(raw))[0]
+
+
 def recency_edges(metrics: DataFrame, recency_col: str = "Recency") -> DataFrame:
     """The six linearly interpolated Recency quantiles bounding the five recency bins.
 
@@ -242,15 +268,9 @@ def score_totals(totals: DataFrame, *, strict: bool = True, **rank_kwargs) -> Da
     customers' last purchases, read from that table, so the lines are
     scanned exactly once.
     """
-    totals = stable(totals)
-    last, n = totals.agg(F.max("LastPurchaseDate"), F.count(F.lit(1))).first()
-    if last is None:
-        if strict:
-            raise ScoringError("scoring needs at least two customers, found 0")
-        snapshot = F.lit(None).cast("timestamp_ntz")
-    else:
-        snapshot = _ntz_literal(last) + F.expr("INTERVAL 1 DAY")
-    metrics = totals.withColumn("Recency", recency_days("LastPurchaseDate", snapshot))
+    metrics, n = metrics_with_recency(totals)
+    if n == 0 and strict:
+        raise ScoringError("scoring needs at least two customers, found 0")
     scored = add_scores(metrics, strict=strict, checkpoint=False, n=n, **rank_kwargs)
     return score_table(scored)
 

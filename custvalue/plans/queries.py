@@ -128,20 +128,24 @@ def snapshot_date(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.snapshot_date(_clean(spark, folder))
 
 
+def _metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return scoring.metrics_from_raw(_raw(spark, folder))
+
+
 def customer_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return scoring.customer_metrics(_clean(spark, folder))
+    return _metrics(spark, folder)
 
 
 def recency_edges(spark: SparkSession, folder: str) -> DataFrame:
-    return scoring.recency_edges(scoring.customer_metrics(_clean(spark, folder)))
+    return scoring.recency_edges(_metrics(spark, folder))
 
 
 def monetary_rank(spark: SparkSession, folder: str) -> DataFrame:
-    return scoring.monetary_rank(scoring.customer_metrics(_clean(spark, folder)))
+    return scoring.monetary_rank(_metrics(spark, folder))
 
 
 def describe_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.describe_metrics(scoring.customer_metrics(_clean(spark, folder)))
+    return profiling.describe_metrics(_metrics(spark, folder))
 
 
 def scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,7 +223,7 @@ def monthly_segment_counts(spark: SparkSession, folder: str) -> DataFrame:
 def rfm_kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
     from custvalue.operators import models
 
-    return models.rfm_kmeans_clusters(scoring.customer_metrics(_clean(spark, folder)))
+    return models.rfm_kmeans_clusters(_metrics(spark, folder))
 
 
 def churn_propensity(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,11 +248,11 @@ def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFra
 
 
 def approx_metric_quartiles(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_metric_quartiles(scoring.customer_metrics(_clean(spark, folder)))
+    return approx.approx_metric_quartiles(_metrics(spark, folder))
 
 
 def approx_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_scores(scoring.customer_metrics(_clean(spark, folder)))
+    return approx.approx_scores(_metrics(spark, folder))
 
 
 # --- the warehouse score table and the dashboard ----------------------------
