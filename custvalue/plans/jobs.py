@@ -98,7 +98,7 @@ def profiling_job(spark: SparkSession, lines_path: str, out_dir: str) -> DataFra
         "table_profile": profiling.table_profile(raw),
         "null_counts": profiling.null_counts(raw),
         "describe_lines": profiling.describe_lines(raw),
-        "monthly_revenue": profiling.monthly_revenue(valid),
+        "monthly_revenue": profiling.monthly_revenue_from_raw(raw),
         "country_revenue": profiling.country_revenue(valid),
         "top_countries": profiling.top_countries(valid),
         "orders_per_customer": orders,

@@ -97,7 +97,7 @@ def describe_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.monthly_revenue(cleaning.valid_sales(_raw(spark, folder)))
+    return profiling.monthly_revenue_from_raw(_raw(spark, folder))
 
 
 def country_revenue(spark: SparkSession, folder: str) -> DataFrame:
