@@ -189,3 +189,28 @@ def score_cells(segments: DataFrame) -> DataFrame:
         "R_Score", "F_Score", "M_Score", "RFM_Segment", "Segment", "SegmentPriority",
         "RecommendedAction", "customers",
     )
+
+
+def segment_monthly_revenue(raw: DataFrame, labels: DataFrame) -> DataFrame:
+    """Monthly clean revenue and customers per segment, from raw lines and (CustomerID, Segment) labels.
+
+    Lines are summed per (customer, date text) and then per (customer, month)
+    before the join, so a customer holding a large share of the lines brings
+    at most one row per month to the join, and dates are parsed once per text.
+    """
+    from custvalue.functions.parsing import customer_id_long, line_total, parse_invoice_date, price_decimal, year_month
+    from custvalue.operators.cleaning import passes_scoring_rules
+
+    per_text = (
+        raw.where(passes_scoring_rules())
+        .groupBy(customer_id_long("CustomerID").alias("CustomerID"), F.col("InvoiceDate").alias("_text"))
+        .agg(F.sum(line_total("Quantity", price_decimal("UnitPrice"))).alias("_revenue"))
+    )
+    per_month = per_text.groupBy("CustomerID", year_month(parse_invoice_date("_text")).alias("YearMonth")).agg(
+        F.sum("_revenue").alias("_revenue")
+    )
+    return (
+        per_month.join(labels, "CustomerID")
+        .groupBy("YearMonth", "Segment")
+        .agg(F.sum("_revenue").alias("revenue"), F.count(F.lit(1)).cast("bigint").alias("customers"))
+    )

@@ -191,18 +191,9 @@ def score_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly clean revenue split by each customer's current segment."""
-    clean = _clean(spark, folder)
-    labels = segments.add_segments(scoring.score_raw_lines(_raw(spark, folder))).select("CustomerID", "Segment")
-    lines = clean.select("CustomerID", F.date_format("InvoiceDate", "yyyy-MM").alias("YearMonth"), "TotalPrice")
-    # One label row per customer: far smaller than the lines, so adaptive execution can broadcast it.
-    return (
-        lines.join(labels, "CustomerID")
-        .groupBy("YearMonth", "Segment")
-        .agg(
-            F.sum("TotalPrice").alias("revenue"),
-            F.count_distinct("CustomerID").cast("bigint").alias("customers"),
-        )
-    )
+    raw = _raw(spark, folder)
+    labels = segments.add_segments(scoring.score_raw_lines(raw)).select("CustomerID", "Segment")
+    return reports.segment_monthly_revenue(raw, labels)
 
 
 def scores_as_of(spark: SparkSession, folder: str) -> DataFrame:
