@@ -35,11 +35,12 @@ def scoring_job(
     jdbc_url: str | None = None,
     jdbc_table: str = sinks.SCORE_TABLE,
     jdbc_properties: dict[str, str] | None = None,
+    write_rejected: bool = False,
 ) -> DataFrame:
     """Clean raw lines, score every customer and publish the score table.
 
-    Steps: log the cleaning funnel (one aggregate); write the rejected lines
-    to a quarantine table; compute the scores (a kept line with an unparsable
+    Steps: log the cleaning funnel (one aggregate); optionally write the
+    rejected lines to a quarantine table; compute the scores (a kept line with an unparsable
     date fails here, before anything is written); checkpoint the scores once;
     then replace the audit CSV, the warehouse table and, when a JDBC URL is
     given, the relational table. Returns the stored scores.
@@ -51,7 +52,8 @@ def scoring_job(
             row.step, row.rule, row.rows_left, row.rows_removed, row.pct_removed,
         )
     scores = stable(scoring.score_raw_lines(raw))
-    sinks.write_table(cleaning.rejected_lines(raw), os.path.join(out_dir, "rejected_lines"))
+    if write_rejected:
+        sinks.write_table(cleaning.rejected_lines(raw), os.path.join(out_dir, "rejected_lines"))
     sinks.write_audit_csv(scores, os.path.join(out_dir, "audit_csv"))
     sinks.create_namespace(spark, database, os.path.join(out_dir, f"{database}.db"))
     sinks.store_scores_table(scores, database)
