@@ -90,3 +90,17 @@ def test_stream_metrics_and_hourly_revenue(spark, scratch):
     assert hours["2023-03-08 11:00:00"] == (Decimal("1.0000"), 1)
     assert "2023-03-09 08:00:00" in hours
     assert spark.read.parquet(late).count() == 0
+
+
+def test_late_records_go_to_the_side_output(spark, scratch):
+    landing, ckpt = os.path.join(scratch, "landing"), os.path.join(scratch, "ckpt")
+    # Invented file: both sales dated 3/7; the file lands 3/10 12:00 UTC, so one is 75 hours late.
+    lines = [HEADER, "7100001,22423,LANTERN,2,3/7/2023 9:05,1.25,1.0,France", "7100002,22424,LANTERN,1,3/9/2023 23:30,4.00,2.0,France"]
+    _write(landing, "incoming/2023/03/10/lines-000-000003.csv", lines, 1678449600)
+    hourly, late = os.path.join(scratch, "hourly"), os.path.join(scratch, "late")
+    for q in streams.start_hourly_revenue(spark, landing, hourly, late, ckpt):
+        q.awaitTermination()
+    kept = {str(r.window_start): (r.revenue, r.lines) for r in streams.read_hourly_revenue(spark, hourly).collect()}
+    assert kept == {"2023-03-09 23:00:00": (Decimal("4.0000"), 1)}
+    side = spark.read.parquet(late).collect()
+    assert [(r.InvoiceNo, round(r.late_hours, 2)) for r in side] == [("7100001", 74.92)]
