@@ -136,15 +136,6 @@ def row_position(df: DataFrame, order_cols: Sequence[str], out_col: str, **kwarg
     return ranked.withColumn(out_col, F.col("_before") + 1).drop("_before")
 
 
-def min_rank(df: DataFrame, value_col: str, out_col: str, **kwargs) -> DataFrame:
-    """SQL ``rank()`` by ascending ``value_col``: equal values share the smallest position."""
-    counts = stable(df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n")))
-    prefix = exclusive_prefix_sum(counts, [value_col], "_before", F.col("_n"), **kwargs)
-    ranks = prefix.select(value_col, (F.col("_before") + 1).alias(out_col))
-    # One row per distinct value; adaptive execution broadcasts it when it is small.
-    return df.join(ranks, value_col)
-
-
 def positions_within(
     df: DataFrame,
     group_col: str,

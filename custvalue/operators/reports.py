@@ -146,22 +146,6 @@ def dashboard_import(view: DataFrame) -> DataFrame:
     )
 
 
-def segment_summary(segments: DataFrame) -> DataFrame:
-    """Per segment from freshly scored customers: count, percentage, mean rounded revenue,
-    recency and frequency; in priority order."""
-    return segment_distribution(segments)
-
-
-def kpi_summary_from_scores(scores: DataFrame) -> DataFrame:
-    """Headline figures over a freshly computed score table (one row per customer)."""
-    return kpi_summary(scores)
-
-
-def top_at_risk_from_scores(segments: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` highest-revenue at-risk customers of a freshly computed segment table."""
-    return top_at_risk(segments, k)
-
-
 def revenue_tier_summary(segments: DataFrame) -> DataFrame:
     """Customers and rounded revenue per revenue tier."""
     return segments.groupBy("RevenueTier").agg(

@@ -19,8 +19,6 @@ lost executor does not replay the aggregation over the raw lines.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -288,5 +286,3 @@ def scores_preview(scores: DataFrame, k: int = 10) -> DataFrame:
     return scores.orderBy("CustomerID").limit(k)
 
 
-def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*columns)

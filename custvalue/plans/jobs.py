@@ -21,11 +21,6 @@ from custvalue.sources.tables import read_invoice_lines
 log = logging.getLogger("custvalue")
 
 
-def score_lines(raw: DataFrame, **rank_kwargs) -> DataFrame:
-    """Raw lines -> score table (strict failure rules)."""
-    return scoring.score_raw_lines(raw, **rank_kwargs)
-
-
 def scoring_job(
     spark: SparkSession,
     lines_path: str,

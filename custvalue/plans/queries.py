@@ -166,7 +166,7 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.segment_summary(customer_segments(spark, folder))
+    return reports.segment_distribution(customer_segments(spark, folder))
 
 
 def kpi_summary_from_lines(spark: SparkSession, folder: str) -> DataFrame:

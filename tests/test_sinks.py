@@ -50,3 +50,20 @@ def test_warehouse_table_has_comments_and_view(spark, scratch):
     assert view.count() == len(ROWS) and "Segment" in view.columns
     report = {r.check: r.violations for r in spark.table("wh_test.rfm_scores_constraints").collect()}
     assert report["primary_key"] == 1 and report["not_null:Monetary"] == 2
+
+
+def test_csv_export_reader(spark, scratch):
+    from custvalue.sources.tables import read_csv_lines
+
+    path = os.path.join(scratch, "export.csv")
+    # Invented export lines: doubled quotes inside a quoted field, Latin-1 text, null tokens.
+    text = (
+        "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
+        '536365,85123A,"7"" FRAME, £",6,12/1/2010 8:26,2.55,17850.0,United Kingdom\n'
+        "536366,22633,HAND WARMER,NA,12/1/2010 8:28,1.85,,NULL\n"
+    )
+    with open(path, "w", encoding="latin-1") as fh:
+        fh.write(text)
+    rows = read_csv_lines(spark, path).collect()
+    assert rows[0].Description == '7" FRAME, £' and rows[0].Quantity == 6 and rows[0].CustomerID == 17850.0
+    assert rows[1].Quantity is None and rows[1].CustomerID is None and rows[1].Country is None
