@@ -120,3 +120,40 @@ def monthly_segment_counts(clean: DataFrame, bins: int = 5, **rank_kwargs) -> Da
     return labelled.groupBy(
         F.date_format(F.add_months("cutoff", -1), "yyyy-MM").alias("YearMonth"), "Segment"
     ).agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
+
+
+def cohort_retention(raw: DataFrame) -> DataFrame:
+    """Monthly cohorts: customers by month of first clean purchase, and how many buy again later.
+
+    One row per (CohortMonth, MonthsSince) with at least one active customer:
+    customers = cohort members with a clean line in that month, cohort_size =
+    members, retention = customers / cohort_size. Lines are reduced to
+    distinct (customer, date text) before dates are parsed, and to distinct
+    (customer, month) before any join, so a customer with many lines brings
+    at most one row per month.
+    """
+    from custvalue.functions.parsing import customer_id_long, parse_invoice_date
+    from custvalue.operators.cleaning import passes_scoring_rules
+
+    texts = (
+        raw.where(passes_scoring_rules())
+        .select(customer_id_long("CustomerID").alias("CustomerID"), F.col("InvoiceDate").alias("_text"))
+        .distinct()
+    )
+    active = texts.select(
+        "CustomerID", F.trunc(parse_invoice_date("_text"), "month").cast("date").alias("_month")
+    ).distinct()
+    cohorts = active.groupBy("CustomerID").agg(F.min("_month").alias("_cohort"))
+    offsets = active.join(cohorts, "CustomerID").select(
+        "_cohort", F.months_between("_month", "_cohort").cast("int").alias("MonthsSince")
+    )
+    counts = offsets.groupBy("_cohort", "MonthsSince").agg(F.count(F.lit(1)).alias("customers"))
+    sizes = counts.where(F.col("MonthsSince") == 0).select("_cohort", F.col("customers").alias("cohort_size"))
+    # One row per cohort month: small enough to broadcast.
+    return counts.join(F.broadcast(sizes), "_cohort").select(
+        F.date_format("_cohort", "yyyy-MM").alias("CohortMonth"),
+        "MonthsSince",
+        F.col("customers").cast("bigint"),
+        F.col("cohort_size").cast("bigint"),
+        (F.col("customers") / F.col("cohort_size")).cast("double").alias("retention"),
+    )

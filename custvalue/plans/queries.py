@@ -204,6 +204,10 @@ def segment_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return history.segment_transitions(_clean(spark, folder), AS_OF_CUTOFF)
 
 
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return history.cohort_retention(_raw(spark, folder))
+
+
 def monthly_segment_counts(spark: SparkSession, folder: str) -> DataFrame:
     return history.monthly_segment_counts(_clean(spark, folder))
 
