@@ -13,6 +13,8 @@ Arrival time is the file's modification time: the moment it landed.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,13 +79,7 @@ def read_feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
 
 def _relative(path: Column, folder: str) -> Column:
     tail = folder.rstrip("/").split(":", 1)[-1].lstrip("/")
-    return F.regexp_extract(path, "/" + _regex_escape(tail) + "/(.*)$", 1)
-
-
-def _regex_escape(text: str) -> str:
-    import re
-
-    return re.escape(text)
+    return F.regexp_extract(path, "/" + re.escape(tail) + "/(.*)$", 1)
 
 
 def with_file_columns(df: DataFrame, folder: str) -> DataFrame:
