@@ -165,15 +165,17 @@ def quantile_bin_column(position: Column, n: Column, bins: int = 5) -> Column:
     return F.when(n < 2, F.lit(1)).otherwise(binned).cast("int")
 
 
-def value_counts_with_offsets(df: DataFrame, value_col: str, **kwargs) -> DataFrame:
+def value_counts_with_offsets(df: DataFrame, value_col: str, *, n_rows: int | None = None, **kwargs) -> DataFrame:
     """Distinct non-null values with ``_n`` (rows) and ``_before`` (rows with a smaller value).
 
     Materialised, because callers read it several times (edges, ranks).
+    ``n_rows`` may give an upper bound on the number of distinct values (the
+    row count is one), which saves counting them before choosing buckets.
     """
-    counts = stable(
-        df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
-    )
-    return stable(exclusive_prefix_sum(counts, [value_col], "_before", F.col("_n"), **kwargs))
+    counts = df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
+    if n_rows is None:
+        counts = stable(counts)
+    return stable(exclusive_prefix_sum(counts, [value_col], "_before", F.col("_n"), n_rows=n_rows, **kwargs))
 
 
 def values_at_positions(offsets: DataFrame, value_col: str, positions: Sequence[int]) -> dict[int, Any]:

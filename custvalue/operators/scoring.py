@@ -213,7 +213,8 @@ def add_scores(
         n = base.count()
     if strict and n < 2:
         raise ScoringError(f"scoring needs at least two customers, found {n}")
-    recency = value_counts_with_offsets(base, "Recency", **rank_kwargs)
+    # At most one distinct recency per customer: n bounds the distinct values.
+    recency = value_counts_with_offsets(base, "Recency", n_rows=max(n, 1), **rank_kwargs)
     if strict:
         _check_edges(recency, "Recency", n)
     ranked = row_position(base, ["Frequency", "CustomerID"], "_f_pos", n_rows=n, **rank_kwargs)
