@@ -61,6 +61,7 @@ def _view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines the scoring job keeps: attributed, positive, non-cancelled sales, typed, with TotalPrice."""
     return _clean(spark, folder)
 
 
@@ -72,51 +73,63 @@ def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows left after each scoring rule in order, with rows and percent removed."""
     return cleaning.cleaning_funnel(_raw(spark, folder))
 
 
 def typed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw line parsed and typed, with line total and calendar month (profiling view)."""
     return cleaning.typed_lines(_raw(spark, folder))
 
 
 def valid_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiling's sales: positive quantity and price; anonymous lines and cancellations stay."""
     return cleaning.valid_sales(_raw(spark, folder))
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Shape and schema of the raw lines: one row per column with its type and the counts."""
     return profiling.table_profile(_raw(spark, folder))
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values per raw column, NaN counting as missing for the floating columns."""
     return profiling.null_counts(_raw(spark, folder))
 
 
 def describe_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of the raw numeric and date columns."""
     return profiling.describe_lines(_raw(spark, folder))
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid-sales revenue per calendar month, months ascending."""
     return profiling.monthly_revenue_from_raw(_raw(spark, folder))
 
 
 def country_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid-sales revenue per country text; lines without a country are left out."""
     return profiling.country_revenue(cleaning.valid_sales(_raw(spark, folder)))
 
 
 def top_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten countries with the most valid-sales revenue."""
     return profiling.top_countries(cleaning.valid_sales(_raw(spark, folder)))
 
 
 def orders_per_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct invoices per customer over valid sales (the frequency chart)."""
     return profiling.orders_per_customer(cleaning.valid_sales(_raw(spark, folder)))
 
 
 def frequency_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Fifty equal-width bins of invoice counts up to 50 (the frequency chart)."""
     orders = profiling.orders_per_customer(cleaning.valid_sales(_raw(spark, folder)))
     return profiling.frequency_histogram(orders)
 
 
 def profiling_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole exploratory profile, each table written; returns an index of the outputs."""
     return jobs.profiling_job(spark, table_path(folder, "invoice_lines"), work_dir(spark, "profiling"))
 
 
@@ -124,6 +137,7 @@ def profiling_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The reference time for recency: one day after the latest clean line."""
     return scoring.snapshot_date(_clean(spark, folder))
 
 
@@ -132,18 +146,22 @@ def _metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: last purchase, recency in days, distinct invoices and exact revenue."""
     return _metrics(spark, folder)
 
 
 def recency_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """The six recency quantile edges bounding the recency bins, flagging coinciding ones."""
     return scoring.recency_edges(_metrics(spark, folder))
 
 
 def monetary_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact global position of every customer by revenue, ties by customer id."""
     return scoring.monetary_rank(_metrics(spark, folder))
 
 
 def describe_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary statistics of recency, frequency and revenue across customers, 2 decimals."""
     return profiling.describe_metrics(_metrics(spark, folder))
 
 
@@ -153,38 +171,47 @@ def scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scoring_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The main job: clean, score every customer and publish the score table (CSV and catalog)."""
     return jobs.scoring_job(spark, table_path(folder, "invoice_lines"), work_dir(spark, "scoring"))
 
 
 def scores_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten lowest customer ids of the score table, as the job prints after loading."""
     return scoring.scores_preview(scores(spark, folder))
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores from raw lines with segment, priority, recommended action and revenue tier."""
     return segments.add_segments(scores(spark, folder))
 
 
 def segment_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers each segment has and what they are worth, from raw lines."""
     return reports.segment_distribution(customer_segments(spark, folder))
 
 
 def kpi_summary_from_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline customer and revenue figures computed from raw lines."""
     return reports.kpi_summary(scores(spark, folder))
 
 
 def top_at_risk_from_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest-revenue at-risk customers computed from raw lines."""
     return reports.top_at_risk(customer_segments(spark, folder))
 
 
 def revenue_tier_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers and rounded revenue per revenue tier, from raw lines."""
     return reports.revenue_tier_summary(customer_segments(spark, folder))
 
 
 def action_segment_crosstab(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per (segment, recommended action) pair: where the action does not follow the segment."""
     return reports.action_segment_crosstab(customer_segments(spark, folder))
 
 
 def score_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per (R, F, M) cell with the labels the rules give that cell."""
     return reports.score_cells(customer_segments(spark, folder))
 
 
@@ -196,18 +223,22 @@ def segment_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scores_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The score table as it would have been computed from the lines before the cutoff."""
     return history.scores_as_of(_clean(spark, folder), AS_OF_CUTOFF)
 
 
 def segment_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per (segment at the cutoff, segment now); New when not scored then."""
     return history.segment_transitions(_clean(spark, folder), AS_OF_CUTOFF)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly first-purchase cohorts and how many of them buy in each later month."""
     return history.cohort_retention(_raw(spark, folder))
 
 
 def monthly_segment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Segment sizes at every month end, scoring all history before each cutoff."""
     return history.monthly_segment_counts(_clean(spark, folder))
 
 
@@ -215,12 +246,14 @@ def monthly_segment_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rfm_kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """k-means clusters of customers on scaled log recency, frequency and revenue."""
     from custvalue.operators import models
 
     return models.rfm_kmeans_clusters(_metrics(spark, folder))
 
 
 def churn_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's probability of buying nothing in the next 90 days (logistic model)."""
     from custvalue.operators import models
 
     return models.churn_propensity(_clean(spark, folder))
@@ -230,22 +263,27 @@ def churn_propensity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_customer_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers with clean lines (HyperLogLog)."""
     return approx.approx_customer_count(_clean(spark, folder))
 
 
 def approx_country_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers per country (HyperLogLog)."""
     return approx.approx_country_customers(_clean(spark, folder))
 
 
 def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct purchasing customers per month (HyperLogLog)."""
     return approx.approx_monthly_active_customers(_clean(spark, folder))
 
 
 def approx_metric_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles of recency, frequency and revenue (quantile summaries)."""
     return approx.approx_metric_quartiles(_metrics(spark, folder))
 
 
 def approx_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores from quantile summaries, off by at most one near bin edges; no sort of customers."""
     return approx.approx_scores(_metrics(spark, folder))
 
 
@@ -260,64 +298,79 @@ def segments_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scores_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Key and not-null violations of the stored score table, reported instead of enforced."""
     return constraints.scores_constraints(_scored(spark, folder))
 
 
 def segment_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per segment with percentage and means, in priority order, from the stored scores."""
     return reports.segment_distribution(_view(spark, folder))
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customers, formatted total revenue, mean orders and mean revenue from the stored scores."""
     return reports.kpi_summary(_view(spark, folder))
 
 
 def top_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest-revenue At Risk or Cannot Lose Them rows with formatted revenue."""
     return reports.top_at_risk(_view(spark, folder))
 
 
 def at_risk_action_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Every at-risk row with scores and recommended action, highest revenue first."""
     return reports.at_risk_action_list(_view(spark, folder))
 
 
 def revenue_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per segment, highest first (the bar chart)."""
     return reports.revenue_by_segment(_view(spark, folder))
 
 
 def value_quadrants(spark: SparkSession, folder: str) -> DataFrame:
+    """Scatter points of recency against revenue in four quadrants at 90 days and 1,000 pounds."""
     return reports.value_quadrants(_view(spark, folder))
 
 
 def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """The four formatted dashboard cards."""
     return reports.kpi_cards(_view(spark, folder))
 
 
 def dashboard_import(spark: SparkSession, folder: str) -> DataFrame:
+    """The segment view with the dashboard model's field types."""
     return reports.dashboard_import(_view(spark, folder))
 
 
 def sliced_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """The view rows each saved slicer selection keeps."""
     return slicers.sliced_segments(_view(spark, folder), _states(spark, folder))
 
 
 def slicer_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Total and at-risk revenue, customers, mean revenue and at-risk share per selection."""
     return slicers.slicer_measures(_view(spark, folder), _states(spark, folder))
 
 
 def segment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers and share per segment for every selection (the donut)."""
     return slicers.segment_counts(_view(spark, folder), _states(spark, folder))
 
 
 def segment_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Segment revenue over the unfiltered total for every selection."""
     return slicers.segment_revenue_share(_view(spark, folder), _states(spark, folder))
 
 
 def dashboard_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Recompute every dashboard table under every selection; returns an index of the outputs."""
     return jobs.dashboard_refresh_job(
         spark, _scored(spark, folder), _states(spark, folder), work_dir(spark, "dashboard")
     )
 
 
 def warehouse_setup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the namespace, store the typed commented table, report constraints, publish the view."""
     return jobs.warehouse_setup_job(spark, _scored(spark, folder), work_dir(spark, "warehouse"))
 
 
