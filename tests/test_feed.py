@@ -78,8 +78,9 @@ def test_stream_metrics_and_hourly_revenue(spark, scratch):
     _write(landing, "incoming/2023/03/08/lines-000-000001.csv", FILE_A, 1678276800)
     _write(landing, "incoming/2023/03/10/lines-000-000002.csv", FILE_B, 1678276800 + 2 * 86400)
     metrics = os.path.join(scratch, "metrics")
-    streams.start_customer_metrics(spark, landing, metrics, os.path.join(ckpt, "m")).awaitTermination()
-    got = {r.CustomerID: (r.Frequency, r.Monetary) for r in spark.read.parquet(metrics).collect()}
+    for q in streams.start_customer_metrics(spark, landing, metrics, os.path.join(ckpt, "m")):
+        q.awaitTermination()
+    got = {r.CustomerID: (r.Frequency, r.Monetary) for r in streams.read_customer_metrics(spark, metrics).collect()}
     assert got == {143229: (1, Decimal("2.5000")), 5: (1, Decimal("6.0000")), 6: (1, Decimal("2.0000"))}
     hourly, late = os.path.join(scratch, "hourly"), os.path.join(scratch, "late")
     for q in streams.start_hourly_revenue(spark, landing, hourly, late, os.path.join(ckpt, "h")):
@@ -104,3 +105,19 @@ def test_late_records_go_to_the_side_output(spark, scratch):
     assert kept == {"2023-03-09 23:00:00": (Decimal("4.0000"), 1)}
     side = spark.read.parquet(late).collect()
     assert [(r.InvoiceNo, round(r.late_hours, 2)) for r in side] == [("7100001", 74.92)]
+
+
+def test_invoice_split_across_files_counts_once(spark, scratch):
+    landing, metrics, ckpt = (os.path.join(scratch, p) for p in ("landing", "metrics", "ckpt"))
+    base = time.time() - 3600
+    _write(landing, "incoming/2023/03/09/lines-000-000002.csv", FILE_B, base)
+    for q in streams.start_customer_metrics(spark, landing, metrics, ckpt):
+        q.awaitTermination()
+    # Invented later file: more lines of invoice 7000010 for customer 5, plus a new invoice.
+    more = [HEADER, "7000010,22435,CANDLE,1,3/9/2023 8:00,1.50,5.0,France", "7000012,22436,CANDLE,2,3/11/2023 9:00,1.00,5.0,France"]
+    _write(landing, "incoming/2023/03/11/lines-000-000004.csv", more, base + 60)
+    for q in streams.start_customer_metrics(spark, landing, metrics, ckpt):
+        q.awaitTermination()
+    got = {r.CustomerID: (r.Frequency, r.Monetary, str(r.LastPurchaseDate)) for r in streams.read_customer_metrics(spark, metrics).collect()}
+    assert got[5] == (2, Decimal("9.5000"), "2023-03-11 09:00:00")
+    assert got[6] == (1, Decimal("2.0000"), "2023-03-09 08:30:00")
