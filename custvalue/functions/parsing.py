@@ -39,16 +39,11 @@ def try_parse_invoice_date(c: Column | str) -> Column:
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Wall-clock seconds from ``start`` to ``end`` (zone-less timestamps), as a double.
 
-    Subtracting two ``timestamp_ntz`` values gives a day-time interval without
-    consulting any time zone, so daylight-saving changes never shift the result.
+    ``unix_timestamp`` of a ``timestamp_ntz`` counts seconds of its wall clock
+    from 1970-01-01 00:00 without consulting any time zone, so daylight-saving
+    changes never shift the result. Sub-second parts are dropped.
     """
-    interval = _col(end) - _col(start)
-    return (
-        F.extract(F.lit("DAY"), interval).cast("double") * 86400.0
-        + F.extract(F.lit("HOUR"), interval).cast("double") * 3600.0
-        + F.extract(F.lit("MINUTE"), interval).cast("double") * 60.0
-        + F.extract(F.lit("SECOND"), interval).cast("double")
-    )
+    return (F.unix_timestamp(_col(end)) - F.unix_timestamp(_col(start))).cast("double")
 
 
 def whole_days_between(start: Column | str, end: Column | str) -> Column:
@@ -60,8 +55,8 @@ EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
 def epoch_seconds(ts: Column | str) -> Column:
-    """Seconds since 1970-01-01 00:00 of a zone-less timestamp."""
-    return seconds_between(F.lit(EPOCH_NTZ).cast("timestamp_ntz"), ts)
+    """Seconds since 1970-01-01 00:00 of a zone-less timestamp (its wall clock)."""
+    return F.unix_timestamp(_col(ts)).cast("double")
 
 
 def parse_invoice_date(c: Column | str, fmt: str = INVOICE_DATE_FORMAT) -> Column:
@@ -111,8 +106,7 @@ def year_month(ts: Column | str) -> Column:
 
 def ntz_as_utc_instant(ts: Column | str) -> Column:
     """A zone-less time as the ``timestamp`` instant with that wall clock in UTC (zone-free)."""
-    micros = (epoch_seconds(ts) * 1_000_000).cast("bigint")
-    return F.timestamp_micros(micros)
+    return F.timestamp_seconds(F.unix_timestamp(_col(ts)))
 
 
 def utc_instant_as_ntz(ts: Column | str) -> Column:

@@ -123,41 +123,56 @@ def _null_token(c: Column) -> Column:
 
 
 def validate(numbered: DataFrame) -> DataFrame:
-    """Apply the parsing rules: add the eight typed columns, ``reason`` (null when good) and ``record``."""
+    """Apply the parsing rules: add the eight typed columns, ``reason`` (null when good) and ``record``.
+
+    Done in stages (field text, then checks, then types) so that each field's
+    cleaned text is computed once and the generated code stays small.
+    """
     fields = [F.col(f"_f{i}") for i in range(WIDE_FIELDS)]
     raw_text = F.coalesce(F.col(RAW_TEXT_COLUMN), F.concat_ws(",", *fields))
-    n_fields = field_count(raw_text)
-    text = {name: _null_token(fields[i]) for i, name in enumerate(RAW_COLUMNS)}
-    date = try_parse_invoice_date(text["InvoiceDate"])
-    qty, price, cust = text["Quantity"], text["UnitPrice"], text["CustomerID"]
-    qty_ok = qty.isNull() | (qty.rlike(_INTEGER) & qty.try_cast("bigint").isNotNull())
-    price_dec = price.try_cast("decimal(38,12)")
+    texts = numbered.select(
+        "file_name",
+        "line_no",
+        "arrived_at",
+        *[_null_token(fields[i]).alias(name) for i, name in enumerate(RAW_COLUMNS)],
+        raw_text.alias("record"),
+    ).withColumn("_fields", field_count(F.col("record")))
+    qty, price, cust = F.col("Quantity"), F.col("UnitPrice"), F.col("CustomerID")
+    checked = texts.select(
+        "*",
+        try_parse_invoice_date("InvoiceDate").alias("_date"),
+        qty.try_cast("bigint").alias("_qty"),
+        price.try_cast("decimal(38,12)").alias("_price"),
+        cust.try_cast("decimal(38,6)").alias("_cust"),
+    )
+    qty_ok = qty.isNull() | (qty.rlike(_INTEGER) & F.col("_qty").isNotNull())
     price_ok = price.isNull() | (
-        price.rlike(_NUMBER) & price_dec.isNotNull() & (price_dec == F.round(price_dec, 4))
+        price.rlike(_NUMBER) & F.col("_price").isNotNull() & (F.col("_price") == F.round(F.col("_price"), 4))
     )
-    cust_ok = cust.isNull() | (cust.rlike(_NUMBER) & cust.try_cast("decimal(38,6)").isNotNull())
+    cust_ok = cust.isNull() | (cust.rlike(_NUMBER) & F.col("_cust").isNotNull())
     reason = (
-        F.when(n_fields != len(RAW_COLUMNS), F.lit("field_count"))
-        .when(date.isNull(), F.lit("bad_date"))
+        F.when(F.col("_fields") != len(RAW_COLUMNS), F.lit("field_count"))
+        .when(F.col("_date").isNull(), F.lit("bad_date"))
         .when(~qty_ok, F.lit("bad_quantity"))
         .when(~price_ok, F.lit("bad_price"))
         .when(~cust_ok, F.lit("bad_customer"))
     )
-    good = reason.isNull()
-    return numbered.select(
+    tagged = checked.withColumn("reason", reason)
+    good = F.col("reason").isNull()
+    return tagged.select(
         "file_name",
         "line_no",
         "arrived_at",
-        text["InvoiceNo"].alias("InvoiceNo"),
-        text["StockCode"].alias("StockCode"),
-        text["Description"].alias("Description"),
-        F.when(good, qty.try_cast("bigint")).alias("Quantity"),
-        F.when(good, date).alias("InvoiceDate"),
-        F.when(good, price.try_cast(PRICE)).alias("UnitPrice"),
-        F.when(good, cust.try_cast("decimal(38,6)").cast("bigint")).alias("CustomerID"),
-        text["Country"].alias("Country"),
-        reason.alias("reason"),
-        raw_text.alias("record"),
+        "InvoiceNo",
+        "StockCode",
+        "Description",
+        F.when(good, F.col("_qty")).alias("Quantity"),
+        F.when(good, F.col("_date")).alias("InvoiceDate"),
+        F.when(good, F.col("_price").cast(PRICE)).alias("UnitPrice"),
+        F.when(good, F.col("_cust").cast("bigint")).alias("CustomerID"),
+        "Country",
+        "reason",
+        "record",
     )
 
 
