@@ -198,3 +198,35 @@ def segment_monthly_revenue(raw: DataFrame, labels: DataFrame) -> DataFrame:
         .groupBy("YearMonth", "Segment")
         .agg(F.sum("_revenue").alias("revenue"), F.count(F.lit(1)).cast("bigint").alias("customers"))
     )
+
+
+def revenue_deciles(metrics: DataFrame, tenths: int = 10) -> DataFrame:
+    """How concentrated revenue is: customers in tenths by revenue, the top tenth first.
+
+    Customers are placed by their exact global position in (unrounded
+    Monetary, CustomerID) order and binned with the same equal-frequency rule
+    as the scores; decile 1 holds the highest revenues. Per decile: customers,
+    revenue, its share of all revenue and the cumulative share of deciles 1..d.
+    """
+    from custvalue.operators.ranking import quantile_bin, row_position
+
+    n = metrics.count()
+    ranked = row_position(metrics.select("CustomerID", "Monetary"), ["Monetary", "CustomerID"], "_pos", n_rows=n)
+    binned = ranked.withColumn("decile", (F.lit(tenths + 1) - quantile_bin("_pos", n, tenths)).cast("int"))
+    per = binned.groupBy("decile").agg(
+        F.count(F.lit(1)).cast("bigint").alias("customers"),
+        F.sum("Monetary").cast("decimal(38,4)").alias("revenue"),
+    )
+    # At most ten rows: shares over the whole (tiny) table.
+    everything = Window.partitionBy()
+    upto = Window.orderBy("decile").rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum("revenue").over(everything)
+    return per.select(
+        "decile",
+        "customers",
+        "revenue",
+        F.coalesce(F.try_divide(F.col("revenue").cast("double"), total.cast("double")), F.lit(0.0)).alias("revenue_share"),
+        F.coalesce(
+            F.try_divide(F.sum("revenue").over(upto).cast("double"), total.cast("double")), F.lit(0.0)
+        ).alias("cumulative_share"),
+    ).orderBy("decile")

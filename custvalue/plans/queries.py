@@ -160,6 +160,11 @@ def monetary_rank(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.monetary_rank(_metrics(spark, folder))
 
 
+def revenue_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers in tenths by revenue (top first) with each tenth's share of revenue."""
+    return reports.revenue_deciles(_metrics(spark, folder))
+
+
 def describe_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Summary statistics of recency, frequency and revenue across customers, 2 decimals."""
     return profiling.describe_metrics(_metrics(spark, folder))
