@@ -137,7 +137,7 @@ def profiling_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_date(spark: SparkSession, folder: str) -> DataFrame:
-    """The reference time for recency: one day after the latest clean line."""
+    """The point in time recency is measured against: one day after the latest clean line."""
     return scoring.snapshot_date(_clean(spark, folder))
 
 
