@@ -121,3 +121,39 @@ def test_invoice_split_across_files_counts_once(spark, scratch):
     got = {r.CustomerID: (r.Frequency, r.Monetary, str(r.LastPurchaseDate)) for r in streams.read_customer_metrics(spark, metrics).collect()}
     assert got[5] == (2, Decimal("9.5000"), "2023-03-11 09:00:00")
     assert got[6] == (1, Decimal("2.0000"), "2023-03-09 08:30:00")
+
+
+def _csv_field(text: str) -> str:
+    if any(ch in text for ch in ',"\n') or text != text.strip():
+        return '"' + text.replace('"', '""') + '"'
+    return text
+
+
+def test_random_records_match_python_csv(spark, scratch):
+    import csv
+    import io
+    import random
+
+    rnd = random.Random(11)
+    alphabet = ["A", "b", " ", ",", '"', "\n", "£", "½", "7", "-"]
+    records = []
+    for i in range(120):
+        n = rnd.choice([8, 8, 8, 7, 9])
+        fields = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 6))) for _ in range(n)]
+        fields[0] = f"8{i:06d}"
+        records.append(",".join(_csv_field(f) for f in fields))
+    # Invented records exercising quoting, commas, quotes and line breaks inside fields.
+    _write(scratch, "incoming/2023/05/01/lines-000-000009.csv", [HEADER, *records])
+    parsed = {r.line_no: r for r in feed.parse_feed(feed.read_feed_files(spark, scratch)).collect()}
+    assert sorted(parsed) == list(range(2, len(records) + 2))
+    for line_no, text in enumerate(records, start=2):
+        expected = next(csv.reader(io.StringIO(text)))
+        row = parsed[line_no]
+        assert row.record == text
+        assert (row.reason == "field_count") == (len(expected) != 8)
+        if len(expected) == 8:
+            nulls = {"", "NA", "N/A", "NULL", "NaN", "nan", "null", "None"}
+            assert row.InvoiceNo == expected[0]
+            assert row.StockCode == (None if expected[1] in nulls else expected[1])
+            assert row.Description == (None if expected[2] in nulls else expected[2])
+            assert row.Country == (None if expected[7] in nulls else expected[7])
