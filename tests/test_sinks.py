@@ -48,6 +48,9 @@ def test_warehouse_table_has_comments_and_view(spark, scratch):
     assert [f.dataType for f in stored.schema.fields] == [f.dataType for f in SCORES.fields]
     view = spark.table("wh_test.vw_customer_segments")
     assert view.count() == len(ROWS) and "Segment" in view.columns
+    imported = sinks.read_published_view(spark, "wh_test")
+    assert imported.count() == len(ROWS)
+    assert dict(imported.dtypes)["Monetary"] == "double" and dict(imported.dtypes)["R_Score"] == "bigint"
     report = {r.check: r.violations for r in spark.table("wh_test.rfm_scores_constraints").collect()}
     assert report["primary_key"] == 1 and report["not_null:Monetary"] == 2
 
