@@ -89,6 +89,7 @@ def reference_sql() -> dict[str, str]:
         "segment_revenue_share": read_sql("segment_revenue_share", segments=view, sliced_rows=sliced),
         "cohort_retention": read_sql("cohort_retention", clean_lines=clean),
         "revenue_deciles": read_sql("revenue_deciles", customer_metrics=metrics),
+        "score_boundaries": read_sql("score_boundaries", scores=scores),
         "audit_csv_round_trip": "SELECT * FROM scored_customers",
         "jdbc_replace": "SELECT * FROM scored_customers",
         "warehouse_setup_job": "SELECT * FROM scored_customers",

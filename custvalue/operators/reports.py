@@ -230,3 +230,27 @@ def revenue_deciles(metrics: DataFrame, tenths: int = 10) -> DataFrame:
             F.try_divide(F.sum("revenue").over(upto).cast("double"), total.cast("double")), F.lit(0.0)
         ).alias("cumulative_share"),
     ).orderBy("decile")
+
+
+def score_boundaries(scores: DataFrame) -> DataFrame:
+    """What each score means in real values: per metric and score, customers and the value range.
+
+    One row per (metric, score) that occurs, for Recency, Frequency and
+    Monetary (as published, rounded): customers, min_value and max_value.
+    """
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(metric).alias("metric"),
+                F.col(score).cast("int").alias("score"),
+                F.col(metric).cast("double").alias("value"),
+            )
+            for metric, score in (("Recency", "R_Score"), ("Frequency", "F_Score"), ("Monetary", "M_Score"))
+        ]
+    )
+    long = scores.select(F.inline(pairs))
+    return long.groupBy("metric", "score").agg(
+        F.count(F.lit(1)).cast("bigint").alias("customers"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )

@@ -215,6 +215,11 @@ def action_segment_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     return reports.action_segment_crosstab(customer_segments(spark, folder))
 
 
+def score_boundaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per metric and score, the customers and the range of real values they cover."""
+    return reports.score_boundaries(scores(spark, folder))
+
+
 def score_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Customers per (R, F, M) cell with the labels the rules give that cell."""
     return reports.score_cells(customer_segments(spark, folder))
