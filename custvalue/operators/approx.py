@@ -59,7 +59,9 @@ def _edge_positions(n: int, bins: int) -> list[int]:
     return [(k * (n - 1)) // bins + 1 for k in range(1, bins)]
 
 
-def approx_scores(metrics: DataFrame, bins: int = 5, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def approx_scores(
+    metrics: DataFrame, bins: int = 5, accuracy: int = QUANTILE_ACCURACY, *, materialize: bool = True
+) -> DataFrame:
     """Recency, frequency and monetary scores from quantile summaries: no sort of the customers.
 
     Exact scoring ranks every customer globally. Here each bin edge is located

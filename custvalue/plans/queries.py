@@ -294,7 +294,7 @@ def approx_metric_quartiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Scores from quantile summaries, off by at most one near bin edges; no sort of customers."""
-    return approx.approx_scores(_metrics(spark, folder))
+    return approx.approx_scores(_metrics(spark, folder), materialize=False)
 
 
 # --- the warehouse score table and the dashboard ----------------------------
