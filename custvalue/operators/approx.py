@@ -71,8 +71,11 @@ def approx_scores(
     summary). A customer's score can then differ from the exact one only when
     its position lies within ``n / accuracy`` of an edge. Coinciding recency
     edges do not fail. Three aggregation passes, no shuffle of customers.
+    ``materialize=False`` skips writing the input first when it already is a
+    materialised table.
     """
-    metrics = stable(metrics)
+    if materialize:
+        metrics = stable(metrics)
     n = metrics.count()
     if n == 0:
         return metrics.select("CustomerID", *[F.lit(1).alias(c) for c in ("R_Score", "F_Score", "M_Score")])
