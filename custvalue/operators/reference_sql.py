@@ -88,6 +88,11 @@ def reference_sql() -> dict[str, str]:
         "segment_counts": read_sql("segment_counts", sliced_rows=sliced),
         "segment_revenue_share": read_sql("segment_revenue_share", segments=view, sliced_rows=sliced),
         "cohort_retention": read_sql("cohort_retention", clean_lines=clean),
+        "monthly_segment_counts": read_sql(
+            "monthly_segment_counts",
+            clean_lines=clean,
+            segment_labels_scored=read_sql("segment_labels", source="SELECT * FROM scored"),
+        ),
         "revenue_deciles": read_sql("revenue_deciles", customer_metrics=metrics),
         "score_boundaries": read_sql("score_boundaries", scores=scores),
         "audit_csv_round_trip": "SELECT * FROM scored_customers",
