@@ -51,6 +51,7 @@ def reference_sql() -> dict[str, str]:
         "recency_edges": read_sql("recency_edges", customer_metrics=metrics),
         "describe_metrics": read_sql("describe_metrics", customer_metrics=metrics),
         "null_counts": read_sql("null_counts"),
+        "table_profile": read_sql("table_profile"),
         "describe_lines": read_sql("describe_lines"),
         "monthly_revenue": read_sql("monthly_revenue", valid_sales=valid),
         "country_revenue": country,
