@@ -130,10 +130,46 @@ def exclusive_prefix_sum(
     )
 
 
-def row_position(df: DataFrame, order_cols: Sequence[str], out_col: str, **kwargs) -> DataFrame:
-    """1-based position of each row in ``order_cols`` order (``row_number`` over the whole table)."""
-    ranked = exclusive_prefix_sum(df, order_cols, "_before", **kwargs)
-    return ranked.withColumn(out_col, F.col("_before") + 1).drop("_before")
+def row_position(
+    df: DataFrame,
+    order_cols: Sequence[str],
+    out_col: str,
+    *,
+    n_rows: int | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    max_buckets: int = MAX_BUCKETS,
+    **kwargs,
+) -> DataFrame:
+    """1-based position of each row in ``order_cols`` order (``row_number`` over the whole table).
+
+    Up to ``rows_per_bucket`` rows are numbered by one window. Above that,
+    Spark's range partitioner places the rows (its sampled boundaries split
+    even heavy ties, since the key includes a unique id), each partition is
+    sorted, and the row number inside a partition is the lower 33 bits of
+    ``monotonically_increasing_id``; partition sizes become broadcast offsets.
+    """
+    if n_rows is None:
+        n_rows = df.count()
+    buckets = min(max_buckets, max(1, math.ceil(n_rows / max(1, rows_per_bucket))))
+    if buckets <= 1:
+        ranked = exclusive_prefix_sum(
+            df, order_cols, "_before", n_rows=n_rows, rows_per_bucket=rows_per_bucket, max_buckets=max_buckets, **kwargs
+        )
+        return ranked.withColumn(out_col, F.col("_before") + 1).drop("_before")
+    parted = df.repartitionByRange(buckets, *[F.col(c).asc() for c in order_cols]).sortWithinPartitions(*order_cols)
+    tagged = stable(
+        parted.withColumns({"_part": F.spark_partition_id(), "_row_id": F.monotonically_increasing_id()})
+    )
+    within = F.col("_row_id") - F.shiftleft(F.col("_part").cast("bigint"), 33)
+    totals = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_total"))
+    # One row per range partition (at most max_buckets): ordering them in one task is cheap.
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).cast("bigint").alias("_offset"))
+    return (
+        tagged.join(F.broadcast(offsets), "_part")
+        .withColumn(out_col, (F.col("_offset") + within + 1).cast("bigint"))
+        .drop("_part", "_row_id", "_offset")
+    )
 
 
 def positions_within(
