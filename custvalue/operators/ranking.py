@@ -4,17 +4,17 @@ An unpartitioned window (``Window.orderBy(...)`` with no partition) moves every
 row into one task. At warehouse scale that is not an option, so global order
 statistics are computed in range buckets instead:
 
-1. A bounded sample of the sort keys (about ``oversample`` keys per bucket,
-   never more than ``oversample * max_buckets`` rows) gives split keys.
-2. Each row gets the number of split keys at or below its key, found by a
-   binary search written as nested ``when`` expressions (stays in codegen).
-3. A window partitioned by bucket computes the within-bucket prefix.
-4. Bucket totals (at most ``max_buckets`` rows) are turned into offsets and
-   broadcast back.
-
-Split keys only decide the balance of the buckets, never the result: ranks are
-exact whatever the sample. Putting the customer id in the key spreads heavy
-ties (for example the many customers with a single invoice) over buckets.
+1. Up to ``ROWS_PER_BUCKET`` rows form one bucket, ordered by one window.
+2. Above that, Spark's range partitioner (``repartitionByRange``) samples the
+   sort keys and places each row; the partition index is its bucket.
+3. Within a bucket: for row numbers, the partition is sorted and the lower
+   33 bits of ``monotonically_increasing_id`` give the row number; for
+   weighted prefix sums, a window partitioned by bucket sums the weights.
+4. Bucket totals (at most ``MAX_BUCKETS`` rows) become offsets, broadcast back.
+
+Bucket boundaries only decide the balance of the work, never the result:
+ranks are exact. Putting the customer id in the key lets the partitioner
+split heavy ties (for example the many customers with a single invoice).
 """
 
 from __future__ import annotations
@@ -30,58 +30,6 @@ from custvalue.config import stable
 
 ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 2048
-OVERSAMPLE = 16
-
-
-def _ge(cols: Sequence[str], values: Sequence[Any], types: dict[str, Any]) -> Column:
-    """Lexicographic ``(cols) >= (values)`` for non-null keys."""
-    result = F.lit(True)
-    for name, value in reversed(list(zip(cols, values))):
-        lit = F.lit(value).cast(types[name])
-        result = (F.col(name) > lit) | ((F.col(name) == lit) & result)
-    return result
-
-
-def _bucket_expr(cols, splits, types) -> Column:
-    """Number of split keys at or below the row's key, by binary search."""
-
-    def build(lo: int, hi: int) -> Column:
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_ge(cols, splits[mid], types), build(mid + 1, hi)).otherwise(build(lo, mid))
-
-    return build(0, len(splits))
-
-
-def range_buckets(
-    df: DataFrame,
-    order_cols: Sequence[str],
-    *,
-    n_rows: int | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
-    seed: int = 17,
-) -> tuple[Column, int]:
-    """An expression giving each row its range bucket for the order ``order_cols``, and the
-    number of buckets. Runs one bounded sampling job when more than one bucket is needed."""
-    if n_rows is None:
-        n_rows = df.count()
-    buckets = min(max_buckets, max(1, math.ceil(n_rows / max(1, rows_per_bucket))))
-    if buckets <= 1:
-        return F.lit(0), 1
-    fraction = min(1.0, OVERSAMPLE * buckets / n_rows)
-    sample = df.select(*order_cols).sample(False, fraction, seed).collect()
-    keys = sorted(tuple(r) for r in sample)
-    if not keys:
-        return F.lit(0), 1
-    splits = []
-    for i in range(1, buckets):
-        key = keys[min(len(keys) - 1, (i * len(keys)) // buckets)]
-        if not splits or key != splits[-1]:
-            splits.append(key)
-    types = {f.name: f.dataType for f in df.schema.fields if f.name in order_cols}
-    return _bucket_expr(list(order_cols), splits, types), len(splits) + 1
 
 
 def exclusive_prefix_sum(
@@ -93,7 +41,6 @@ def exclusive_prefix_sum(
     n_rows: int | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
-    seed: int = 17,
 ) -> DataFrame:
     """Add ``out_col`` = sum of ``weight`` over the rows before this one in ``order_cols`` order.
 
@@ -101,15 +48,16 @@ def exclusive_prefix_sum(
     ``weight`` defaults to 1, which makes ``out_col + 1`` the row's position.
     """
     weight = F.lit(1) if weight is None else weight
-    bucket, buckets = range_buckets(
-        df,
-        order_cols,
-        n_rows=n_rows,
-        rows_per_bucket=rows_per_bucket,
-        max_buckets=max_buckets,
-        seed=seed,
-    )
-    tagged = df.withColumns({"_bucket": bucket, "_weight": weight.cast("bigint")})
+    if n_rows is None:
+        n_rows = df.count()
+    buckets = min(max_buckets, max(1, math.ceil(n_rows / max(1, rows_per_bucket))))
+    if buckets <= 1:
+        tagged = df.withColumns({"_bucket": F.lit(0), "_weight": weight.cast("bigint")})
+    else:
+        # Spark's range partitioner samples the keys and places each row; the
+        # partition index is the bucket, frozen by materialising it.
+        parted = df.repartitionByRange(buckets, *[F.col(c).asc() for c in order_cols])
+        tagged = stable(parted.withColumns({"_bucket": F.spark_partition_id(), "_weight": weight.cast("bigint")}))
     before_in_bucket = Window.partitionBy("_bucket").orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -138,7 +86,6 @@ def row_position(
     n_rows: int | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
-    **kwargs,
 ) -> DataFrame:
     """1-based position of each row in ``order_cols`` order (``row_number`` over the whole table).
 
@@ -153,7 +100,7 @@ def row_position(
     buckets = min(max_buckets, max(1, math.ceil(n_rows / max(1, rows_per_bucket))))
     if buckets <= 1:
         ranked = exclusive_prefix_sum(
-            df, order_cols, "_before", n_rows=n_rows, rows_per_bucket=rows_per_bucket, max_buckets=max_buckets, **kwargs
+            df, order_cols, "_before", n_rows=n_rows, rows_per_bucket=rows_per_bucket, max_buckets=max_buckets
         )
         return ranked.withColumn(out_col, F.col("_before") + 1).drop("_before")
     parted = df.repartitionByRange(buckets, *[F.col(c).asc() for c in order_cols]).sortWithinPartitions(*order_cols)

@@ -47,3 +47,12 @@ def test_segments_and_tiers_add_up(spark, data_dir):
     cells = reports.score_cells(scored).collect()
     assert sum(r.customers for r in cells) == n
     assert all(r.Segment != "Cannot Lose Them" and r.RecommendedAction != "VIP Win-Back Offer" for r in cells)
+
+
+def test_month_end_counts_do_not_depend_on_bucket_size(spark, data_dir):
+    from custvalue.operators import history
+
+    clean = cleaning.clean_lines(_raw(spark, data_dir))
+    a = {tuple(r) for r in history.monthly_segment_counts(clean).collect()}
+    b = {tuple(r) for r in history.monthly_segment_counts(clean, rows_per_bucket=300).collect()}
+    assert a == b

@@ -48,7 +48,7 @@ def test_row_position_does_not_depend_on_partitioning(spark):
     a = {r.CustomerID: r.pos for r in ranking.row_position(df, ["Frequency", "CustomerID"], "pos").collect()}
     b = {
         r.CustomerID: r.pos
-        for r in ranking.row_position(df.repartition(3), ["Frequency", "CustomerID"], "pos", rows_per_bucket=11, seed=99).collect()
+        for r in ranking.row_position(df.repartition(3), ["Frequency", "CustomerID"], "pos", rows_per_bucket=11).collect()
     }
     assert a == b
 
