@@ -8,7 +8,7 @@ over holds more than a small share of the rows, and these meet in an ordinary sh
 digests; texts are read once and never shuffled.
 
 Defined cases: a null text counts as empty; a null id never wins against a real one; rows that
-repeat an id stand or fall together; an empty table gives an empty result.
+repeat both id and text stand or fall together; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -28,6 +28,10 @@ def normalised_text(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(normalised_text(text), 256))
+
+
 def exact_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -35,7 +39,7 @@ def exact_duplicates(
     digests = stable(
         docs.select(
             F.col(id_column).alias("doc_id"),
-            F.unhex(F.sha2(normalised_text(F.col(text_column)), 256)).alias("digest"),
+            _digest(F.col(text_column)).alias("digest"),
         )
     )
     winners = F.broadcast(_frequent_groups(digests))
@@ -74,10 +78,16 @@ def _frequent_groups(digests: DataFrame) -> DataFrame:
 def drop_exact_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs`` that survive, with all their columns."""
+    """The rows of ``docs`` that survive, with all their columns.
+
+    Rows are recognised by id and text, so a copy without an id, or with one that another text has as
+    well, takes no other row along.
+    """
     dropped = (
         exact_duplicates(docs, id_column, text_column)
         .where(~F.col("kept"))
-        .select(F.col("doc_id").alias("dropped_id"))
+        .select(F.col("doc_id").alias("dropped_id"), F.unhex("text_sha256").alias("dropped_text"))
+        .distinct()
     )
-    return docs.join(dropped, docs[id_column].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    same = docs[id_column].eqNullSafe(dropped["dropped_id"]) & (_digest(docs[text_column]) == dropped["dropped_text"])
+    return docs.join(dropped, same, "left_anti")

@@ -152,3 +152,20 @@ def identify_languages(
     return id_and_text(docs, id_column, text_column).mapInArrow(
         predict, "doc_id long, lang_pred string, score double"
     )
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is in a language that the model knows, with all their columns.
+
+    Rows are filtered where they are, whatever their ids.
+    """
+    names = docs.columns
+    at = names.index(text_column)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(at).cast(pa.large_string()).to_pylist()
+            known = [model.predict((text or "").encode())[0] != UNDETERMINED for text in texts]
+            yield batch.filter(pa.array(known, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

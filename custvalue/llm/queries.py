@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from custvalue.llm import (
     exact_dedup,
+    jaccard_join,
     language_id,
     line_quality,
     packing,
@@ -107,3 +108,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         _sha256(places(base)).alias("base_sha256"),
         places(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the first of all that near copies link it to: four-word n-grams, 85 percent shared."""
+    return jaccard_join.near_duplicates(_documents(spark, folder), shingle_words=4, percent=85)
