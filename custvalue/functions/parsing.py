@@ -104,12 +104,7 @@ def year_month(ts: Column | str) -> Column:
     return F.date_format(_col(ts), "yyyy-MM")
 
 
-def ntz_as_utc_instant(ts: Column | str) -> Column:
-    """A zone-less time as the ``timestamp`` instant with that wall clock in UTC (zone-free)."""
-    return F.timestamp_seconds(F.unix_timestamp(_col(ts)))
-
-
 def utc_instant_as_ntz(ts: Column | str) -> Column:
-    """Inverse of :func:`ntz_as_utc_instant`: the UTC wall clock of an instant, zone-less."""
+    """The UTC wall clock of an instant, zone-less."""
     seconds = F.unix_micros(_col(ts)).cast("decimal(20,0)") / F.lit(1_000_000)
     return F.lit(EPOCH_NTZ).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)

@@ -14,19 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custvalue.config import stable
-from custvalue.operators import cleaning, constraints, profiling, reports, scoring, segments, slicers
+from custvalue.operators import cleaning, constraints, merge, profiling, reports, scoring, segments, slicers
 from custvalue.sources import sinks
 from custvalue.sources.tables import read_invoice_lines
 
 log = logging.getLogger("custvalue")
 
+DATABASE = "rfm_analytics"
+METRICS_TABLE = "customer_metrics"
+
 
 def scoring_job(
     spark: SparkSession,
     lines_path: str,
     out_dir: str,
     *,
-    database: str = "rfm_analytics",
+    database: str = DATABASE,
+    database_location: str | None = None,
     jdbc_url: str | None = None,
     jdbc_table: str = sinks.SCORE_TABLE,
     jdbc_properties: dict[str, str] | None = None,
@@ -50,7 +54,7 @@ def scoring_job(
     if write_rejected:
         sinks.write_table(cleaning.rejected_lines(raw), os.path.join(out_dir, "rejected_lines"))
     sinks.write_audit_csv(scores, os.path.join(out_dir, "audit_csv"))
-    sinks.create_namespace(spark, database, os.path.join(out_dir, f"{database}.db"))
+    sinks.create_namespace(spark, database, database_location)
     sinks.store_scores_table(scores, database)
     if jdbc_url:
         sinks.write_jdbc(sinks.typed_scores(scores), jdbc_url, jdbc_table, jdbc_properties)
@@ -58,11 +62,13 @@ def scoring_job(
 
 
 def warehouse_setup_job(
-    spark: SparkSession, scores: DataFrame, out_dir: str, *, database: str = "rfm_analytics"
+    spark: SparkSession, scores: DataFrame, *, database: str = DATABASE, database_location: str | None = None
 ) -> DataFrame:
     """Create the namespace, store the typed and commented score table, write the
-    constraint report and publish the segment view. Returns the stored table."""
-    sinks.create_namespace(spark, database, os.path.join(out_dir, f"{database}.db"))
+    constraint report and publish the segment view.
+
+    Returns the table as stored now; a later job that replaces it does not change these rows."""
+    sinks.create_namespace(spark, database, database_location)
     stored = sinks.store_scores_table(scores, database)
     report = constraints.scores_constraints(stored)
     name = f"`{database}`.`{sinks.CONSTRAINT_REPORT}`"
@@ -70,7 +76,39 @@ def warehouse_setup_job(
     for row in spark.table(name).where(F.col("violations") > 0).collect():
         log.warning("constraint %s violated by %d", row.check, row.violations)
     sinks.publish_segment_view(spark, database)
-    return stored
+    return stable(stored)
+
+
+def store_customer_metrics(spark: SparkSession, clean: DataFrame, *, database: str = DATABASE) -> DataFrame:
+    """Replace the stored per-customer metrics by those of ``clean``; return the invoice totals behind them."""
+    invoices = stable(merge.invoice_totals(clean))
+    sinks.create_namespace(spark, database)
+    sinks.store_table(merge.metrics_from_invoices(invoices), database, METRICS_TABLE)
+    return invoices
+
+
+def merge_feed_job(
+    spark: SparkSession, invoices: DataFrame, feed_lines: DataFrame, *, database: str = DATABASE
+) -> DataFrame:
+    """Merge clean feed lines into the stored per-customer metrics; return the table's rows.
+
+    ``invoices`` are the invoice totals that the stored metrics started from. Merging the same lines
+    again changes nothing.
+    """
+    stored = spark.table(f"`{database}`.`{METRICS_TABLE}`")
+    merged = stable(merge.merge_metrics(stored, invoices, feed_lines))
+    sinks.store_table(merged, database, METRICS_TABLE)
+    return merged
+
+
+def rescore_job(
+    spark: SparkSession, clean: DataFrame, feed_lines: DataFrame, *, database: str = DATABASE
+) -> DataFrame:
+    """Score every customer over the export and the feed, and replace the published score table."""
+    scores = stable(merge.rescore_with_feed(clean, feed_lines))
+    sinks.create_namespace(spark, database)
+    sinks.store_scores_table(scores, database)
+    return scores
 
 
 def _write_all(outputs: dict[str, DataFrame], out_dir: str) -> DataFrame:

@@ -381,7 +381,7 @@ def dashboard_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_setup_job(spark: SparkSession, folder: str) -> DataFrame:
     """Create the namespace, store the typed commented table, report constraints, publish the view."""
-    return jobs.warehouse_setup_job(spark, _scored(spark, folder), work_dir(spark, "warehouse"))
+    return jobs.warehouse_setup_job(spark, _scored(spark, folder))
 
 
 def audit_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:

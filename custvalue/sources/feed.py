@@ -2,11 +2,11 @@
 
 Files land under a folder (``incoming/yyyy/MM/dd/lines-*.csv``), are Latin-1,
 start with a header line and quote fields that contain a comma, quote, line
-break or edge space (inner quotes doubled). Spark's CSV reader parses them
-with an explicit schema that is wider than any valid record: every record
-then keeps its raw text in the corrupt-record column (for the quarantine) and
-the number of fields it really had. Records keep their order within a file,
-so a record's number is its position in the file plus one for the header.
+break or edge space (inner quotes doubled). They hold a few hundred records
+each, so every file is read as one value and cut into records there. That
+keeps each record's text for the quarantine and its number in the file, also
+next to empty or malformed records, and needs no sorting. The fields are read
+with an explicit schema.
 
 Arrival time is the file's modification time: the moment it landed.
 """
@@ -15,9 +15,8 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from custvalue.functions.parsing import line_total, try_parse_invoice_date, utc_instant_as_ntz
 from custvalue.schemas import PRICE, RAW_COLUMNS
@@ -25,56 +24,43 @@ from custvalue.schemas import PRICE, RAW_COLUMNS
 # Field text read as missing, besides the empty field.
 NULL_TOKENS = ("NA", "N/A", "NULL", "NaN", "nan", "null", "None")
 
-# Columns read per record: more than any valid record has, so over-long records are seen.
-WIDE_FIELDS = 32
-RAW_TEXT_COLUMN = "_record"
 # Never present in the data: turns off the reader's own null handling (done by NULL_TOKENS).
 _NO_NULL_VALUE = "\u0001"
 
 REASONS = ("field_count", "bad_date", "bad_quantity", "bad_price", "bad_customer")
 
 _INTEGER = r"^[+-]?[0-9]+$"
+# No digit but 0 after the fourth decimal.
+_FOUR_DECIMALS = r"^[^.]*(\.[0-9]{0,4}0*)?$"
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 FEED_LINE_COLUMNS = ["file_name", "line_no", *RAW_COLUMNS]
 
 
-def wide_schema(fields: int = WIDE_FIELDS) -> T.StructType:
-    return T.StructType(
-        [T.StructField(f"_f{i}", T.StringType()) for i in range(fields)]
-        + [T.StructField(RAW_TEXT_COLUMN, T.StringType())]
-    )
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# The source remembers every path that it has read for this long, and reads files up to this age.
+_FILE_MEMORY = "36500d"
 
+# A field is quoted text, plain text, or both after each other; possessive, so that long fields need no stack.
+_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
+_RECORD = rf"(?!\z){_FIELD}(?:,{_FIELD})*+(?:\n|\z)"
 
-def _csv_options(reader):
-    return (
-        reader.option("header", True)
-        .option("multiLine", True)
-        .option("encoding", "ISO-8859-1")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", _NO_NULL_VALUE)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", RAW_TEXT_COLUMN)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
-    )
+
+def _file_options(reader):
+    return reader.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
 
 
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Batch read of every delivered file under ``folder`` (explicit schema, Latin-1)."""
-    df = _csv_options(spark.read.schema(wide_schema())).csv(folder)
-    return with_file_columns(df, folder)
+    """Every record of every delivered file under ``folder``: file_name, arrived_at, line_no, record."""
+    return split_records(_file_options(spark.read).load(folder), folder)
 
 
 def read_feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of files as they land under ``folder`` (explicit schema, Latin-1)."""
-    reader = _csv_options(spark.readStream.schema(wide_schema()))
+    """The same records, streamed as files land. A path is read once, however late it comes or comes again."""
+    reader = _file_options(spark.readStream).option("maxFileAge", _FILE_MEMORY)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return with_file_columns(reader.csv(folder), folder)
+    return split_records(reader.load(folder), folder)
 
 
 def _relative(path: Column, folder: str) -> Column:
@@ -82,73 +68,72 @@ def _relative(path: Column, folder: str) -> Column:
     return F.regexp_extract(path, "/" + re.escape(tail) + "/(.*)$", 1)
 
 
-def with_file_columns(df: DataFrame, folder: str) -> DataFrame:
-    """Add file_name (path under ``folder``) and arrived_at (zone-less, UTC wall clock)."""
-    arrived = utc_instant_as_ntz(F.col("_metadata.file_modification_time"))
-    return df.select(
-        "*",
-        _relative(F.col("_metadata.file_path"), folder).alias("file_name"),
-        arrived.alias("arrived_at"),
+def split_records(files: DataFrame, folder: str) -> DataFrame:
+    """Cut files into records. The header is record 1 and left out, so data records start at 2."""
+    text = F.decode("content", "ISO-8859-1")
+    return (
+        files.select(
+            _relative(F.col("path"), folder).alias("file_name"),
+            utc_instant_as_ntz(F.col("modificationTime")).alias("arrived_at"),
+            F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), F.lit(0))).alias("position", "record"),
+        )
+        .where("position > 0")
+        .select(
+            "file_name",
+            "arrived_at",
+            (F.col("position") + 1).alias("line_no"),
+            F.regexp_replace("record", r"\r?\n\z", "").alias("record"),
+        )
     )
 
 
-def number_records(df: DataFrame) -> DataFrame:
-    """Record number within its file: 1 is the header, so data records start at 2.
-
-    Rows of one file come from one task in file order (multi-line files are
-    never split), so ordering by the read order inside each file is exact.
-    Works on a batch read or on one streaming micro-batch.
-    Each window partition is one file of a few hundred records.
-    """
-    ordered = df.withColumn("_read_order", F.monotonically_increasing_id())
-    in_file = Window.partitionBy("file_name").orderBy("_read_order")
-    return ordered.withColumn("line_no", (F.row_number().over(in_file) + 1).cast("int")).drop("_read_order")
-
-
-_QUOTED = r'"([^"]|"")*"'
-
-
 def field_count(record: Column) -> Column:
-    """Fields in one CSV record text: commas outside quoted sections, plus one.
-
-    Counted on the text because the reader turns an empty field into a null,
-    which would hide it from a count of non-null columns.
-    """
-    outside_quotes = F.regexp_replace(record, _QUOTED, "")
-    return F.regexp_count(outside_quotes, F.lit(",")) + 1
+    """Fields in one CSV record text: the commas between fields, plus one."""
+    return F.regexp_count(F.concat(F.lit(","), record), F.lit(f",{_FIELD}"))
 
 
 def _null_token(c: Column) -> Column:
     return F.when((c == "") | c.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
-def validate(numbered: DataFrame) -> DataFrame:
-    """Apply the parsing rules: add the eight typed columns, ``reason`` (null when good) and ``record``.
+def _once(values: Column) -> Column:
+    """The fields of a struct as columns that later expressions read instead of computing them again."""
+    return F.inline(F.array(values))
+
+
+def parse_feed(records: DataFrame) -> DataFrame:
+    """Apply the parsing rules: add the eight typed columns and ``reason`` (null when good).
 
-    Done in stages (field text, then checks, then types) so that each field's
-    cleaned text is computed once and the generated code stays small.
+    Done in stages: fields, their cleaned texts, typed values, then checks.
     """
-    fields = [F.col(f"_f{i}") for i in range(WIDE_FIELDS)]
-    raw_text = F.coalesce(F.col(RAW_TEXT_COLUMN), F.concat_ws(",", *fields))
-    texts = numbered.select(
-        "file_name",
-        "line_no",
-        "arrived_at",
-        *[_null_token(fields[i]).alias(name) for i, name in enumerate(RAW_COLUMNS)],
-        raw_text.alias("record"),
-    ).withColumn("_fields", field_count(F.col("record")))
+    options = {
+        "quote": '"',
+        "escape": '"',
+        "nullValue": _NO_NULL_VALUE,
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "maxCharsPerColumn": "-1",
+    }
+    schema = ", ".join(f"{name} string" for name in RAW_COLUMNS)
+    names = ["file_name", "line_no", "arrived_at", "record"]
+    fields = records.select(*names, _once(F.from_csv("record", schema, options)))
+    texts = fields.select(
+        *names, _once(F.struct(*[_null_token(F.col(name)).alias(name) for name in RAW_COLUMNS]))
+    )
     qty, price, cust = F.col("Quantity"), F.col("UnitPrice"), F.col("CustomerID")
-    checked = texts.select(
-        "*",
+    values = F.struct(
+        field_count(F.col("record")).alias("_fields"),
         try_parse_invoice_date("InvoiceDate").alias("_date"),
         qty.try_cast("bigint").alias("_qty"),
-        price.try_cast("decimal(38,12)").alias("_price"),
-        cust.try_cast("decimal(38,6)").alias("_cust"),
+        price.try_cast(PRICE).alias("_price"),
+        cust.try_cast("decimal(38,6)").try_cast("bigint").alias("_cust"),
     )
-    qty_ok = qty.isNull() | (qty.rlike(_INTEGER) & F.col("_qty").isNotNull())
-    price_ok = price.isNull() | (
-        price.rlike(_NUMBER) & F.col("_price").isNotNull() & (F.col("_price") == F.round(F.col("_price"), 4))
+    checked = texts.select(*names, *RAW_COLUMNS, _once(values))
+    exact = F.when(price.rlike("[eE]"), price.try_cast("double") == F.col("_price").cast("double")).otherwise(
+        price.rlike(_FOUR_DECIMALS)
     )
+    qty_ok = qty.isNull() | (qty.rlike(_INTEGER) & F.col("_qty").isNotNull())
+    price_ok = price.isNull() | (price.rlike(_NUMBER) & F.col("_price").isNotNull() & exact)
     cust_ok = cust.isNull() | (cust.rlike(_NUMBER) & F.col("_cust").isNotNull())
     reason = (
         F.when(F.col("_fields") != len(RAW_COLUMNS), F.lit("field_count"))
@@ -168,19 +153,14 @@ def validate(numbered: DataFrame) -> DataFrame:
         "Description",
         F.when(good, F.col("_qty")).alias("Quantity"),
         F.when(good, F.col("_date")).alias("InvoiceDate"),
-        F.when(good, F.col("_price").cast(PRICE)).alias("UnitPrice"),
-        F.when(good, F.col("_cust").cast("bigint")).alias("CustomerID"),
+        F.when(good, F.col("_price")).alias("UnitPrice"),
+        F.when(good, F.col("_cust")).alias("CustomerID"),
         "Country",
         "reason",
         "record",
     )
 
 
-def parse_feed(raw: DataFrame) -> DataFrame:
-    """Number and validate records read by :func:`read_feed_files` (or one micro-batch)."""
-    return validate(number_records(raw))
-
-
 def good_records(parsed: DataFrame) -> DataFrame:
     """Records that parse: file_name, line_no and the eight typed columns (no filtering)."""
     return parsed.where(F.col("reason").isNull()).select(*FEED_LINE_COLUMNS)

@@ -83,8 +83,7 @@ def test_stream_metrics_and_hourly_revenue(spark, scratch):
     got = {r.CustomerID: (r.Frequency, r.Monetary) for r in streams.read_customer_metrics(spark, metrics).collect()}
     assert got == {143229: (1, Decimal("2.5000")), 5: (1, Decimal("6.0000")), 6: (1, Decimal("2.0000"))}
     hourly, late = os.path.join(scratch, "hourly"), os.path.join(scratch, "late")
-    for q in streams.start_hourly_revenue(spark, landing, hourly, late, os.path.join(ckpt, "h")):
-        q.awaitTermination()
+    streams.start_hourly_revenue(spark, landing, hourly, late, os.path.join(ckpt, "h")).awaitTermination()
     hours = {str(r.window_start): (r.revenue, r.lines) for r in streams.read_hourly_revenue(spark, hourly).collect()}
     # 3/7 09:05 lines land 26h55m later (kept); the 3/8 11:00 line 1h later; file B lands 1 day 16h late at most.
     assert hours["2023-03-07 09:00:00"] == (Decimal("2.5000"), 1)
@@ -99,12 +98,11 @@ def test_late_records_go_to_the_side_output(spark, scratch):
     lines = [HEADER, "7100001,22423,LANTERN,2,3/7/2023 9:05,1.25,1.0,France", "7100002,22424,LANTERN,1,3/9/2023 23:30,4.00,2.0,France"]
     _write(landing, "incoming/2023/03/10/lines-000-000003.csv", lines, 1678449600)
     hourly, late = os.path.join(scratch, "hourly"), os.path.join(scratch, "late")
-    for q in streams.start_hourly_revenue(spark, landing, hourly, late, ckpt):
-        q.awaitTermination()
+    streams.start_hourly_revenue(spark, landing, hourly, late, ckpt).awaitTermination()
     kept = {str(r.window_start): (r.revenue, r.lines) for r in streams.read_hourly_revenue(spark, hourly).collect()}
     assert kept == {"2023-03-09 23:00:00": (Decimal("4.0000"), 1)}
     side = spark.read.parquet(late).collect()
-    assert [(r.InvoiceNo, round(r.late_hours, 2)) for r in side] == [("7100001", 74.92)]
+    assert [(r.InvoiceNo, r.lateness_seconds) for r in side] == [("7100001", 74 * 3600 + 55 * 60)]
 
 
 def test_invoice_split_across_files_counts_once(spark, scratch):
@@ -157,3 +155,56 @@ def test_random_records_match_python_csv(spark, scratch):
             assert row.StockCode == (None if expected[1] in nulls else expected[1])
             assert row.Description == (None if expected[2] in nulls else expected[2])
             assert row.Country == (None if expected[7] in nulls else expected[7])
+
+
+def test_extreme_records_parse_or_land_in_quarantine(spark, scratch):
+    # Invented records at the limits of what a field can hold.
+    long_text = 'A ""quoted"" note, ' * 5_500
+    records = [
+        f'7200001,22423,"{long_text}",1,3/7/2023 9:05,1.25,1.0,France',
+        "7200002,22423,PRICE,1,3/7/2023 9:05,123456789012345,1.0,France",
+        "7200003,22423,CUSTOMER,1,3/7/2023 9:05,1.25,12345678901234567890,France",
+        "7200004,22423,DECIMALS,1,3/7/2023 9:05,1.0000000000001,1.0,France",
+        "7200005,22423,WIDE" + "," * 29,
+        "",
+        "7200006,22423,ZEROS,1,3/7/2023 9:05,1.250000,1.0,France",
+        '7200007,22423,7" FRAME,1,3/7/2023 9:05,1.25e1,1.0,France',
+    ]
+    _write(scratch, "incoming/2023/03/08/lines-000-000005.csv", [HEADER, *records])
+    rows = {r.line_no: r for r in feed.parse_feed(feed.read_feed_files(spark, scratch)).collect()}
+    reasons = [None, "bad_price", "bad_customer", "bad_price", "field_count", "field_count", None, None]
+    assert {n: r.reason for n, r in rows.items()} == dict(enumerate(reasons, start=2))
+    assert rows[2].Description == long_text.replace('""', '"') and len(long_text) > 100_000
+    assert [rows[n].record for n in range(3, 10)] == records[1:]
+    assert (rows[8].UnitPrice, rows[9].UnitPrice) == (Decimal("1.2500"), Decimal("12.5000"))
+    assert rows[9].Description == '7" FRAME'
+
+
+def test_files_are_read_once_whatever_their_age(spark, scratch):
+    landing, clean, quarantine, ckpt = (os.path.join(scratch, p) for p in ("landing", "clean", "quarantine", "ckpt"))
+    day, start = 86400, 1678276800
+
+    def run() -> list[tuple[str, int]]:
+        streams.start_ingest(spark, landing, clean, quarantine, ckpt).awaitTermination()
+        rows = streams.read_appended(spark, clean, streams.CLEAN_COLUMNS).collect()
+        return sorted((r.file_name[-10:-4], r.line_no) for r in rows)
+
+    _write(landing, "incoming/2023/03/08/lines-000-000001.csv", FILE_A, start)
+    run()
+    _write(landing, "incoming/2023/03/18/lines-000-000002.csv", FILE_B, start + 10 * day)
+    run()
+    # The first file comes again eleven days later, and one that is twenty days old for the first time.
+    _write(landing, "incoming/2023/03/08/lines-000-000001.csv", FILE_A, start + 11 * day)
+    _write(landing, "incoming/2023/02/26/lines-000-000003.csv", FILE_B, start - 10 * day)
+    assert run() == [("000001", 2), ("000002", 2), ("000002", 3), ("000003", 2), ("000003", 3)]
+
+
+def test_a_future_date_costs_no_other_hour(spark, scratch):
+    landing, hourly, late, ckpt = (os.path.join(scratch, p) for p in ("landing", "hourly", "late", "ckpt"))
+    # Invented: one sale is dated 2032 by mistake.
+    wrong = [HEADER, "7300001,22423,LANTERN,1,3/7/2032 9:05,1.00,1.0,France"]
+    for day, name, lines in ((0, "000001", wrong), (2, "000002", FILE_B)):
+        _write(landing, f"incoming/2023/03/08/lines-000-{name}.csv", lines, 1678276800 + day * 86400)
+        streams.start_hourly_revenue(spark, landing, hourly, late, ckpt).awaitTermination()
+    hours = {str(r.window_start): r.lines for r in streams.read_hourly_revenue(spark, hourly).collect()}
+    assert hours == {"2032-03-07 09:00:00": 1, "2023-03-09 08:00:00": 2}

@@ -42,7 +42,7 @@ def test_warehouse_table_has_comments_and_view(spark, scratch):
     from custvalue.plans.jobs import warehouse_setup_job
 
     for _ in range(2):
-        stored = warehouse_setup_job(spark, _scores(spark), scratch, database="wh_test")
+        stored = warehouse_setup_job(spark, _scores(spark), database="wh_test")
     assert stored.count() == len(ROWS)
     assert all(f.metadata.get("comment") for f in stored.schema.fields)
     assert [f.dataType for f in stored.schema.fields] == [f.dataType for f in SCORES.fields]
