@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 
+from custvalue.sources.sinks import segment_view_sql
+
 _HERE = os.path.dirname(os.path.abspath(__file__))
 
 # Cutoff of the point-in-time queries, as a DuckDB timestamp literal.
@@ -34,8 +36,8 @@ def reference_sql() -> dict[str, str]:
     scores = read_sql("rfm_scores", clean_lines=clean)
     before = f"SELECT * FROM ({clean}) WHERE InvoiceDate < {AS_OF_CUTOFF_SQL}"
     scores_then = read_sql("rfm_scores", clean_lines=before)
-    labelled = read_sql("segment_labels", source=scores)
-    view = read_sql("segment_labels", source="SELECT * FROM scored_customers")
+    labelled = segment_view_sql(f"({scores})")
+    view = segment_view_sql("scored_customers")
     sliced = read_sql("sliced_rows", segments=view)
     country = read_sql("country_revenue", valid_sales=valid)
     orders = read_sql("orders_per_customer", valid_sales=valid)
@@ -72,7 +74,7 @@ def reference_sql() -> dict[str, str]:
         "segment_transitions": read_sql(
             "segment_transitions",
             segments=labelled,
-            segments_as_of=read_sql("segment_labels", source=scores_then),
+            segments_as_of=segment_view_sql(f"({scores_then})"),
         ),
         "segments_view": view,
         "scores_constraints": read_sql("scores_constraints"),
@@ -92,7 +94,7 @@ def reference_sql() -> dict[str, str]:
         "monthly_segment_counts": read_sql(
             "monthly_segment_counts",
             clean_lines=clean,
-            segment_labels_scored=read_sql("segment_labels", source="SELECT * FROM scored"),
+            segment_labels_scored=segment_view_sql("scored", ["*"]),
         ),
         "revenue_deciles": read_sql("revenue_deciles", customer_metrics=metrics),
         "score_boundaries": read_sql("score_boundaries", scores=scores),
