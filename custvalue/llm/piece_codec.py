@@ -23,12 +23,12 @@ from custvalue.llm.pieces import SPACE, Merges, default_model, load, merges, seg
 from custvalue.llm.texts import ROWS_AT_ONCE, id_and_text, text_slices
 
 #: Distinct segments whose ids a Python worker remembers.
-REMEMBERED_SEGMENTS = 500_000
+REMEMBERED_SEGMENTS = 800_000
 NO_PAIR = np.inf
 
 
-def encode_segments(table: Merges, found: list[str]) -> list[np.ndarray]:
-    """The ids of each segment, all segments merging side by side."""
+def encode_segments(table: Merges, found: list[str]) -> list[bytes]:
+    """The ids of each segment as packed 32-bit integers, all segments merging side by side."""
     text = "".join(found)
     unknown = len(table.symbols) + 2**31
     characters = {c: table.symbols.get(c, unknown + ord(c)) for c in set(text)}
@@ -57,7 +57,8 @@ def encode_segments(table: Merges, found: list[str]) -> list[np.ndarray]:
     symbols, owner = symbols[order], owner[order]
     if len(symbols) and symbols.max() >= load_size(table):
         symbols, owner = _as_bytes(table, symbols, owner, {s: c for c, s in characters.items()})
-    return np.split(symbols.astype(np.int32), np.searchsorted(owner, np.arange(1, len(found))))
+    packed, ends = symbols.astype(np.int32).tobytes(), (4 * np.searchsorted(owner, np.arange(len(found) + 1))).tolist()
+    return [packed[start:end] for start, end in zip(ends, ends[1:], strict=False)]
 
 
 def _apart(table: Merges, hits: np.ndarray, owner: np.ndarray, merged: np.ndarray) -> np.ndarray:
@@ -103,7 +104,7 @@ def _as_bytes(
 
 
 @lru_cache(maxsize=2)
-def remembered(path: str) -> dict[bytes, np.ndarray]:
+def remembered(path: str) -> dict[bytes, bytes]:
     return {}
 
 
@@ -122,7 +123,7 @@ def encode_texts(
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, memory = merges(path), remembered(path)
-        end = np.array([load(path).eos_id()], np.int32)
+        end = np.array([load(path).eos_id()], np.int32).tobytes()
         for ids, texts in text_slices(batches):
             if len(memory) > REMEMBERED_SEGMENTS:
                 memory.clear()
@@ -130,9 +131,9 @@ def encode_texts(
             new = sorted({segment for found in cut for segment in found if segment not in memory})
             spelled = [segment.decode().replace(" ", SPACE) for segment in new]
             memory.update(zip(new, encode_segments(table, spelled), strict=True) if new else ())
-            rows = [np.concatenate([*map(memory.__getitem__, found), end]) for found in cut]
-            offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows)))
+            rows = [b"".join(map(memory.__getitem__, found)) + end for found in cut]
+            offsets = (np.cumsum([0, *map(len, rows)]) // 4).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), np.int32)))
             yield pa.RecordBatch.from_arrays([ids, lists], ["doc_id", "ids"])
 
     return id_and_text(docs, id_column, text_column).mapInArrow(encode, "doc_id long, ids array<int>")
