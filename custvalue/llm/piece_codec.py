@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custvalue.llm.pieces import SPACE, Merges, default_model, load, merges, segments
+from custvalue.llm.pieces import SPACE, UNKNOWN, Merges, default_model, load, merges, segments
 from custvalue.llm.texts import ROWS_AT_ONCE, id_and_text, text_slices
 
 #: Distinct segments whose ids a Python worker remembers.
@@ -29,10 +29,7 @@ NO_PAIR = np.inf
 
 def encode_segments(table: Merges, found: list[str]) -> list[bytes]:
     """The ids of each segment as packed 32-bit integers, all segments merging side by side."""
-    text = "".join(found)
-    unknown = len(table.symbols) + 2**31
-    characters = {c: table.symbols.get(c, unknown + ord(c)) for c in set(text)}
-    symbols = np.fromiter(map(characters.__getitem__, text), np.int64, len(text))
+    symbols = table.characters[np.frombuffer("".join(found).encode("utf-32-le"), np.uint32)]
     owner = np.repeat(np.arange(len(found)), [len(segment) for segment in found])
     done_symbols, done_owner = [], []
     rank, merged = _pair_ranks(table, symbols, owner)
@@ -56,7 +53,7 @@ def encode_segments(table: Merges, found: list[str]) -> list[bytes]:
     order = np.argsort(owner, kind="stable")
     symbols, owner = symbols[order], owner[order]
     if len(symbols) and symbols.max() >= load_size(table):
-        symbols, owner = _as_bytes(table, symbols, owner, {s: c for c, s in characters.items()})
+        symbols, owner = _as_bytes(table, symbols, owner)
     packed, ends = symbols.astype(np.int32).tobytes(), (4 * np.searchsorted(owner, np.arange(len(found) + 1))).tolist()
     return [packed[start:end] for start, end in zip(ends, ends[1:], strict=False)]
 
@@ -92,14 +89,17 @@ def _pair_ranks(
     return np.where(joined, table.scores[place], NO_PAIR), table.merged[place]
 
 
-def _as_bytes(
-    table: Merges, symbols: np.ndarray, owner: np.ndarray, characters: dict[int, str]
-) -> tuple[np.ndarray, np.ndarray]:
+def _as_bytes(table: Merges, symbols: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace symbols without an id by the byte pieces of their character."""
     known = load_size(table)
-    spelled = [
-        [s] if s < known else table.bytes[list(characters[s].encode())].tolist() for s in symbols.tolist()
-    ]
+    letters = {symbol: text for text, symbol in table.symbols.items() if symbol >= known}
+
+    def spell(symbol: int) -> list[int]:
+        if symbol < known:
+            return [symbol]
+        return table.bytes[list((letters.get(symbol) or chr(symbol - UNKNOWN)).encode())].tolist()
+
+    spelled = list(map(spell, symbols.tolist()))
     return np.array([s for ids in spelled for s in ids]), np.repeat(owner, [len(ids) for ids in spelled])
 
 
@@ -128,7 +128,7 @@ def encode_texts(
             if len(memory) > REMEMBERED_SEGMENTS:
                 memory.clear()
             cut = [segments(text) for text in texts]
-            new = sorted({segment for found in cut for segment in found if segment not in memory})
+            new = list({segment for found in cut for segment in found if segment not in memory})
             spelled = [segment.decode().replace(" ", SPACE) for segment in new]
             memory.update(zip(new, encode_segments(table, spelled), strict=True) if new else ())
             rows = [b"".join(map(memory.__getitem__, found)) + end for found in cut]
@@ -148,7 +148,9 @@ def decode_texts(encoded: DataFrame, model_path: str | None = None) -> DataFrame
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
-                texts = [model.decode(ids or []) for ids in part.column(1).to_pylist()]
+                lists = part.column(1).fill_null([])
+                ends, ids = lists.offsets.to_numpy().tolist(), lists.values.to_numpy()
+                texts = [model.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:], strict=False)]
                 columns = [part.column(0), part.column(1), pa.array(texts, pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "text"])
 

@@ -15,6 +15,7 @@ from functools import lru_cache
 import numpy as np
 
 SPACE = "▁"
+UNKNOWN = 2**31
 SEGMENT = re.compile(rb"\n| *[^ \n]+| +")
 
 
@@ -66,6 +67,11 @@ class Merges:
         for piece in self.ids:
             for character in piece:
                 self.symbols.setdefault(character, size + len(self.symbols))
+        #: By code point; a character outside all pieces is its own symbol from UNKNOWN on.
+        self.characters = np.arange(0x110000) + UNKNOWN
+        for character, symbol in self.symbols.items():
+            if len(character) == 1:
+                self.characters[ord(character)] = symbol
         found = [
             (self.symbols[piece[:cut]] << 32 | self.symbols[piece[cut:]], scores[piece], i)
             for piece, i in self.ids.items()
