@@ -69,10 +69,12 @@ def shingles(text: bytes, n: int) -> np.ndarray:
 
 
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes]]]:
+    """Slices of texts; word digests are remembered within a task only, to leave memory to other operators."""
     for ids, texts in text_slices(batches):
         if len(WORDS) > REMEMBERED_WORDS:
             WORDS.clear()
         yield ids, texts
+    WORDS.clear()
 
 
 def ngram_frequencies(texts: DataFrame, n: int) -> np.ndarray:
