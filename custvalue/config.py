@@ -10,12 +10,17 @@ fresh temporary folder.
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+#: Intermediate tables that this process has written, with the session that wrote them.
+_written: list[tuple[SparkSession, str]] = []
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating one only for local runs."""
@@ -43,14 +48,31 @@ def stable(df: DataFrame) -> DataFrame:
     single pass (``checkpoint()`` on an unpersisted frame runs its plan twice),
     and the re-read table carries real file sizes for the planner's broadcast
     and partition decisions. The table lives on the shared storage that the
-    cluster names for checkpoints, so a lost executor loses nothing.
+    cluster names for checkpoints, so a lost executor loses nothing. It is
+    removed when the process ends, or by :func:`remove_stable_tables`.
     """
     spark = df.sparkSession
     path = _scratch_path(spark, "stable")
+    _written.append((spark, path))
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def remove_stable_tables() -> None:
+    """Remove the tables written by :func:`stable` so far; frames that read them can no longer be used."""
+    while _written:
+        spark, path = _written.pop()
+        jvm = spark._jvm
+        try:
+            table = jvm.org.apache.hadoop.fs.Path(path)
+            table.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(table, True)
+        except (Py4JError, OSError):
+            return  # Spark's process has ended before this one
+
+
+atexit.register(remove_stable_tables)
+
+
 def _scratch_path(spark: SparkSession, kind: str) -> str:
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{kind}-{uuid.uuid4().hex}"

@@ -24,10 +24,6 @@ from custvalue.operators.segments import (
 )
 from custvalue.functions.money import safe_divide
 
-# Selections are dashboard settings, not data; above this many the expansion is
-# left to the planner instead of being broadcast.
-BROADCAST_STATE_LIMIT = 10_000
-
 
 def _choices(selected: Column, everything: list[str]) -> Column:
     chosen = F.array_distinct(selected)
@@ -61,16 +57,9 @@ def expand_states(states: DataFrame, *, use_segments: bool = True) -> DataFrame:
     )
 
 
-def _maybe_broadcast(expanded: DataFrame, states: DataFrame) -> DataFrame:
-    if states.count() <= BROADCAST_STATE_LIMIT:
-        return F.broadcast(expanded)
-    return expanded
-
-
 def sliced_rows(view: DataFrame, states: DataFrame, *, use_segments: bool = True) -> DataFrame:
     """Every (state_id, view row) pair where the selection keeps the row."""
-    expanded = _maybe_broadcast(expand_states(states, use_segments=use_segments), states)
-    return view.join(expanded, ["Segment", "RevenueTier"])
+    return view.join(expand_states(states, use_segments=use_segments), ["Segment", "RevenueTier"])
 
 
 def sliced_segments(view: DataFrame, states: DataFrame) -> DataFrame:
@@ -86,10 +75,12 @@ def slicer_measures(view: DataFrame, states: DataFrame) -> DataFrame:
     own filter replaces the slicer on the same field. The share can exceed 1.
     """
     passing = sliced_rows(view, states)
+    # A mean of decimals would be cut to six places.
+    mean_revenue = F.try_divide(F.sum("Monetary").cast("double"), F.count("Monetary"))
     main = passing.groupBy("state_id").agg(
         F.sum("Monetary").alias("total_revenue"),
         F.count_distinct("CustomerID").alias("total_customers"),
-        F.avg("Monetary").cast("double").alias("avg_customer_revenue"),
+        mean_revenue.alias("avg_customer_revenue"),
         F.count(F.lit(1)).alias("_rows"),
     )
     risky = view.where(F.col("Segment").isin(list(RISK_MEASURE_SEGMENTS)))
