@@ -29,6 +29,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,9 +103,8 @@ def ngram_frequencies(texts: DataFrame, n: int) -> np.ndarray:
     return found
 
 
-def _describe(texts: DataFrame, n: int, percent: int) -> DataFrame:
+def _describe(texts: DataFrame, frequencies: Broadcast[np.ndarray], n: int, percent: int) -> DataFrame:
     """Per document: the size of its set, a digest of it, its rarest n-grams and its partition counts."""
-    frequencies = texts.sparkSession.sparkContext.broadcast(ngram_frequencies(texts, n))
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, found in _slices(batches):
@@ -136,7 +136,9 @@ def near_duplicates(
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links, for every row."""
     texts = id_and_text(docs, id_column, text_column)
-    described = stable(_describe(texts, shingle_words, percent))
+    frequencies = docs.sparkSession.sparkContext.broadcast(ngram_frequencies(texts, shingle_words))
+    described = stable(_describe(texts, frequencies, shingle_words, percent))
+    frequencies.unpersist()
     classes = stable(
         described.where("n_shingles > 0 and doc_id is not null")
         .groupBy("set_key")
