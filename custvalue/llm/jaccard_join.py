@@ -8,7 +8,9 @@ Texts with equal sets form a class, and one document stands for it. Classes are
    positional filter (what can still be shared after this n-gram) and the suffix filter (the sets' counts
    in hashed partitions differ by no more than similar sets can).
 3. Long lists come from large groups of near copies, whose pairs would grow with the square of the group.
-   Their members are dealt into tiles, and every two tiles of a list meet in one small task.
+   Their members are dealt into tiles, and each tile is compared within itself and with a few hubs, which
+   all tiles of the list share. That joins nearly all copies. Only members still apart from the largest part
+   of their list then meet all others, again tile by tile.
 4. Sets are fetched for the remaining candidates alone. Each task compares its sets exactly and returns
    only as many links as connect the similar ones.
 5. Linked classes are merged step by step; every document gets the smallest id that links lead to.
@@ -30,7 +32,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custvalue.config import stable
@@ -44,6 +46,8 @@ PARTITIONS = 64
 #: Lists up to this length are joined pair by pair, longer ones tile by tile.
 SHORT_LIST = 16
 TILE_SETS = 128
+#: Members of a long list, on average, that all of its tiles are compared with.
+HUBS = 32
 REMEMBERED_WORDS = 1_000_000
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -145,14 +149,18 @@ def near_duplicates(
         .agg(F.min(F.struct("doc_id", "n_shingles", "rarest", "counts")).alias("first"))
         .select("set_key", "first.*")
     )
-    tasks = stable(_candidates(classes, percent))
-    links = stable(_links(tasks, texts, shingle_words, percent))
+    pairs, crowds = map(stable, _candidates(classes, percent))
+    sets = stable(_sets(texts, pairs.select("id").union(crowds.select("id")), shingle_words))
+    links = stable(_links(pairs.unionByName(_hub_tasks(crowds)), sets, percent))
     same_id = described.where("n_shingles > 0 and doc_id is not null").join(
         classes.select("set_key", F.col("doc_id").alias("first_id")), "set_key"
     )
     members = stable(same_id.select("doc_id", "first_id").distinct())
     repeated = members.groupBy("doc_id").agg(F.min("first_id").alias("b"), F.max("first_id").alias("a")).where("a > b")
     merged = components(links.unionByName(repeated.select("a", "b")))
+    late = stable(_links(_apart_tasks(crowds, merged), sets, percent))
+    if not late.isEmpty():
+        merged = components(late.unionByName(merged.toDF("a", "b")))
     return (
         described.select("doc_id", "n_shingles", "set_key")
         .join(classes.select("set_key", F.col("doc_id").alias("first_id")), "set_key", "left")
@@ -165,8 +173,8 @@ def near_duplicates(
     )
 
 
-def _candidates(classes: DataFrame, percent: int) -> DataFrame:
-    """Which sets to compare with each other: all with the same (block, tile, other_tile)."""
+def _candidates(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs to compare, as tasks of (block, tile, other_tile) and id, and the members (block, id) of long lists."""
     postings = classes.select(
         F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), F.posexplode("rarest").alias("at", "ngram")
     )
@@ -199,27 +207,67 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
     none = F.lit(0).alias("tile"), F.lit(0).alias("other_tile")
     by_pair = close.select(F.col("a").alias("block"), F.explode(F.array("a", "b")).alias("id"), *none).distinct()
 
-    long = shared.where(F.col("length") > SHORT_LIST).select("block", "id").distinct()
-    tiles = long.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / TILE_SETS).cast("int").alias("tiles"))
+    crowds = shared.where(F.col("length") > SHORT_LIST).select("block", "id").distinct()
+    return by_pair, crowds
+
+
+def _hub_tasks(crowds: DataFrame) -> DataFrame:
+    """One task for every tile of a long list: its own members and the list's hubs."""
+    tiles = crowds.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / TILE_SETS).cast("int").alias("tiles"))
+    hub = F.pmod(F.xxhash64("id", F.lit("hub")), F.col("tiles") * TILE_SETS) < HUBS
     own = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
-    by_tile = (
-        long.join(tiles, "block")
-        .select("block", "id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("met"))
-        .select((-F.col("block") - 1).alias("block"), "id", F.least("own", "met").alias("tile"), F.greatest("own", "met").alias("other_tile"))
+    met = F.when(hub, F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(F.array(own))
+    return crowds.join(tiles, "block").select(
+        (-F.col("block") - 1).alias("block"), "id", F.explode(met).alias("tile"), F.lit(0).alias("other_tile")
     )
-    return by_pair.unionByName(by_tile)
 
 
-def _links(tasks: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links (a, b), b the smaller id, that connect all similar sets of every task."""
+def _apart_tasks(crowds: DataFrame, merged: DataFrame) -> DataFrame:
+    """Tasks in which every member outside the largest part of its long list meets all other members."""
+    parts = stable(
+        crowds.join(merged.toDF("id", "part"), "id", "left").select("block", "id", F.coalesce("part", "id").alias("part"))
+    )
+    members = F.sum("count")
+    lists = (
+        parts.groupBy("block", "part")
+        .count()
+        .groupBy("block")
+        .agg(
+            F.max_by("part", "count").alias("largest"),
+            F.ceil(members / TILE_SETS).cast("int").alias("tiles"),
+            F.ceil((members - F.max("count")) / TILE_SETS).cast("int").alias("apart_tiles"),
+        )
+        .where("apart_tiles > 0")
+    )
+    known = parts.join(lists, "block")
+
+    def own(tiles: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(tiles)).cast("int")
+
+    def each(tiles: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(tiles) - 1))
+
+    everyone = known.select("block", "id", own("tiles").alias("tile"), each("apart_tiles").alias("other_tile"))
+    apart = known.where("part <> largest").select(
+        "block", "id", each("tiles").alias("tile"), own("apart_tiles").alias("other_tile")
+    )
+    return everyone.unionByName(apart).distinct()
+
+
+def _sets(texts: DataFrame, needed: DataFrame, n: int) -> DataFrame:
+    """The n-grams of the texts with these ids."""
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, found in _slices(batches):
             sets = [shingles(text, n).view(np.int64) for text in found]
             yield pa.RecordBatch.from_arrays([ids, pa.array(sets, pa.list_(pa.int64()))], ["id", "ngrams"])
 
-    needed = tasks.select(F.col("id").alias("doc_id")).distinct()
-    sets = stable(texts.join(needed, "doc_id", "left_semi").mapInArrow(build, "id long, ngrams array<long>"))
+    wanted = needed.distinct().toDF("doc_id")
+    return texts.join(wanted, "doc_id", "left_semi").mapInArrow(build, "id long, ngrams array<long>")
+
+
+def _links(tasks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b), b the smaller id, that connect all similar sets of every task."""
     return (
         tasks.join(sets, "id")
         .select("block", "tile", "other_tile", "id", "ngrams")

@@ -71,6 +71,15 @@ def test_components_match_comparing_all_pairs(spark, groups, copies, n, percent)
     assert {(r.doc_id, r.component_id) for r in rows} == set(enumerate(components_of_all_pairs(texts, n, percent)))
 
 
+def test_members_that_hubs_miss_are_found(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_SETS", 8)
+    monkeypatch.setattr(jaccard_join, "HUBS", 1)
+    texts = near_copies(3, 60)
+    rows = jaccard_join.near_duplicates(documents(spark, texts), 4, 85).where("doc_id is not null").collect()
+    expected = components_of_all_pairs(texts, 4, 85)
+    assert {(r.doc_id, r.component_id) for r in rows} == set(enumerate(expected))
+
+
 def test_odd_rows_and_empty_tables(spark):
     kept = jaccard_join.drop_near_duplicates(documents(spark))
     assert kept.columns == documents(spark).columns
