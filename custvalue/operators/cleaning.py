@@ -12,10 +12,11 @@ the dates of dropped lines are never examined.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from custvalue.functions.parsing import (
+    INVOICE_DATE_FORMAT,
     customer_id_long,
     is_cancelled,
     line_total,
@@ -64,25 +65,25 @@ def passes_profiling_rules() -> Column:
     return (F.col("Quantity") > 0) & (price > 0) & ~F.isnan(price)
 
 
-def _typed(raw: DataFrame) -> list[Column]:
+def _typed(date_format: str = INVOICE_DATE_FORMAT) -> list[Column]:
     return [
         F.col("InvoiceNo"),
         F.col("StockCode"),
         F.col("Description"),
         F.col("Quantity"),
-        parse_invoice_date("InvoiceDate").alias("InvoiceDate"),
+        parse_invoice_date("InvoiceDate", date_format).alias("InvoiceDate"),
         price_decimal("UnitPrice").alias("UnitPrice"),
         customer_id_long("CustomerID").alias("CustomerID"),
         F.col("Country"),
     ]
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
+def clean_lines(raw: DataFrame, date_format: str = INVOICE_DATE_FORMAT) -> DataFrame:
     """Lines the scoring job keeps, typed, with ``TotalPrice``; repeats are kept.
 
     A kept line whose date does not parse fails the job.
     """
-    typed = raw.where(passes_scoring_rules()).select(*_typed(raw))
+    typed = raw.where(passes_scoring_rules()).select(*_typed(date_format))
     return typed.withColumn("TotalPrice", line_total("Quantity", "UnitPrice"))
 
 
@@ -100,20 +101,39 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     return tagged.where(F.col("rule_step").isNotNull())
 
 
+def _rows_left() -> list[Column]:
+    """Counts n0 (all rows) to n4 (rows left after the fourth rule)."""
+    counts = [F.count(F.lit(1)).alias("n0")]
+    keep = F.lit(True)
+    for number, _, fails in rule_failures():
+        keep = keep & ~fails
+        counts.append(F.count_if(keep).alias(f"n{number}"))
+    return counts
+
+
+def observe_funnel(raw: DataFrame) -> tuple[DataFrame, Observation]:
+    """``raw`` with the funnel's counts taken as the first job on it reads the lines."""
+    observation = Observation("cleaning_funnel")
+    return raw.observe(observation, *_rows_left()), observation
+
+
+def funnel_report(counts: dict[str, int]) -> list[str]:
+    """One line of text for each rule from observed counts."""
+    lines = [f"{counts['n0']} raw lines"]
+    for number, name, _ in rule_failures():
+        left = counts[f"n{number}"]
+        lines.append(f"step {number} {name}: rows left {left}, removed {counts[f'n{number - 1}'] - left}")
+    return lines
+
+
 def cleaning_funnel(raw: DataFrame) -> DataFrame:
     """Rows left after each scoring rule in order, from one aggregate over the raw lines.
 
     Five rows: step 0 ``raw`` then one per rule, with rows removed by that rule
     and the percentage of all raw rows that this represents.
     """
-    rules = rule_failures()
-    counts = [F.count(F.lit(1)).alias("n0")]
-    keep = F.lit(True)
-    for number, _, fails in rules:
-        keep = keep & ~fails
-        counts.append(F.count_if(keep).alias(f"n{number}"))
-    agg = raw.agg(*counts)
-    names = ["raw"] + [name for _, name, _ in rules]
+    agg = raw.agg(*_rows_left())
+    names = ["raw"] + [name for _, name, _ in rule_failures()]
     total = F.col("n0")
     rows = []
     for i, name in enumerate(names):
@@ -134,7 +154,7 @@ def cleaning_funnel(raw: DataFrame) -> DataFrame:
 
 def typed_lines(raw: DataFrame) -> DataFrame:
     """Every raw line parsed and typed, with line total and calendar month (profiling view)."""
-    typed = raw.select(*_typed(raw))
+    typed = raw.select(*_typed())
     return typed.withColumns(
         {
             "TotalPrice": line_total("Quantity", "UnitPrice"),

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from custvalue.config import stable
 from custvalue.functions.money import round_half_even
-from custvalue.functions.parsing import whole_days_between
+from custvalue.functions.parsing import INVOICE_DATE_FORMAT, whole_days_between
 from custvalue.operators.ranking import (
     interpolated_quantiles,
     quantile_bin,
@@ -67,7 +67,7 @@ def customer_totals(clean: DataFrame) -> DataFrame:
     )
 
 
-def customer_totals_from_raw(raw: DataFrame) -> DataFrame:
+def customer_totals_from_raw(raw: DataFrame, date_format: str = INVOICE_DATE_FORMAT) -> DataFrame:
     """Per-customer totals straight from raw lines, parsing each invoice's date once.
 
     All lines of an invoice carry the same date text, so the kept lines are
@@ -76,7 +76,7 @@ def customer_totals_from_raw(raw: DataFrame) -> DataFrame:
     kept line's date is still checked: an unparsable one fails the job. The
     second level is per (customer, invoice), so a customer holding a large
     share of the lines is spread over many tasks; the last level sees at most
-    one row per invoice.
+    one row per invoice. Dates that are typed already are taken as they are.
     """
     from custvalue.functions.parsing import customer_id_long, line_total, parse_invoice_date, price_decimal
     from custvalue.operators.cleaning import passes_scoring_rules
@@ -89,7 +89,7 @@ def customer_totals_from_raw(raw: DataFrame) -> DataFrame:
     )
     per_text = kept.groupBy("CustomerID", "InvoiceNo", "_date_text").agg(F.sum("TotalPrice").alias("_m"))
     per_invoice = (
-        per_text.withColumn("_ts", parse_invoice_date("_date_text"))
+        per_text.withColumn("_ts", parse_invoice_date("_date_text", date_format))
         .groupBy("CustomerID", "InvoiceNo")
         .agg(F.max("_ts").alias("_last"), F.sum("_m").alias("_m"))
     )
@@ -266,7 +266,11 @@ def score_totals(totals: DataFrame, *, strict: bool = True, **rank_kwargs) -> Da
     customers' last purchases, read from that table, so the lines are
     scanned exactly once.
     """
-    metrics, n = metrics_with_recency(totals)
+    return score_metrics(*metrics_with_recency(totals), strict=strict, **rank_kwargs)
+
+
+def score_metrics(metrics: DataFrame, n: int, *, strict: bool = True, **rank_kwargs) -> DataFrame:
+    """Materialised metrics of ``n`` customers -> the score table."""
     if n == 0 and strict:
         raise ScoringError("scoring needs at least two customers, found 0")
     scored = add_scores(metrics, strict=strict, checkpoint=False, n=n, **rank_kwargs)

@@ -6,9 +6,9 @@ and its RevenueTier is one of the selected tiers (likewise). Labels match
 exactly, case and spaces counting, and a repeated label counts once.
 
 Instead of testing every row against every selection, each selection is
-expanded into the (Segment, RevenueTier) pairs it accepts; a missing list
-expands to every label the rules can produce. The expansion has at most
-``states * labels * tiers`` rows and is broadcast into an equi-join.
+expanded into the (Segment, RevenueTier) cells it accepts; a missing list
+expands to every label the rules can produce. Measures aggregate the view to
+these few dozen cells first and join only them to the selections.
 """
 
 from __future__ import annotations
@@ -67,6 +67,34 @@ def sliced_segments(view: DataFrame, states: DataFrame) -> DataFrame:
     return sliced_rows(view, states).select("state_id", "CustomerID", "Segment", "RevenueTier")
 
 
+def _cells(view: DataFrame) -> DataFrame:
+    """Totals of every (Segment, RevenueTier) cell."""
+    return view.groupBy("Segment", "RevenueTier").agg(
+        F.sum("Monetary").alias("revenue"),
+        F.count("Monetary").alias("priced_rows"),
+        F.count("CustomerID").alias("customer_rows"),
+        F.count(F.lit(1)).alias("all_rows"),
+    )
+
+
+def _distinct_customers(view: DataFrame, states: DataFrame) -> DataFrame:
+    """Customers of every selection, one with rows in several cells counting once.
+
+    Customers are counted by the set of cells that they lie in, and the selections meet these few sets.
+    """
+    cells = F.array_sort(F.collect_set(F.struct("Segment", "RevenueTier"))).alias("cells")
+    sets = (
+        view.where(F.col("CustomerID").isNotNull())
+        .groupBy("CustomerID")
+        .agg(cells)
+        .groupBy("cells")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    by_cell = sets.select("cells", "customers", F.inline("cells"))
+    chosen = sliced_rows(by_cell, states).select("state_id", "cells", "customers").distinct()
+    return chosen.groupBy("state_id").agg(F.sum("customers").alias("total_customers"))
+
+
 def slicer_measures(view: DataFrame, states: DataFrame) -> DataFrame:
     """The five dashboard measures for every selection.
 
@@ -74,20 +102,20 @@ def slicer_measures(view: DataFrame, states: DataFrame) -> DataFrame:
     selection by the at-risk set and keep the tier selection, as a measure's
     own filter replaces the slicer on the same field. The share can exceed 1.
     """
-    passing = sliced_rows(view, states)
+    cells = _cells(view)
     # A mean of decimals would be cut to six places.
-    mean_revenue = F.try_divide(F.sum("Monetary").cast("double"), F.count("Monetary"))
-    main = passing.groupBy("state_id").agg(
-        F.sum("Monetary").alias("total_revenue"),
-        F.count_distinct("CustomerID").alias("total_customers"),
+    mean_revenue = F.try_divide(F.sum("revenue").cast("double"), F.sum("priced_rows"))
+    main = sliced_rows(cells, states).groupBy("state_id").agg(
+        F.sum("revenue").alias("total_revenue"),
         mean_revenue.alias("avg_customer_revenue"),
-        F.count(F.lit(1)).alias("_rows"),
+        F.sum("all_rows").alias("_rows"),
     )
-    risky = view.where(F.col("Segment").isin(list(RISK_MEASURE_SEGMENTS)))
+    main = main.join(_distinct_customers(view, states), "state_id", "left")
+    risky = cells.where(F.col("Segment").isin(list(RISK_MEASURE_SEGMENTS)))
     risk = (
         sliced_rows(risky, states, use_segments=False)
         .groupBy("state_id")
-        .agg(F.sum("Monetary").alias("_risk_revenue"), F.count(F.lit(1)).alias("_risk_rows"))
+        .agg(F.sum("revenue").alias("_risk_revenue"), F.sum("all_rows").alias("_risk_rows"))
     )
     zero = F.lit(0).cast("decimal(22,2)")
     out = states.select("state_id").join(main, "state_id", "left").join(risk, "state_id", "left")
@@ -106,9 +134,9 @@ def segment_counts(view: DataFrame, states: DataFrame) -> DataFrame:
     from pyspark.sql import Window
 
     counts = (
-        sliced_rows(view, states)
+        sliced_rows(_cells(view), states)
         .groupBy("state_id", "Segment")
-        .agg(F.count("CustomerID").alias("customers"))
+        .agg(F.sum("customer_rows").alias("customers"))
     )
     per_state = Window.partitionBy("state_id")
     return counts.select(
@@ -121,11 +149,12 @@ def segment_counts(view: DataFrame, states: DataFrame) -> DataFrame:
 
 def segment_revenue_share(view: DataFrame, states: DataFrame) -> DataFrame:
     """Revenue per selection and segment over the unfiltered total revenue."""
-    total = view.agg(F.sum("Monetary")).scalar()
+    cells = _cells(view)
+    total = cells.agg(F.sum("revenue")).scalar()
     per_segment = (
-        sliced_rows(view, states)
+        sliced_rows(cells, states)
         .groupBy("state_id", "Segment")
-        .agg(F.coalesce(F.sum("Monetary"), F.lit(0)).alias("_revenue"))
+        .agg(F.coalesce(F.sum("revenue"), F.lit(0)).alias("_revenue"))
     )
     return per_segment.select(
         "state_id", "Segment", safe_divide(F.col("_revenue"), total).alias("revenue_share")

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custvalue.config import stable
+from custvalue.functions.parsing import INVOICE_DATE_FORMAT
 from custvalue.operators import cleaning, constraints, merge, profiling, reports, scoring, segments, slicers
 from custvalue.sources import sinks
-from custvalue.sources.tables import read_invoice_lines
+from custvalue.sources.tables import read_as_stored, read_lines
 
 log = logging.getLogger("custvalue")
 
@@ -31,6 +32,8 @@ def scoring_job(
     *,
     database: str = DATABASE,
     database_location: str | None = None,
+    lines_format: str = "parquet",
+    date_format: str = INVOICE_DATE_FORMAT,
     jdbc_url: str | None = None,
     jdbc_table: str = sinks.SCORE_TABLE,
     jdbc_properties: dict[str, str] | None = None,
@@ -38,19 +41,20 @@ def scoring_job(
 ) -> DataFrame:
     """Clean raw lines, score every customer and publish the score table.
 
-    Steps: log the cleaning funnel (one aggregate); optionally write the
-    rejected lines to a quarantine table; compute the scores (a kept line with an unparsable
-    date fails here, before anything is written); checkpoint the scores once;
-    then replace the audit CSV, the warehouse table and, when a JDBC URL is
-    given, the relational table. Returns the stored scores.
+    One scan of the lines (``lines_format`` csv or parquet) gives the metrics of every customer, and on
+    the way the counts of the cleaning funnel; both are logged. A kept line with an unparsable date fails
+    here, before anything is written. The scores are stored once; then the audit CSV, the warehouse
+    table and, when a JDBC URL is given, the relational table are replaced. ``write_rejected`` writes the
+    rejected lines to a quarantine table as well, which takes a second scan. Returns the stored scores.
     """
-    raw = read_invoice_lines(spark, lines_path)
-    for row in cleaning.cleaning_funnel(raw).collect():
-        log.info(
-            "step %d %-22s rows left %d, removed %d (%.1f%%)",
-            row.step, row.rule, row.rows_left, row.rows_removed, row.pct_removed,
-        )
-    scores = stable(scoring.score_raw_lines(raw))
+    raw = read_lines(spark, lines_path, lines_format)
+    observed, funnel = cleaning.observe_funnel(raw)
+    metrics, customers = scoring.metrics_with_recency(scoring.customer_totals_from_raw(observed, date_format))
+    if customers:
+        log.info("%d customers", customers)
+        for line in cleaning.funnel_report(funnel.get) + profiling.metrics_report(metrics):
+            log.info(line)
+    scores = stable(scoring.score_metrics(metrics, customers))
     if write_rejected:
         sinks.write_table(cleaning.rejected_lines(raw), os.path.join(out_dir, "rejected_lines"))
     sinks.write_audit_csv(scores, os.path.join(out_dir, "audit_csv"))
@@ -121,21 +125,22 @@ def _write_all(outputs: dict[str, DataFrame], out_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "output string, path string, rows bigint")
 
 
-def profiling_job(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
+def profiling_job(spark: SparkSession, lines_path: str, out_dir: str, *, lines_format: str = "parquet") -> DataFrame:
     """Profile raw lines: shape, types, missing values, statistics and three chart tables.
 
     Each table is written under ``out_dir``; returns one row per table with its row count.
     """
-    raw = read_invoice_lines(spark, lines_path)
+    raw = read_lines(spark, lines_path, lines_format)
     valid = cleaning.valid_sales(raw)
-    orders = profiling.orders_per_customer(valid)
+    orders = stable(profiling.orders_per_customer(valid))
+    countries = stable(profiling.country_revenue(valid))
     outputs = {
-        "table_profile": profiling.table_profile(raw),
+        "table_profile": profiling.table_profile(read_as_stored(spark, lines_path, lines_format)),
         "null_counts": profiling.null_counts(raw),
         "describe_lines": profiling.describe_lines(raw),
         "monthly_revenue": profiling.monthly_revenue_from_raw(raw),
-        "country_revenue": profiling.country_revenue(valid),
-        "top_countries": profiling.top_countries(valid),
+        "country_revenue": countries,
+        "top_countries": profiling.first_countries(countries),
         "orders_per_customer": orders,
         "frequency_histogram": profiling.frequency_histogram(orders),
     }

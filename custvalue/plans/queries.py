@@ -27,6 +27,7 @@ from custvalue.operators import (
 from custvalue.plans import jobs
 from custvalue.sources import sinks
 from custvalue.sources.tables import (
+    read_as_stored,
     read_invoice_lines,
     read_scored_customers,
     read_slicer_states,
@@ -89,7 +90,7 @@ def valid_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Shape and schema of the raw lines: one row per column with its type and the counts."""
-    return profiling.table_profile(_raw(spark, folder))
+    return profiling.table_profile(read_as_stored(spark, table_path(folder, "invoice_lines")))
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:

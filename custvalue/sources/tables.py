@@ -24,6 +24,22 @@ def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_LINES).parquet(path)
 
 
+def read_lines(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Raw invoice lines from Parquet, or from the CSV export (quoted fields may hold line breaks)."""
+    if file_format == "csv":
+        return read_csv_lines(spark, path, multiline=True)
+    if file_format != "parquet":
+        raise ValueError(f"invoice lines are csv or parquet, not {file_format}")
+    return read_invoice_lines(spark, path)
+
+
+def read_as_stored(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """A table with the columns that its files have now; those of a CSV export are all text."""
+    if file_format == "csv":
+        return spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    return spark.read.format(file_format).load(path)
+
+
 def read_scored_customers(spark: SparkSession, path: str) -> DataFrame:
     """A stored score table (Parquet), typed by :data:`custvalue.schemas.SCORES`."""
     return spark.read.schema(SCORES).parquet(path)
