@@ -28,12 +28,17 @@ MOST_REPEATED_PERCENT = 50
 MOST_REMOVED = 0.5
 #: Lines with fewer words must end like a sentence.
 SHORT_LINE_WORDS = 8
-#: A notice is a line of at most this many words with one of the phrases below.
-NOTICE_WORDS = 40
+#: In a line of at most this many words, one phrase of a notice or a menu at its start decides.
+FEW_WORDS = 40
+#: A longer line is a menu if at least this share of its words are separators, whatever its length.
+MENU_SEPARATORS = 0.2
+#: A longer line with such a phrase is a notice if it has a legal term for every so many words.
+WORDS_PER_LEGAL_TERM = 20
 MOST_SYMBOLS_PER_WORD = 0.5
 
 SYMBOLS = b"#*$%&|<>"
 SENTENCE_END = re.compile(rb"(?:[.!?:;\"')\]]|\xe2\x80[\x99\x9d\xa6]|\xc2\xbb)\s*\Z")
+SEPARATORS = (b"|", b">", b"\xc2\xbb", b"\xe2\x80\xa2")
 MENU = re.compile(rb"(?:[^|>]{1,25}(?:[|>]|\xc2\xbb|\xe2\x80\xa2)){3}")
 NOTICE = re.compile(
     rb"all rights reserved|privacy policy|terms of (?:use|service)|use of cookies|accept (?:all )?cookies"
@@ -41,6 +46,15 @@ NOTICE = re.compile(
     rb"|alle rechte vorbehalten|tous droits r\xc3\xa9serv\xc3\xa9s|todos los derechos reservados",
     re.IGNORECASE,
 )
+LEGAL_TERM = re.compile(
+    rb"all rights reserved|copyright|licen[cs]e|permission|permitted|warrant(?:y|ies)|liab(?:le|ility)|damages"
+    rb"|trademark|applicable law|terms (?:of|and)|you (?:may|agree|accept)|privacy|cookie|consent|personal (?:data|information)"
+    rb"|third[ -]part(?:y|ies)|opt[ -]out|unsubscribe|newsletter|javascript"
+    rb"|rechte vorbehalten|urheberrecht|haftung|genehmigung|zustimmung|einwilligung|datenschutz|personenbezogen"
+    rb"|droits r\xc3\xa9serv\xc3\xa9s|droits? d.auteur|autorisation|responsabilit\xc3\xa9|consentement|donn\xc3\xa9es personnelles"
+    rb"|derechos reservados|derechos de autor|autorizaci\xc3\xb3n|responsabilidad|consentimiento|datos personales",
+    re.IGNORECASE,
+)
 
 RESULT = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -53,11 +67,23 @@ def line_fails(line: bytes) -> bool:
     words = len(line.split())
     if words < SHORT_LINE_WORDS and not SENTENCE_END.search(line):
         return True
-    if words <= NOTICE_WORDS and (NOTICE.search(line) or MENU.match(line)):
+    if words <= FEW_WORDS:
+        if NOTICE.search(line) or MENU.match(line):
+            return True
+    elif is_long_menu(line, words) or is_long_notice(line, words):
         return True
     return count_symbols(line) > MOST_SYMBOLS_PER_WORD * words
 
 
+def is_long_menu(line: bytes, words: int) -> bool:
+    return sum(map(line.count, SEPARATORS)) >= MENU_SEPARATORS * words
+
+
+def is_long_notice(line: bytes, words: int) -> bool:
+    """Whether legal terms run through the whole line; prose that only mentions one is no notice."""
+    return bool(NOTICE.search(line)) and len(LEGAL_TERM.findall(line)) * WORDS_PER_LEGAL_TERM >= words
+
+
 def count_symbols(text: bytes) -> int:
     return sum(text.count(symbol) for symbol in SYMBOLS)
 

@@ -24,6 +24,22 @@ def test_lines_and_documents_that_fail():
     assert not line_quality.judge(PROSE.encode())[-2]
 
 
+def test_long_menus_and_notices_fail_but_long_prose_passes():
+    # Made-up lines of several hundred words.
+    menu = " | ".join(f"Page{i}" for i in range(300))
+    wide_menu = " > ".join(f"All about page{i}" for i in range(150))
+    notice = " ".join(
+        f"Part {i} of this text may not be copied without written permission, and its owner gives no warranty."
+        for i in range(20)
+    )
+    prose = " ".join(f"On day {i} the baker opened his shop early and sold bread to {i} people." for i in range(30))
+    for line in (menu, wide_menu, f"All rights reserved. {notice}"):
+        assert len(line.split()) > 300 and line_quality.line_fails(line.encode())
+        assert not line_quality.judge(f"{line}\n{PROSE}".encode())[-2]
+    for line in (prose, f"{prose} Then he wrote a privacy policy.", f"Home | News | Sport | {prose}"):
+        assert len(line.split()) > 300 and not line_quality.line_fails(line.encode())
+
+
 def test_measures_match_their_definitions(spark):
     rows = line_quality.clean_lines(documents(spark)).where("doc_id is not null").collect()
     for row in rows:
