@@ -42,7 +42,8 @@ def exact_duplicates(
             _digest(F.col(text_column)).alias("digest"),
         )
     )
-    winners = F.broadcast(_frequent_groups(digests))
+    # Stored, because the sketch may name other digests when it runs again, and both branches must agree.
+    winners = F.broadcast(stable(_frequent_groups(digests)))
     settled = digests.join(winners, "digest", "left")
     heavy = settled.where("group_size is not null")
     same_text = Window.partitionBy("digest")

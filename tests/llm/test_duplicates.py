@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
 from itertools import combinations
 
 import pytest
 from odd_rows import TEXTS, documents, empty
+from pyspark.sql import functions as F
 
 from custvalue.llm import exact_dedup, jaccard_join
 
@@ -39,6 +41,20 @@ def test_frequent_and_rare_groups_agree(spark, monkeypatch):
     assert {(r.doc_id, r.keep_id) for r in rows} == {(i, texts.index(text)) for i, text in enumerate(texts)}
 
 
+def test_rows_stay_whole_when_the_sketch_varies(spark, monkeypatch):
+    named = exact_dedup._frequent_groups
+    chance = F.udf(lambda: os.urandom(1)[0] < 128, "boolean").asNondeterministic()
+    monkeypatch.setattr(exact_dedup, "_frequent_groups", lambda digests: named(digests).where(chance()))
+    reuse = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        texts = [f"text {i % 40}" for i in range(120)]
+        rows = exact_dedup.exact_duplicates(documents(spark, texts)).where("doc_id < 119").collect()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+    assert sorted((r.doc_id, r.keep_id) for r in rows) == [(i, i % 40) for i in range(119)]
+
+
 def near_copies(groups: int, copies: int) -> list[str | None]:
     """Made-up texts: each group has one base text, of which every copy changes a few words."""
     draw = random.Random(groups * copies)
