@@ -14,7 +14,7 @@ from custvalue.llm import exact_dedup, jaccard_join, language_id, packing, perso
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the model can tell; it learns from the labelled ones."""
+    """Documents in a language that the model can tell with enough certainty; it learns from the labelled ones."""
     model = language_id.learn_languages(docs)
     return language_id.keep_identified(docs, model)
 

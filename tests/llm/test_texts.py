@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
 from odd_rows import TEXTS, documents, empty
 
 from custvalue.llm import language_id, line_quality, personal_data, url_filter
@@ -100,6 +101,12 @@ def test_languages_of_held_out_texts(spark):
     assert kept.columns == documents(spark).columns and kept.where("trim(text) = ''").count() == 0
     untrained = language_id.learn_languages(empty(spark))
     assert {r.lang_pred for r in language_id.identify_languages(docs, untrained).collect()} == {"und"}
+    with pytest.raises(ValueError, match="no row had"):
+        language_id.keep_identified(docs, untrained)
+    assert language_id.keep_identified(empty(spark), untrained).count() == 0
+    three = language_id.learn_languages(docs.where("doc_id < 160 and lang <> 'es'"))
+    stay = {r.doc_id for r in language_id.keep_identified(docs.where("doc_id >= 160"), three).collect()}
+    assert stay == {i for i, _, lang in rows[160:] if lang != "es"}
 
 
 def test_longest_url_rule_wins(spark):
