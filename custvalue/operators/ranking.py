@@ -1,16 +1,17 @@
 """Exact global ranks, prefix sums and quantiles without a single-task window.
 
 An unpartitioned window (``Window.orderBy(...)`` with no partition) moves every
-row into one task. At warehouse scale that is not an option, so global order
-statistics are computed in range buckets instead:
-
-1. Up to ``ROWS_PER_BUCKET`` rows form one bucket, ordered by one window.
-2. Above that, Spark's range partitioner (``repartitionByRange``) samples the
-   sort keys and places each row; the partition index is its bucket.
-3. Within a bucket: for row numbers, the partition is sorted and the lower
+row into one task. Global order statistics are therefore computed in range
+buckets, in the same way at every size:
+
+1. Spark's range partitioner (``repartitionByRange``) samples the sort keys and
+   places each row; the partition index is its bucket. There are as many buckets
+   as the session has shuffle partitions, and more where a bucket would hold over
+   ``ROWS_PER_BUCKET`` rows.
+2. Within a bucket: for row numbers, the partition is sorted and the lower
    33 bits of ``monotonically_increasing_id`` give the row number; for
    weighted prefix sums, a window partitioned by bucket sums the weights.
-4. Bucket totals (at most ``MAX_BUCKETS`` rows) become offsets, broadcast back.
+3. Bucket totals (one row per bucket) become offsets that are joined back.
 
 Bucket boundaries only decide the balance of the work, never the result:
 ranks are exact. Putting the customer id in the key lets the partitioner
@@ -29,51 +30,45 @@ from pyspark.sql import functions as F
 from custvalue.config import stable
 
 ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 2048
+
+
+def _range_buckets(df: DataFrame, order_cols: Sequence[str], n_rows: int | None, rows_per_bucket: int) -> DataFrame:
+    """``df`` dealt into ranges of ``order_cols``, so many that none holds much more than ``rows_per_bucket`` rows."""
+    n_rows = df.count() if n_rows is None else n_rows
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(max(usual, math.ceil(n_rows / rows_per_bucket)), *[F.col(c).asc() for c in order_cols])
+
+
+def _add_offsets(tagged: DataFrame, total: Column, within: Column, out_col: str) -> DataFrame:
+    """``out_col`` = ``within`` plus the totals of all earlier buckets."""
+    totals = tagged.groupBy("_bucket").agg(total.alias("_total"))
+    # One row per bucket: ordering them in one task is cheap.
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_bucket", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).cast("bigint").alias("_offset")
+    )
+    return tagged.join(offsets, "_bucket").withColumn(out_col, (F.col("_offset") + within).cast("bigint"))
 
 
 def exclusive_prefix_sum(
     df: DataFrame,
     order_cols: Sequence[str],
     out_col: str,
-    weight: Column | None = None,
+    weight: Column,
     *,
     n_rows: int | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
     """Add ``out_col`` = sum of ``weight`` over the rows before this one in ``order_cols`` order.
 
     ``order_cols`` must be non-null and unique per row, so the order is total.
-    ``weight`` defaults to 1, which makes ``out_col + 1`` the row's position.
     """
-    weight = F.lit(1) if weight is None else weight
-    if n_rows is None:
-        n_rows = df.count()
-    buckets = min(max_buckets, max(1, math.ceil(n_rows / max(1, rows_per_bucket))))
-    if buckets <= 1:
-        tagged = df.withColumns({"_bucket": F.lit(0), "_weight": weight.cast("bigint")})
-    else:
-        # Spark's range partitioner samples the keys and places each row; the
-        # partition index is the bucket, frozen by materialising it.
-        parted = df.repartitionByRange(buckets, *[F.col(c).asc() for c in order_cols])
-        tagged = stable(parted.withColumns({"_bucket": F.spark_partition_id(), "_weight": weight.cast("bigint")}))
-    before_in_bucket = Window.partitionBy("_bucket").orderBy(*order_cols).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    tagged = tagged.withColumn(
-        "_within", F.coalesce(F.sum("_weight").over(before_in_bucket), F.lit(0).cast("bigint"))
-    )
-    if buckets == 1:
-        return tagged.withColumn(out_col, F.col("_within").cast("bigint")).drop("_bucket", "_weight", "_within")
-    totals = tagged.groupBy("_bucket").agg(F.sum("_weight").alias("_total"))
-    # At most max_buckets rows: ordering them in one task is cheap.
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_bucket", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).cast("bigint").alias("_offset")
-    )
-    joined = tagged.join(F.broadcast(offsets), "_bucket")
-    return joined.withColumn(out_col, (F.col("_offset") + F.col("_within")).cast("bigint")).drop(
+    parted = _range_buckets(df, order_cols, n_rows, rows_per_bucket)
+    # Stored, because another run of the partitioner may draw other boundaries.
+    tagged = stable(parted.withColumns({"_bucket": F.spark_partition_id(), "_weight": weight.cast("bigint")}))
+    before = Window.partitionBy("_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    tagged = tagged.withColumn("_within", F.coalesce(F.sum("_weight").over(before), F.lit(0).cast("bigint")))
+    return _add_offsets(tagged, F.sum("_weight"), F.col("_within"), out_col).drop(
         "_bucket", "_weight", "_within", "_offset"
     )
 
@@ -85,38 +80,14 @@ def row_position(
     *,
     n_rows: int | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
-    """1-based position of each row in ``order_cols`` order (``row_number`` over the whole table).
-
-    Up to ``rows_per_bucket`` rows are numbered by one window. Above that,
-    Spark's range partitioner places the rows (its sampled boundaries split
-    even heavy ties, since the key includes a unique id), each partition is
-    sorted, and the row number inside a partition is the lower 33 bits of
-    ``monotonically_increasing_id``; partition sizes become broadcast offsets.
-    """
-    if n_rows is None:
-        n_rows = df.count()
-    buckets = min(max_buckets, max(1, math.ceil(n_rows / max(1, rows_per_bucket))))
-    if buckets <= 1:
-        ranked = exclusive_prefix_sum(
-            df, order_cols, "_before", n_rows=n_rows, rows_per_bucket=rows_per_bucket, max_buckets=max_buckets
-        )
-        return ranked.withColumn(out_col, F.col("_before") + 1).drop("_before")
-    parted = df.repartitionByRange(buckets, *[F.col(c).asc() for c in order_cols]).sortWithinPartitions(*order_cols)
+    """1-based position of each row in ``order_cols`` order (``row_number`` over the whole table)."""
+    parted = _range_buckets(df, order_cols, n_rows, rows_per_bucket).sortWithinPartitions(*order_cols)
     tagged = stable(
-        parted.withColumns({"_part": F.spark_partition_id(), "_row_id": F.monotonically_increasing_id()})
-    )
-    within = F.col("_row_id") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    totals = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_total"))
-    # One row per range partition (at most max_buckets): ordering them in one task is cheap.
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_part", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).cast("bigint").alias("_offset"))
-    return (
-        tagged.join(F.broadcast(offsets), "_part")
-        .withColumn(out_col, (F.col("_offset") + within + 1).cast("bigint"))
-        .drop("_part", "_row_id", "_offset")
+        parted.withColumns({"_bucket": F.spark_partition_id(), "_row_id": F.monotonically_increasing_id()})
     )
+    within = F.col("_row_id") - F.shiftleft(F.col("_bucket").cast("bigint"), 33) + 1
+    return _add_offsets(tagged, F.count(F.lit(1)), within, out_col).drop("_bucket", "_row_id", "_offset")
 
 
 def positions_within(
@@ -127,15 +98,18 @@ def positions_within(
     weight: Column | None = None,
     **kwargs,
 ) -> DataFrame:
-    """Exclusive prefix sum of ``weight`` within each ``group_col`` value, in ``order_cols`` order.
+    """Rows (or the sum of ``weight``) before each row within its ``group_col`` value, in ``order_cols`` order.
 
-    One global range-bucketed prefix over (group, order...) minus each group's
-    start; the per-group starts are one row per group.
+    One global position over (group, order...) minus that of the group's first row.
     """
-    prefix = exclusive_prefix_sum(df, [group_col, *order_cols], "_global", weight, **kwargs)
-    starts = prefix.groupBy(group_col).agg(F.min("_global").alias("_start"))
+    keys = [group_col, *order_cols]
+    if weight is None:
+        ranked = stable(row_position(df, keys, "_global", **kwargs))
+    else:
+        ranked = stable(exclusive_prefix_sum(df, keys, "_global", weight, **kwargs))
+    starts = ranked.groupBy(group_col).agg(F.min("_global").alias("_start"))
     return (
-        prefix.join(F.broadcast(starts), group_col)
+        ranked.join(starts, group_col)
         .withColumn(out_col, F.col("_global") - F.col("_start"))
         .drop("_global", "_start")
     )
@@ -156,8 +130,7 @@ def value_counts_with_offsets(df: DataFrame, value_col: str, *, n_rows: int | No
     row count is one), which saves counting them before choosing buckets.
     """
     counts = df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
-    if n_rows is None:
-        counts = stable(counts)
+    counts = stable(counts)
     return stable(exclusive_prefix_sum(counts, [value_col], "_before", F.col("_n"), n_rows=n_rows, **kwargs))
 
 
