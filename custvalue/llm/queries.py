@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from custvalue.llm import (
     exact_dedup,
+    filter_audit,
     jaccard_join,
     language_id,
     line_quality,
@@ -113,3 +114,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the first of all that near copies link it to: four-word n-grams, 85 percent shared."""
     return jaccard_join.near_duplicates(_documents(spark, folder), shingle_words=4, percent=85)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """For every source, order of five text filters and step: what is kept, removed and lost there."""
+    failed = filter_audit.failed_filters(_documents(spark, folder))
+    return filter_audit.audit_filters(failed, spark.read.parquet(f"{folder}/labels.parquet"))
