@@ -11,13 +11,16 @@ fresh temporary folder.
 from __future__ import annotations
 
 import atexit
+import logging
 import os
 import tempfile
 import uuid
 
-from py4j.protocol import Py4JError
+from py4j.protocol import Py4JError, Py4JNetworkError
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger("custvalue")
+
 #: Intermediate tables that this process has written, with the session that wrote them.
 _written: list[tuple[SparkSession, str]] = []
 
@@ -52,8 +55,7 @@ def stable(df: DataFrame) -> DataFrame:
     removed when the process ends, or by :func:`remove_stable_tables`.
     """
     spark = df.sparkSession
-    path = _scratch_path(spark, "stable")
-    _written.append((spark, path))
+    path = scratch_path(spark, "stable")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -62,20 +64,23 @@ def remove_stable_tables() -> None:
     """Remove the tables written by :func:`stable` so far; frames that read them can no longer be used."""
     while _written:
         spark, path = _written.pop()
-        jvm = spark._jvm
         try:
-            table = jvm.org.apache.hadoop.fs.Path(path)
-            table.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(table, True)
-        except (Py4JError, OSError):
+            table = spark._jvm.org.apache.hadoop.fs.Path(path)
+            table.getFileSystem(spark._jsc.hadoopConfiguration()).delete(table, True)
+        except (Py4JNetworkError, ConnectionError):
             return  # Spark's process has ended before this one
+        except (Py4JError, OSError) as problem:
+            log.warning("could not remove the intermediate table %s: %s", path, problem)
 
 
 atexit.register(remove_stable_tables)
 
 
-def _scratch_path(spark: SparkSession, kind: str) -> str:
-    base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{kind}-{uuid.uuid4().hex}"
+def scratch_path(spark: SparkSession, kind: str) -> str:
+    """A new path on the shared storage, for files that are removed when the process ends."""
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{kind}-{uuid.uuid4().hex}"
+    _written.append((spark, path))
+    return path
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
