@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custvalue.config import scratch_path
 from custvalue.llm import (
     exact_dedup,
     filter_audit,
@@ -19,6 +20,7 @@ from custvalue.llm import (
     piece_codec,
     token_counts,
     url_filter,
+    warc,
 )
 
 TOKEN_LIMIT = 4096
@@ -120,3 +122,12 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """For every source, order of five text filters and step: what is kept, removed and lost there."""
     failed = filter_audit.failed_filters(_documents(spark, folder))
     return filter_audit.audit_filters(failed, spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from a web archive: size and digest of its payload, and which page it repeats."""
+    path = scratch_path(spark, "archive")
+    warc.write_archive(spark.read.parquet(f"{folder}/pages.parquet"), path)
+    return warc.read_archive(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
