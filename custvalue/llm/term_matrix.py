@@ -1,12 +1,13 @@
 """Sparse document-term matrix of a corpus, in shards, with one dictionary for all of them.
 
-1. Each task counts the words of a bounded amount of text into a shard in compressed sparse rows, with numbers that
-   hold within the shard.
-2. The distinct words of all shards get global numbers, in binary order, from a distributed ranking.
-3. Every shard meets the global numbers of its own words, and of no others, and takes them over.
+1. Each task counts the words of a bounded amount of text into a shard in compressed sparse rows. Words are numbered
+   within the shard, in the order of their hashes.
+2. The words of all shards meet in buckets, which are ranges of hashes. Each bucket numbers its distinct words; the
+   sizes of the buckets before it make these numbers global.
+3. Every shard gets the global numbers of its own words back, and of no others, and takes them over.
 
-The dictionary is never in one place: a task needs the words of one shard. A frequent word occurs once for each
-shard, so it is no hot key.
+The dictionary is never in one place: a task needs one bucket or the words of one shard. What is shuffled are lists of
+words for each shard and bucket. A frequent word occurs once for each shard, so it is no hot key.
 
 Words are runs without ASCII white space, in their own case. Defined cases: a null text counts as empty and is a row
 without terms; a text larger than a shard is a shard of its own; an empty table gives no shards.
@@ -14,22 +15,23 @@ without terms; a text larger than a shard is a shard of its own; an empty table
 
 from __future__ import annotations
 
+import math
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from custvalue.config import stable
 from custvalue.llm.texts import text_slices
-from custvalue.operators.ranking import row_position
 
 SHARD_BYTES = 8_000_000
-#: Distinct words that one task of the ranking sorts.
-RANKED_WORDS = 1_000_000
+#: Words of all shards together that one bucket of the dictionary holds.
+BUCKET_WORDS = 500_000
 
 
 class Numbers(dict):
@@ -52,9 +54,7 @@ def term_matrix(
     texts = docs.select(F.struct(*keep).alias("row"), F.col(text_column).cast("string").alias("text"))
     row_type = T.StructType([T.StructField(f.name, f.dataType) for f in texts.schema["row"].dataType])
     shards = stable(_counted(texts, row_type, shard_bytes))
-    used = shards.select("shard", F.posexplode("words").alias("local", "word"))
-    terms = row_position(stable(used.select("word").distinct()), ["word"], "term", rows_per_bucket=RANKED_WORDS)
-    numbers = used.join(terms, "word").select(F.col("shard").alias("of_shard"), "local", "term")
+    numbers = _global_numbers(shards.select("shard", "words")).withColumnRenamed("shard", "of_shard")
     schema = (
         T.StructType()
         .add("rows", T.ArrayType(row_type))
@@ -67,8 +67,47 @@ def term_matrix(
     return shards.drop("words").groupBy("shard").cogroup(numbers.groupBy("of_shard")).applyInArrow(_renumbered, schema)
 
 
+def _global_numbers(shards: DataFrame) -> DataFrame:
+    """For each shard and bucket the global numbers of the shard's words there, in the shard's order."""
+    usual = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = shards.agg(F.sum(F.size("words").cast("long"))).first()[0] or 0
+    buckets = max(usual, math.ceil(found / BUCKET_WORDS))
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, words in zip(batch["shard"].to_pylist(), batch["words"], strict=True):
+                bucket = (hashes(words.values.cast(pa.binary()).to_pylist()) * buckets) >> 32
+                starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+                lists = pa.ListArray.from_arrays(np.r_[starts, len(bucket)].astype(np.int32), words.values)
+                yield pa.record_batch(
+                    {"bucket": pa.array(bucket[starts]), "shard": pa.array([shard] * len(starts), pa.int64()), "words": lists}
+                )
+
+    def number(table: pa.Table) -> pa.Table:
+        lists = table["words"].combine_chunks()
+        encoded = lists.flatten().dictionary_encode()
+        numbers = pa.ListArray.from_arrays(pa.array(lists.offsets.to_numpy() - lists.offsets[0].as_py()), encoded.indices)
+        distinct = pa.array([len(encoded.dictionary)] * len(table), pa.int64())
+        return pa.table({"bucket": table["bucket"], "shard": table["shard"], "numbers": numbers, "distinct": distinct})
+
+    dealt = shards.mapInArrow(deal, "bucket long, shard long, words array<string>")
+    # Stored, because another run could number a bucket's words in another order.
+    numbered = stable(
+        dealt.groupBy("bucket").applyInArrow(number, "bucket long, shard long, numbers array<int>, distinct long")
+    )
+    sizes = numbered.groupBy("bucket").agg(F.first("distinct").alias("size"))
+    # One row per bucket: ordering them in one task is cheap.
+    earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stable(sizes.select("bucket", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("first_number")))
+    return numbered.join(starts, "bucket").select("shard", "bucket", "first_number", "numbers")
+
+
+def hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, words), np.int64, len(words))
+
+
 def _counted(texts: DataFrame, row_type: T.StructType, shard_bytes: int) -> DataFrame:
-    """Shards whose terms are places in the shard's own list of ``words``."""
+    """Shards whose terms are places in the shard's own list of ``words``, which is in the order of hashes."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() << 33
@@ -109,13 +148,16 @@ def _one(values: pa.Array) -> pa.Array:
 
 def _shard(shard: int, rows: list, terms: list, counts: list, numbers: Numbers) -> pa.RecordBatch:
     ends = np.cumsum([len(own) for own in terms], dtype=np.int32)
+    order = np.argsort(hashes(list(numbers)), kind="stable")
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order), dtype=np.int32)
     columns = {
         "shard": pa.array([shard], pa.int64()),
         "rows": _one(pa.concat_arrays(rows)),
         "ends": _one(pa.array(ends)),
-        "terms": _one(pa.array(np.concatenate(terms))),
+        "terms": _one(pa.array(place[np.concatenate(terms)])),
         "counts": _one(pa.array(np.concatenate(counts))),
-        "words": _one(pa.array(list(numbers), pa.binary()).cast(pa.string())),
+        "words": _one(pa.array(list(numbers), pa.binary()).cast(pa.string()).take(pa.array(order))),
     }
     return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
@@ -126,8 +168,10 @@ def _renumbered(shard: pa.Table, numbers: pa.Table) -> pa.Table:
     ends, local, counts = (
         shard[name].combine_chunks().flatten().to_numpy() for name in ("ends", "terms", "counts")
     )
-    terms = np.zeros(len(numbers), np.int64)
-    terms[numbers["local"].to_numpy()] = numbers["term"].to_numpy()
+    buckets = numbers.sort_by("bucket").combine_chunks()
+    lists = buckets["numbers"].combine_chunks() if len(buckets) else pa.array([], pa.list_(pa.int32()))
+    firsts = np.repeat(buckets["first_number"].to_numpy(), lists.value_lengths().to_numpy())
+    terms = firsts + lists.flatten().to_numpy()
     so_far = np.r_[0, np.cumsum(counts, dtype=np.int64)][ends]
     return pa.table(
         {

@@ -33,6 +33,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custvalue.config import stable
 from custvalue.llm.exact_dedup import exact_duplicates
 
 #: Smaller payloads are always written out.
@@ -71,7 +72,8 @@ def write_archive(
     )
     shared = rows.where(F.octet_length("payload") >= LEAST_SHARED_BYTES)
     digests = shared.select("page_id", F.sha2("payload", 256).alias("digest"))
-    again = (
+    # Stored, so that the planner knows its size: if it is small, the pages stay where they are.
+    again = stable(
         exact_duplicates(digests, "page_id", "digest")
         .where(~F.col("kept"))
         .select(F.col("doc_id").alias("again_id"), "text_sha256", F.col("keep_id").alias("refers_to"))

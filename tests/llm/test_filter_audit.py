@@ -32,7 +32,7 @@ def test_matrix_counts_every_word_once(spark):
             rows.append((row.doc_id, row.text))
     assert Counter(rows) == Counter((r.doc_id, r.text) for r in docs.collect())
     vocabulary = {word for _, text in rows for word in re.findall(WORDS, text or "")}
-    assert set(by_term) == set(range(1, len(vocabulary) + 1)) and all(by_term.values())
+    assert set(by_term) == set(range(len(vocabulary))) and all(by_term.values())
     assert term_matrix(empty(spark), ["doc_id"]).count() == 0
 
 
