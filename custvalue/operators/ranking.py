@@ -107,7 +107,8 @@ def positions_within(
         ranked = stable(row_position(df, keys, "_global", **kwargs))
     else:
         ranked = stable(exclusive_prefix_sum(df, keys, "_global", weight, **kwargs))
-    starts = ranked.groupBy(group_col).agg(F.min("_global").alias("_start"))
+    # Stored, so that the planner knows its size: if it is small, a large group's rows stay where they are.
+    starts = stable(ranked.groupBy(group_col).agg(F.min("_global").alias("_start")))
     return (
         ranked.join(starts, group_col)
         .withColumn(out_col, F.col("_global") - F.col("_start"))
