@@ -48,16 +48,27 @@ SHORT_LIST = 16
 TILE_SETS = 128
 #: Members of a long list, on average, that all of its tiles are compared with.
 HUBS = 32
-REMEMBERED_WORDS = 1_000_000
+#: Memory for the digests of words that a Python worker remembers, and what each takes besides its text.
+REMEMBERED_BYTES = 40_000_000
+BYTES_PER_WORD = 130
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class WordHashes(dict):
+    """Digests of words, computed once; forgotten when they take too much memory."""
+
+    size = 0
+
     def __missing__(self, word: bytes) -> int:
         self[word] = value = xxhash.xxh64_intdigest(word)
+        self.size += len(word) + BYTES_PER_WORD
         return value
 
+    def clear(self) -> None:
+        super().clear()
+        self.size = 0
+
 
 WORDS = WordHashes()
 
@@ -76,7 +87,7 @@ def shingles(text: bytes, n: int) -> np.ndarray:
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes]]]:
     """Slices of texts; word digests are remembered within a task only, to leave memory to other operators."""
     for ids, texts in text_slices(batches):
-        if len(WORDS) > REMEMBERED_WORDS:
+        if WORDS.size > REMEMBERED_BYTES:
             WORDS.clear()
         yield ids, texts
     WORDS.clear()
@@ -87,17 +98,20 @@ def ngram_frequencies(texts: DataFrame, n: int) -> np.ndarray:
     size = COUNTERS // COUNTER_PARTS
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.uint64)
+        # One task never sees an n-gram more often than 32 bits can count.
+        total = np.zeros(COUNTERS, np.uint32)
         for _, found in _slices(batches):
-            hashes = np.concatenate([shingles(text, n) for text in found])
-            total += np.bincount((hashes % COUNTERS).astype(np.int64), minlength=COUNTERS).astype(np.uint64)
+            for text in found:
+                np.add.at(total, (shingles(text, n) % COUNTERS).astype(np.intp), np.uint32(1))
         parts = [zlib.compress(total[k * size : (k + 1) * size].tobytes(), 1) for k in range(COUNTER_PARTS)]
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(COUNTER_PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"]
         )
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(zlib.decompress(c), np.uint64) for c in table["counts"].to_pylist())
+        total = np.zeros(size, np.uint64)
+        for counts in table["counts"]:
+            total += np.frombuffer(zlib.decompress(counts.as_buffer()), np.uint32)
         return pa.table({"part": table["part"][:1], "counts": pa.array([zlib.compress(total.tobytes(), 1)], pa.binary())})
 
     schema = "part int, counts binary"

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custvalue.llm.texts import id_and_text, text_slices
+from custvalue.llm.texts import ROWS_AT_ONCE, id_and_text, text_slices
 
 FEATURES = 4096
 SAMPLE_ROWS = 1_000
@@ -175,9 +175,11 @@ def keep_identified(
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(at).cast(pa.large_string()).to_pylist()
-            found = [model.predict((text or "").encode()) for text in texts]
-            known = [lang != UNDETERMINED and score >= least_score for lang, score in found]
-            yield batch.filter(pa.array(known, pa.bool_()))
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                texts = part.column(at).cast(pa.large_string()).to_pylist()
+                found = [model.predict((text or "").encode()) for text in texts]
+                known = [lang != UNDETERMINED and score >= least_score for lang, score in found]
+                yield part.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

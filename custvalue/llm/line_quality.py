@@ -28,18 +28,16 @@ MOST_REPEATED_PERCENT = 50
 MOST_REMOVED = 0.5
 #: Lines with fewer words must end like a sentence.
 SHORT_LINE_WORDS = 8
-#: In a line of at most this many words, one phrase of a notice or a menu at its start decides.
-FEW_WORDS = 40
-#: A longer line is a menu if at least this share of its words are separators, whatever its length.
-MENU_SEPARATORS = 0.2
-#: A longer line with such a phrase is a notice if it has a legal term for every so many words.
-WORDS_PER_LEGAL_TERM = 20
+#: A line is a menu if it has so many separators, and one for every so many words.
+LEAST_SEPARATORS = 3
+WORDS_PER_SEPARATOR = 5
+#: A line with a typical phrase is a notice if it has a legal term for every so many words.
+WORDS_PER_LEGAL_TERM = 12
 MOST_SYMBOLS_PER_WORD = 0.5
 
 SYMBOLS = b"#*$%&|<>"
 SENTENCE_END = re.compile(rb"(?:[.!?:;\"')\]]|\xe2\x80[\x99\x9d\xa6]|\xc2\xbb)\s*\Z")
 SEPARATORS = (b"|", b">", b"\xc2\xbb", b"\xe2\x80\xa2")
-MENU = re.compile(rb"(?:[^|>]{1,25}(?:[|>]|\xc2\xbb|\xe2\x80\xa2)){3}")
 NOTICE = re.compile(
     rb"all rights reserved|privacy policy|terms of (?:use|service)|use of cookies|accept (?:all )?cookies"
     rb"|enable javascript|licensed under|copyright (?:\(c\)|\xc2\xa9)|sign up for our newsletter"
@@ -67,19 +65,15 @@ def line_fails(line: bytes) -> bool:
     words = len(line.split())
     if words < SHORT_LINE_WORDS and not SENTENCE_END.search(line):
         return True
-    if words <= FEW_WORDS:
-        if NOTICE.search(line) or MENU.match(line):
-            return True
-    elif is_long_menu(line, words) or is_long_notice(line, words):
-        return True
-    return count_symbols(line) > MOST_SYMBOLS_PER_WORD * words
+    return is_menu(line, words) or is_notice(line, words) or count_symbols(line) > MOST_SYMBOLS_PER_WORD * words
 
 
-def is_long_menu(line: bytes, words: int) -> bool:
-    return sum(map(line.count, SEPARATORS)) >= MENU_SEPARATORS * words
+def is_menu(line: bytes, words: int) -> bool:
+    separators = sum(map(line.count, SEPARATORS))
+    return separators >= LEAST_SEPARATORS and separators * WORDS_PER_SEPARATOR >= words
 
 
-def is_long_notice(line: bytes, words: int) -> bool:
+def is_notice(line: bytes, words: int) -> bool:
     """Whether legal terms run through the whole line; prose that only mentions one is no notice."""
     return bool(NOTICE.search(line)) and len(LEGAL_TERM.findall(line)) * WORDS_PER_LEGAL_TERM >= words
 

@@ -1,7 +1,8 @@
 """Personal data in texts: patterns find candidate spans, weak labelers vote, and a classifier decides.
 
 Four kinds of span (email, ip, card, phone) have an exact definition; a match that passes its check is
-always reported. Further kinds (account and identity numbers, local telephone numbers, names), and card or
+always reported. Further kinds (account and identity numbers, local telephone numbers, access tokens and other
+secrets, names), and card or
 telephone numbers that fail their check, are only candidates. For these
 
 1. three labelers vote for, against, or not at all: the form of the span, a gazetteer of known values,
@@ -9,7 +10,7 @@ telephone numbers that fail their check, are only candidates. For these
 2. expectation maximisation over the counts of all vote patterns estimates how reliable each labeler is,
    and so how likely a span with these votes is personal data;
 3. a logistic classifier learns these likelihoods from the span's kind, votes and length, and adds the
-   candidates that it is sure of. A span that no labeler votes for is never added.
+   candidates that it is sure of. A span with as many votes against it as for it is never added.
 
 Texts are read once, by built-in expressions alone. Only the counts of vote patterns, a few hundred rows
 whatever the input, reach the driver. Positions are code points, ends exclusive.
@@ -37,6 +38,7 @@ PATTERNS = {
     "account": r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?\b",
     "identity": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "local_phone": r"(?<![0-9+().-]|[0-9]\x20)\(?[0-9]{3,4}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{4}(?![0-9]|[\x20.-][0-9])",
+    "secret": r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{20,}+",
     "name": r"(?:(?:Mr|Mrs|Ms|Dr|Herr|Frau|Madame|Monsieur|Señora?)\.?\x20)?\b\p{Lu}\p{Ll}+\x20\p{Lu}\p{Ll}+",
 }
 BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
@@ -50,6 +52,10 @@ WORDS_FOR = (
     r"|telefon|konto|karte|téléphone|compte|carte|teléfono|cuenta|tarjeta)[^\n]{0,12}$"
 )
 WORDS_AGAINST = r"(?:order|invoice|version|isbn|page|item|serial|part|build|bestellung|commande|pedido)[^\n]{0,12}$"
+#: What stands before a secret, and before the digests and names that look like one.
+SECRETS_FOR = r"(?:token|secret|passw(?:or)?d|passphrase|api.?key|access.?key|private.?key|credentials?|bearer|authorization)[^\n]{0,12}$"
+SECRETS_AGAINST = r"(?:sha-?[0-9]*|md5|commit|revision|checksum|digest|hash|etag|uuid|integrity)[^\n]{0,12}$"
+SECRET_PREFIXES = r"^(?:AKIA|ASIA|AIza|ghp_|gho_|github_pat_|glpat-|sk-|sk_live_|xox[abp]-|eyJ)"
 
 SURE = 0.9
 CONTEXT_CHARS = 40
@@ -65,7 +71,7 @@ def personal_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     found = stable(_candidates(docs, id_column, text_column))
     votes = ["kind", "form", "listed", "context", "long"]
     counts = found.where("form != 0 or listed != 0 or context != 0").groupBy(*votes, "base").count().collect()
-    voted_for = F.greatest("form", "listed", "context") > 0
+    voted_for = F.col("form") + F.col("listed") + F.col("context") > 0
     accepted = F.col("base") | (voted_for & (_probability(counts) >= SURE))
     span = F.struct("start", "rank", "kind", "end", "base")
     return found.groupBy("row_id").agg(
@@ -160,16 +166,24 @@ def _form_vote() -> Column:
         .when(F.col("kind") == "account", F.length(digits) >= 12)
         .when(F.col("kind") == "identity", ~digits.rlike("^(?:000|666|9)"))
         .when(F.col("kind") == "name", F.col("match").rlike(TITLED))
+        .when(F.col("kind") == "secret", _looks_random(digits))
         .otherwise(F.col("match").rlike(r"^(?:\([0-9]{3}\)\x20|[0-9]{3}([.-]))[0-9]{3}[.-][0-9]{4}$"))
     )
     return _vote(good, ~good & (F.col("kind") != "name"))
 
 
+def _looks_random(digits: Column) -> Column:
+    """Whether letters and digits are mixed as in a generated value, without long words."""
+    match = F.col("match")
+    return (12 * F.length(digits) >= F.length(match)) & match.rlike("[A-Za-z]") & ~match.rlike("[a-z]{12}")
+
+
 def _list_vote() -> Column:
-    """Whether the span starts with a known issuer, country code, given name or reserved address."""
+    """Whether the span starts with a known issuer, country code, given name, key prefix or reserved address."""
     return (
         F.when(F.col("kind") == "card", _vote(_digits().rlike("^(?:4|5[1-5]|3[47]|6011)"), F.length(_digits()) < 12))
         .when(F.col("kind") == "phone", F.col("match").rlike(r"^\+(?:1|3[0-9]|4[0-9])").cast("int"))
+        .when(F.col("kind") == "secret", F.col("match").rlike(SECRET_PREFIXES).cast("int"))
         .when(F.col("kind") == "ip", -F.col("match").rlike(r"^(?:0|127|255)\.").cast("int"))
         .when(F.col("kind") == "name", F.col("match").rlike(rf"\b(?:{'|'.join(GIVEN_NAMES)})\x20").cast("int"))
         .otherwise(0)
@@ -177,7 +191,10 @@ def _list_vote() -> Column:
 
 
 def _context_vote() -> Column:
-    return _vote(F.col("before").rlike(WORDS_FOR), F.col("before").rlike(WORDS_AGAINST))
+    before = F.col("before")
+    return F.when(
+        F.col("kind") == "secret", _vote(before.rlike(SECRETS_FOR), before.rlike(SECRETS_AGAINST))
+    ).otherwise(_vote(before.rlike(WORDS_FOR), before.rlike(WORDS_AGAINST)))
 
 
 def estimate(patterns: dict[tuple[int, ...], float], rounds: int = 50) -> dict[tuple[int, ...], float]:
@@ -247,7 +264,8 @@ def redact(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
     )
     text = docs[text_column]
     same = docs[id_column].eqNullSafe(found["of_id"]) & (F.xxhash64(F.translate(text, MARK, OTHER)) == found["of_text"])
-    ends = F.transform("spans", lambda span: span["end"])
+    spans = found["spans"]
+    ends = F.transform(spans, lambda span: span["end"])
 
     def piece(span: Column, at: Column) -> Column:
         done = F.when(at > 0, F.array_max(F.slice(ends, 1, F.greatest(at, F.lit(1))))).otherwise(0)
@@ -255,7 +273,7 @@ def redact(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
         return F.concat(kept, F.when(span["end"] > done, F.concat(F.lit("<"), span["kind"], F.lit(">"))).otherwise(""))
 
     rest = F.substring(text, (F.array_max(ends) + 1).cast("int"), F.lit(2**31 - 1))
-    clean = F.when(found["spans"].isNull(), text).otherwise(F.concat(F.array_join(F.transform("spans", piece), ""), rest))
+    clean = F.when(spans.isNull(), text).otherwise(F.concat(F.array_join(F.transform(spans, piece), ""), rest))
     return docs.join(found, same, "left").select(
         *(clean.alias(name) if name == text_column else docs[name] for name in docs.columns)
     )

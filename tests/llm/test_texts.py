@@ -37,6 +37,9 @@ def test_long_menus_and_notices_fail_but_long_prose_passes():
     for line in (menu, wide_menu, f"All rights reserved. {notice}"):
         assert len(line.split()) > 300 and line_quality.line_fails(line.encode())
         assert not line_quality.judge(f"{line}\n{PROSE}".encode())[-2]
+    short = "The council said that its new privacy policy would be read out in the town hall."
+    assert line_quality.line_fails(b"All rights reserved. No part may be copied without permission.")
+    assert not line_quality.line_fails(short.encode()) and not line_quality.line_fails(f"{short} {PROSE}".encode())
     for line in (prose, f"{prose} Then he wrote a privacy policy.", f"Home | News | Sport | {prose}"):
         assert len(line.split()) > 300 and not line_quality.line_fails(line.encode())
 
@@ -75,6 +78,54 @@ def test_personal_data_is_found_and_redacted(spark):
     assert personal_data.personal_spans(empty(spark)).count() == 0
 
 
+def plain_base_spans(text: str) -> list[tuple]:
+    """The base kinds by plain patterns, one after the other."""
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def valid(kind: str, match: str) -> bool:
+        digits = re.sub("[^0-9]", "", match)
+        doubled = [int(d) * (1 + at % 2) for at, d in enumerate(reversed(digits))]
+        return {
+            "email": True,
+            "ip": kind != "ip" or all(int(part) <= 255 for part in match.split(".")),
+            "card": 12 <= len(digits) <= 19 and sum(d - 9 * (d > 9) for d in doubled) % 10 == 0,
+            "phone": 9 <= len(digits) <= 15,
+        }[kind]
+
+    return sorted(
+        (m.start(), kinds, m.end())
+        for kinds, (kind, pattern) in enumerate(patterns.items())
+        for m in re.finditer(pattern, text)
+        if valid(kind, m[0])
+    )
+
+
+def test_base_spans_match_plain_patterns(spark):
+    # Made-up runs of the characters that the patterns are sensitive to.
+    draw = random.Random(5)
+    parts = ["4111 1111 1111 1111", "10.0.0.1", "+44 20 7946 0000", "a@b.c", ".", "@", " ", "-", "7", "256", "+", "x", "\n", "é", "("]
+    texts = ["".join(draw.choices(parts, k=30)) for _ in range(300)]
+    rows = personal_data.personal_spans(documents(spark, texts)).where("doc_id is not null").collect()
+    for row in rows:
+        assert [(s.start, s.rank, s.end) for s in row.spans if s.base] == plain_base_spans(texts[row.doc_id])
+
+
+def test_secrets_are_told_from_other_digests(spark):
+    # Made-up tokens and checksums.
+    draw = random.Random(3)
+    digests = ["".join(draw.choices("0123456789abcdef", k=40)) for _ in range(80)]
+    texts = [f'{PROSE} {("token =", "commit")[i % 2]} "{digest}" and so on' for i, digest in enumerate(digests)]
+    table = documents(spark, texts).selectExpr("*", "'mine' AS spans")
+    clean = {r.doc_id: r for r in personal_data.redact(table).where("doc_id is not null").collect()}
+    for i, text in enumerate(texts):
+        assert clean[i].text == (text if i % 2 else text.replace(digests[i], "<secret>")) and clean[i].spans == "mine"
+
+
 def test_reliable_labelers_decide():
     likely = personal_data.estimate({(1, 1, 1): 80, (1, 0, 1): 40, (-1, 0, 0): 90, (-1, -1, 0): 60, (1, 0, 0): 20})
     assert likely[1, 1, 1] > 0.95 and likely[-1, -1, 0] < 0.05
