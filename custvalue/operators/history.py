@@ -1,13 +1,21 @@
-"""Point-in-time scoring: the scores as they were at a past cutoff, and how customers moved."""
+"""Point-in-time scoring: the scores as they were at a past cutoff, how customers moved, and what they spent later.
+
+Functions of ``invoices`` take the table of :mod:`custvalue.operators.invoices`. They read it several times, so it
+should be stored.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from custvalue.operators.scoring import score_customers
+from custvalue.config import stable
+from custvalue.functions.parsing import whole_days_between
+from custvalue.operators.invoices import totals_of_invoices
+from custvalue.operators.ranking import positions_within, quantile_bin_column
+from custvalue.operators.scoring import score_customers, score_totals
 from custvalue.operators.segments import add_segments
 
 NEW_CUSTOMER = "New"
@@ -28,20 +36,93 @@ def scores_as_of(clean: DataFrame, cutoff: dt.datetime | str, *, strict: bool =
     return score_customers(lines_before(clean, cutoff), strict=strict, **kw)
 
 
-def segment_transitions(clean: DataFrame, cutoff: dt.datetime | str, **kw) -> DataFrame:
+def invoices_before(invoices: DataFrame, cutoff: dt.datetime | str) -> DataFrame:
+    """The rows of a customer-invoice table dated before ``cutoff``."""
+    return invoices.where(F.col("InvoiceDate") < _cutoff(cutoff))
+
+
+def _segments_of(invoices: DataFrame, **kw) -> DataFrame:
+    return add_segments(score_totals(totals_of_invoices(invoices), **kw)).select("CustomerID", "Segment")
+
+
+def segment_transitions(invoices: DataFrame, cutoff: dt.datetime | str, **kw) -> DataFrame:
     """Customers per (segment at the cutoff, segment now); ``New`` when not scored at the cutoff."""
-    now = add_segments(score_customers(clean, **kw)).select("CustomerID", F.col("Segment").alias("to_segment"))
-    then = add_segments(scores_as_of(clean, cutoff, **kw)).select(
-        "CustomerID", F.col("Segment").alias("from_segment")
-    )
+    now = _segments_of(invoices, **kw).withColumnRenamed("Segment", "to_segment")
+    then = _segments_of(invoices_before(invoices, cutoff), **kw).withColumnRenamed("Segment", "from_segment")
     moved = now.join(then, "CustomerID", "left")
     return moved.groupBy(
         F.coalesce(F.col("from_segment"), F.lit(NEW_CUSTOMER)).alias("from_segment"), "to_segment"
     ).agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
 
 
-def monthly_segment_counts(clean: DataFrame, bins: int = 5, **rank_kwargs) -> DataFrame:
-    """Segment sizes at every month end: all history before each cutoff scored and labelled.
+def segment_lifetime_value(invoices: DataFrame, cutoff: dt.datetime | str, **kw) -> DataFrame:
+    """Revenue of each segment in the months after ``cutoff``, with the segments that customers had then.
+
+    One row for every segment and month through that of the latest invoice, months without sales included.
+    ``cumulative_per_customer`` is the revenue since the cutoff for each customer of the segment.
+    """
+    labels = stable(_segments_of(invoices_before(invoices, cutoff), **kw))
+    later = invoices.where(F.col("InvoiceDate") >= _cutoff(cutoff))
+    last = later.agg(F.max("InvoiceDate")).scalar()
+    months = F.sequence(*(F.trunc(end, "month").cast("date") for end in (_cutoff(cutoff), last)), F.expr("INTERVAL 1 MONTH"))
+    grid = labels.groupBy("Segment").agg(F.count(F.lit(1)).alias("customers")).select("*", F.explode(months).alias("month"))
+    # At most one row for each customer and month meets the labels.
+    spent = (
+        later.groupBy("CustomerID", F.trunc("InvoiceDate", "month").cast("date").alias("month"))
+        .agg(F.sum("revenue").alias("revenue"))
+        .join(labels, "CustomerID")
+        .groupBy("Segment", "month")
+        .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").alias("revenue"))
+    )
+    so_far = Window.partitionBy("Segment").orderBy("month")
+    revenue = F.coalesce("revenue", F.lit(0).cast("decimal(38,4)")).cast("decimal(38,4)")
+    return grid.join(spent, ["Segment", "month"], "left").select(
+        "Segment",
+        F.date_format("month", "yyyy-MM").alias("YearMonth"),
+        "customers",
+        F.coalesce("active_customers", F.lit(0).cast("bigint")).alias("active_customers"),
+        revenue.alias("revenue"),
+        (F.sum(revenue).over(so_far).cast("double") / F.col("customers")).alias("cumulative_per_customer"),
+    )
+
+
+def monthly_segment_counts(invoices: DataFrame, **kw) -> DataFrame:
+    """Segment sizes at every month end: see :func:`monthly_segments`."""
+    return (
+        monthly_segments(invoices, **kw)
+        .groupBy(F.date_format("month", "yyyy-MM").alias("YearMonth"), "Segment")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
+    )
+
+
+def segment_history(invoices: DataFrame, **kw) -> DataFrame:
+    """Each customer's path through the segments: one row for every unbroken run of months in the same one."""
+    monthly = stable(monthly_segments(invoices, **kw))
+    own = Window.partitionBy("CustomerID").orderBy("month")
+    # A customer has one label a month from the first purchase on, so a run starts where the label changes.
+    starts = F.coalesce(F.lag("Segment").over(own) != F.col("Segment"), F.lit(True)).cast("int")
+    runs = (
+        monthly.withColumn("starts", starts)
+        .withColumn("run", F.sum("starts").over(own))
+        .groupBy("CustomerID", "run", "Segment")
+        .agg(F.min("month").alias("first"), F.max("month").alias("last"), F.count(F.lit(1)).cast("int").alias("months"))
+    )
+    in_order = Window.partitionBy("CustomerID").orderBy("run")
+    return runs.select(
+        "CustomerID",
+        "Segment",
+        F.date_format("first", "yyyy-MM").alias("from_month"),
+        F.date_format("last", "yyyy-MM").alias("to_month"),
+        "months",
+        F.lag("Segment").over(in_order).alias("previous_segment"),
+        F.lead("run").over(in_order).isNull().alias("is_current"),
+    )
+
+
+def monthly_segments(invoices: DataFrame, bins: int = 5, **rank_kwargs) -> DataFrame:
+    """Every customer's segment at every month end: all history before each cutoff scored and labelled.
+
+    Returns CustomerID, month (its first day) and Segment, from the month of the first purchase on.
 
     Cutoffs are 00:00 on the first day of each month, from the month after
     the earliest clean line through the month after the latest. Instead of
@@ -51,14 +132,8 @@ def monthly_segment_counts(clean: DataFrame, bins: int = 5, **rank_kwargs) -> Da
     distributed pass. Coinciding recency edges do not fail here, and a lone
     customer gets bin 1 on every metric.
     """
-    from pyspark.sql import Window
-
-    from custvalue.config import stable
-    from custvalue.functions.parsing import whole_days_between
-    from custvalue.operators.ranking import positions_within, quantile_bin_column
-
     month = F.trunc("InvoiceDate", "month").cast("date")
-    lines = clean.select("CustomerID", "InvoiceNo", "InvoiceDate", "TotalPrice", month.alias("_month"))
+    lines = invoices.select("CustomerID", "InvoiceNo", "InvoiceDate", "revenue", month.alias("_month"))
     # Per (customer, month): revenue, latest time and invoices first seen that month.
     first_seen = lines.groupBy("CustomerID", "InvoiceNo").agg(F.min("_month").alias("_month"))
     new_invoices = (
@@ -68,7 +143,7 @@ def monthly_segment_counts(clean: DataFrame, bins: int = 5, **rank_kwargs) -> Da
     )
     monthly = (
         lines.groupBy("CustomerID", "_month")
-        .agg(F.sum("TotalPrice").alias("_rev"), F.max("InvoiceDate").alias("_last"))
+        .agg(F.sum("revenue").alias("_rev"), F.max("InvoiceDate").alias("_last"))
         .join(new_invoices, ["CustomerID", "_month"], "left")
     )
     # Running totals per customer over its active months (a few dozen rows per customer).
@@ -110,16 +185,14 @@ def monthly_segment_counts(clean: DataFrame, bins: int = 5, **rank_kwargs) -> Da
     ranked = ranked.join(recency_pos.select("cutoff", "Recency", "_r_before"), ["cutoff", "Recency"])
     n = F.col("_n")
     scored = ranked.select(
-        "cutoff",
+        "CustomerID",
+        F.add_months("cutoff", -1).alias("month"),
         (F.lit(bins + 1) - quantile_bin_column(F.col("_r_before") + 1, n, bins)).alias("R_Score"),
         quantile_bin_column(F.col("_f_before") + 1, n, bins).alias("F_Score"),
         quantile_bin_column(F.col("_m_before") + 1, n, bins).alias("M_Score"),
         F.col("Monetary"),
     )
-    labelled = add_segments(scored)
-    return labelled.groupBy(
-        F.date_format(F.add_months("cutoff", -1), "yyyy-MM").alias("YearMonth"), "Segment"
-    ).agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
+    return add_segments(scored).select("CustomerID", "month", "Segment")
 
 
 def cohort_retention(raw: DataFrame) -> DataFrame:

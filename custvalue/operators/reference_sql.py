@@ -37,6 +37,11 @@ def reference_sql() -> dict[str, str]:
     before = f"SELECT * FROM ({clean}) WHERE InvoiceDate < {AS_OF_CUTOFF_SQL}"
     scores_then = read_sql("rfm_scores", clean_lines=before)
     labelled = segment_view_sql(f"({scores})")
+    labelled_then = segment_view_sql(f"({scores_then})")
+    monthly = read_sql(
+        "monthly_segments", clean_lines=clean, segment_labels_scored=segment_view_sql("scored", ["*"])
+    )
+    pairs = read_sql("product_pairs", clean_lines=clean)
     view = segment_view_sql("scored_customers")
     sliced = read_sql("sliced_rows", segments=view)
     country = read_sql("country_revenue", valid_sales=valid)
@@ -74,7 +79,7 @@ def reference_sql() -> dict[str, str]:
         "segment_transitions": read_sql(
             "segment_transitions",
             segments=labelled,
-            segments_as_of=segment_view_sql(f"({scores_then})"),
+            segments_as_of=labelled_then,
         ),
         "segments_view": view,
         "scores_constraints": read_sql("scores_constraints"),
@@ -91,11 +96,16 @@ def reference_sql() -> dict[str, str]:
         "segment_counts": read_sql("segment_counts", sliced_rows=sliced),
         "segment_revenue_share": read_sql("segment_revenue_share", segments=view, sliced_rows=sliced),
         "cohort_retention": read_sql("cohort_retention", clean_lines=clean),
-        "monthly_segment_counts": read_sql(
-            "monthly_segment_counts",
-            clean_lines=clean,
-            segment_labels_scored=segment_view_sql("scored", ["*"]),
+        "monthly_segment_counts": read_sql("monthly_segment_counts", monthly_segments=monthly),
+        "segment_history": read_sql("segment_history", monthly_segments=monthly),
+        "segment_lifetime_value": read_sql(
+            "segment_lifetime_value", clean_lines=clean, segments_as_of=labelled_then, cutoff=AS_OF_CUTOFF_SQL
         ),
+        "product_pairs": pairs,
+        "upsell_offers": read_sql("upsell_offers", clean_lines=clean, segments=labelled, product_pairs=pairs),
+        "net_revenue_tiers": read_sql("net_revenue_tiers", customer_metrics=metrics),
+        "overdue_customers": read_sql("overdue_customers", clean_lines=clean),
+        "slice_by_labels": read_sql("slice_by_labels", segments=view),
         "revenue_deciles": read_sql("revenue_deciles", customer_metrics=metrics),
         "score_boundaries": read_sql("score_boundaries", scores=scores),
         "audit_csv_round_trip": "SELECT * FROM scored_customers",

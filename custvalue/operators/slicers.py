@@ -13,6 +13,8 @@ these few dozen cells first and join only them to the selections.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +59,14 @@ def expand_states(states: DataFrame, *, use_segments: bool = True) -> DataFrame:
     )
 
 
+def slice_by_labels(view: DataFrame, segments: Sequence[str] = (), tiers: Sequence[str] = ()) -> DataFrame:
+    """The view rows with one of these segments and one of these revenue tiers; an empty list does not filter."""
+    for column, labels in (("Segment", segments), ("RevenueTier", tiers)):
+        if labels:
+            view = view.where(F.col(column).isin(list(labels)))
+    return view
+
+
 def sliced_rows(view: DataFrame, states: DataFrame, *, use_segments: bool = True) -> DataFrame:
     """Every (state_id, view row) pair where the selection keeps the row."""
     return view.join(expand_states(states, use_segments=use_segments), ["Segment", "RevenueTier"])

@@ -7,6 +7,7 @@ failure gives the same result.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import os
 
@@ -15,14 +16,17 @@ from pyspark.sql import functions as F
 
 from custvalue.config import stable
 from custvalue.functions.parsing import INVOICE_DATE_FORMAT
-from custvalue.operators import cleaning, constraints, merge, profiling, reports, scoring, segments, slicers
-from custvalue.sources import sinks
+from custvalue.operators import cleaning, constraints, history, merge, profiling, reports, scoring, segments, slicers
+from custvalue.operators.invoices import totals_of_invoices
+from custvalue.sources import sinks, versions
 from custvalue.sources.tables import read_as_stored, read_lines
 
 log = logging.getLogger("custvalue")
 
 DATABASE = "rfm_analytics"
 METRICS_TABLE = "customer_metrics"
+VERSIONED_SCORES = "rfm_score_versions"
+SNAPSHOT_NAME = "%Y%m%dT%H%M%S"
 
 
 def scoring_job(
@@ -76,13 +80,42 @@ def warehouse_setup_job(
     stored = sinks.store_scores_table(scores, database)
     report = constraints.scores_constraints(stored)
     name = f"`{database}`.`{sinks.CONSTRAINT_REPORT}`"
-    report.write.mode("overwrite").format("parquet").saveAsTable(name)
+    sinks.store_table(report, database, sinks.CONSTRAINT_REPORT)
     for row in spark.table(name).where(F.col("violations") > 0).collect():
         log.warning("constraint %s violated by %d", row.check, row.violations)
     sinks.publish_segment_view(spark, database)
     return stable(stored)
 
 
+def score_versions_job(
+    spark: SparkSession, invoices: DataFrame, cutoff: dt.datetime, *, database: str = DATABASE
+) -> DataFrame:
+    """Publish the scores as of ``cutoff`` and those of today as versions, named by their snapshots.
+
+    ``invoices`` come from :func:`custvalue.operators.invoices.customer_invoices`. The catalog table shows the latest
+    snapshot. Returns the rows of both versions as readers find them.
+    """
+    sinks.create_namespace(spark, database)
+    root = versions.table_root(spark, database, VERSIONED_SCORES)
+    published = []
+    for part in (history.invoices_before(invoices, cutoff), invoices):
+        metrics, customers = scoring.metrics_with_recency(totals_of_invoices(part))
+        scores = scoring.score_metrics(metrics, customers)
+        snapshot = metrics.agg(F.max("LastPurchaseDate")).first()[0] + dt.timedelta(days=1)
+        name = snapshot.strftime(SNAPSHOT_NAME)
+        versions.write_version(scores, root, name)
+        published.append(name)
+    newest = max(versions.complete_versions(spark, root).items())
+    versions.point_table(spark, database, VERSIONED_SCORES, newest[1])
+    columns = ", ".join(f"{name} {kind}" for name, kind in scores.dtypes)
+    rows = versions.read_versions(spark, root, columns).where(F.col("version").isin(published))
+    return rows.select(
+        F.to_timestamp_ntz("version", F.lit("yyyyMMdd'T'HHmmss")).alias("snapshot"),
+        *scores.columns,
+        (F.col("version") == max(published)).alias("is_current"),
+    )
+
+
 def store_customer_metrics(spark: SparkSession, clean: DataFrame, *, database: str = DATABASE) -> DataFrame:
     """Replace the stored per-customer metrics by those of ``clean``; return the invoice totals behind them."""
     invoices = stable(merge.invoice_totals(clean))

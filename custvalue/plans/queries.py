@@ -12,14 +12,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custvalue.config import work_dir
+from custvalue.config import stable, work_dir
 from custvalue.operators import (
     approx,
+    baskets,
     cleaning,
     constraints,
     history,
+    invoices,
     profiling,
     reports,
+    returns,
+    rhythm,
     scoring,
     segments,
     slicers,
@@ -36,6 +40,7 @@ from custvalue.sources.tables import (
 
 # Cutoff of the point-in-time queries.
 AS_OF_CUTOFF = dt.datetime(2023, 7, 1)
+UPSELL_ACTION = "Reward & Upsell"
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,6 +51,10 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_lines(_raw(spark, folder))
 
 
+def _invoices(spark: SparkSession, folder: str) -> DataFrame:
+    return stable(invoices.customer_invoices(_raw(spark, folder)))
+
+
 def _scored(spark: SparkSession, folder: str) -> DataFrame:
     return read_scored_customers(spark, table_path(folder, "scored_customers"))
 
@@ -240,7 +249,7 @@ def scores_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Customers per (segment at the cutoff, segment now); New when not scored then."""
-    return history.segment_transitions(_clean(spark, folder), AS_OF_CUTOFF)
+    return history.segment_transitions(_invoices(spark, folder), AS_OF_CUTOFF)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,7 +259,49 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_segment_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Segment sizes at every month end, scoring all history before each cutoff."""
-    return history.monthly_segment_counts(_clean(spark, folder))
+    return history.monthly_segment_counts(_invoices(spark, folder))
+
+
+def segment_history(spark: SparkSession, folder: str) -> DataFrame:
+    """From which month to which every customer held each segment."""
+    return history.segment_history(_invoices(spark, folder))
+
+
+def segment_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """What customers spent in the months after the cutoff, by the segment they had then."""
+    return history.segment_lifetime_value(_invoices(spark, folder), AS_OF_CUTOFF)
+
+
+def score_versions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the scores as of the cutoff and those of today as versions, and read both back."""
+    return jobs.score_versions_job(spark, _invoices(spark, folder), AS_OF_CUTOFF)
+
+
+def overdue_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who have been away longer than ever before, and the revenue at stake."""
+    return rhythm.overdue_customers(_invoices(spark, folder))
+
+
+def net_revenue_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer's revenue before and after returns, with the tier of each."""
+    raw = _raw(spark, folder)
+    return returns.net_revenue_tiers(scoring.customer_totals_from_raw(raw), raw)
+
+
+# --- products ---------------------------------------------------------------
+
+
+def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that are often on the same invoice."""
+    return baskets.product_pairs(baskets.invoice_products(_raw(spark, folder)))
+
+
+def upsell_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Five offers for every customer whose recommended action is an upsell."""
+    view = customer_segments(spark, folder)
+    bought = stable(baskets.invoice_products(_raw(spark, folder)))
+    chosen = view.where(view["RecommendedAction"] == UPSELL_ACTION)
+    return baskets.upsell_offers(bought, chosen, baskets.product_pairs(bought))
 
 
 # --- learned models --------------------------------------------------------
@@ -267,7 +318,7 @@ def churn_propensity(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's probability of buying nothing in the next 90 days (logistic model)."""
     from custvalue.operators import models
 
-    return models.churn_propensity(_clean(spark, folder))
+    return models.churn_propensity(_invoices(spark, folder))
 
 
 # --- approximate figures ----------------------------------------------------
@@ -358,6 +409,13 @@ def sliced_segments(spark: SparkSession, folder: str) -> DataFrame:
     return slicers.sliced_segments(_view(spark, folder), _states(spark, folder))
 
 
+def slice_by_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The view rows of two segments and two revenue tiers, picked by their labels."""
+    return slicers.slice_by_labels(
+        _view(spark, folder), ["At Risk", "Hibernating"], ["High Value", "Mid Value"]
+    )
+
+
 def slicer_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Total and at-risk revenue, customers, mean revenue and at-risk share per selection."""
     return slicers.slicer_measures(_view(spark, folder), _states(spark, folder))

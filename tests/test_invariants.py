@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from custvalue.operators import cleaning, reports, scoring, segments
+from custvalue.operators.invoices import invoices_of
 from custvalue.sources.tables import read_invoice_lines
 
 
@@ -53,6 +54,7 @@ def test_month_end_counts_do_not_depend_on_bucket_size(spark, data_dir):
     from custvalue.operators import history
 
     clean = cleaning.clean_lines(_raw(spark, data_dir))
-    a = {tuple(r) for r in history.monthly_segment_counts(clean).collect()}
-    b = {tuple(r) for r in history.monthly_segment_counts(clean, rows_per_bucket=300).collect()}
+    invoices = invoices_of(clean)
+    a = {tuple(r) for r in history.monthly_segment_counts(invoices).collect()}
+    b = {tuple(r) for r in history.monthly_segment_counts(invoices, rows_per_bucket=300).collect()}
     assert a == b
