@@ -17,7 +17,7 @@ def main(arguments: list[str] | None = None) -> None:
     parser.add_argument("lines", help="invoice lines: a file or folder that all executors can read")
     parser.add_argument("out", help="folder for the outputs, which are replaced")
     parser.add_argument("--format", choices=["csv", "parquet"], default="csv")
-    parser.add_argument("--date-format", default=INVOICE_DATE_FORMAT, help="of InvoiceDate, for score (default: %(default)s)")
+    parser.add_argument("--date-format", default=INVOICE_DATE_FORMAT, help="of InvoiceDate in text (default: %(default)s)")
     parser.add_argument("--database", default=jobs.DATABASE)
     parser.add_argument("--jdbc-url", help="also replace the score table of this database")
     chosen = parser.parse_args(arguments)
@@ -25,7 +25,11 @@ def main(arguments: list[str] | None = None) -> None:
     logging.getLogger("py4j").setLevel(logging.WARNING)
     spark = SparkSession.builder.appName(f"custvalue {chosen.job}").getOrCreate()
     if chosen.job == "profile":
-        jobs.profiling_job(spark, chosen.lines, chosen.out, lines_format=chosen.format).show(truncate=False)
+        if chosen.format == "csv":
+            profile = jobs.export_profiling_job(spark, chosen.lines, chosen.out, date_format=chosen.date_format)
+        else:
+            profile = jobs.profiling_job(spark, chosen.lines, chosen.out, lines_format=chosen.format)
+        profile.show(truncate=False)
         return
     scores = jobs.scoring_job(
         spark,

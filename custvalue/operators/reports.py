@@ -8,6 +8,8 @@ the view, which Catalyst inlines into the scan of the score table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,11 +76,11 @@ def top_at_risk(view: DataFrame, k: int = 10, segments=AT_RISK_SEGMENTS) -> Data
     )
 
 
-def at_risk_action_list(view: DataFrame, segments=AT_RISK_SEGMENTS) -> DataFrame:
-    """Every at-risk row with scores and action, highest revenue first."""
+def at_risk_action_list(view: DataFrame, segments=AT_RISK_SEGMENTS, keep: Sequence[str] = ()) -> DataFrame:
+    """Every at-risk row with scores and action, highest revenue first. ``keep`` names columns to add in front."""
     chosen = _by_revenue(view.where(F.col("Segment").isin(list(segments))))
     return chosen.select(
-        "CustomerID", "Recency", "Frequency", "Monetary", "RFM_Score", "RecommendedAction"
+        *keep, "CustomerID", "Recency", "Frequency", "Monetary", "RFM_Score", "RecommendedAction"
     )
 
 
@@ -95,11 +97,13 @@ QUADRANT_DAYS = 90
 QUADRANT_REVENUE = 1000
 
 
-def value_quadrants(view: DataFrame, days: int = QUADRANT_DAYS, revenue: int = QUADRANT_REVENUE) -> DataFrame:
+def value_quadrants(
+    view: DataFrame, days: int = QUADRANT_DAYS, revenue: int = QUADRANT_REVENUE, keep: Sequence[str] = ()
+) -> DataFrame:
     """Scatter points of recency against revenue, each placed in one of four quadrants.
 
     Right is Recency above ``days``; top is Monetary at or above ``revenue``.
-    The captions reuse segment names but are not the segment rules.
+    The captions reuse segment names but are not the segment rules. ``keep`` names columns to add in front.
     """
     right = F.col("Recency") > days
     top = F.col("Monetary") >= revenue
@@ -110,7 +114,7 @@ def value_quadrants(view: DataFrame, days: int = QUADRANT_DAYS, revenue: int = Q
         .when(right, "At Risk")
         .otherwise("Lost / Hibernating")
     )
-    return view.select("CustomerID", "Recency", "Frequency", "Monetary", "Segment", quadrant.alias("Quadrant"))
+    return view.select(*keep, "CustomerID", "Recency", "Frequency", "Monetary", "Segment", quadrant.alias("Quadrant"))
 
 
 def kpi_cards(view: DataFrame) -> DataFrame:

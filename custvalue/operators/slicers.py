@@ -24,7 +24,7 @@ from custvalue.operators.segments import (
     RISK_MEASURE_SEGMENTS,
     segment_priorities,
 )
-from custvalue.functions.money import safe_divide
+from custvalue.functions.money import format_pounds, safe_divide
 
 
 def _choices(selected: Column, everything: list[str]) -> Column:
@@ -139,6 +139,24 @@ def slicer_measures(view: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
+def kpi_cards(view: DataFrame, states: DataFrame) -> DataFrame:
+    """The four dashboard cards for every selection, formatted; a selection without revenue has no mean."""
+    mean = F.col("avg_customer_revenue").cast("decimal(24,6)")
+    return slicer_measures(view, states).select(
+        "state_id",
+        format_pounds("total_revenue", 0).alias("total_revenue"),
+        "total_customers",
+        format_pounds(mean, 2).alias("avg_customer_revenue"),
+        format_pounds("at_risk_revenue", 2).alias("at_risk_revenue"),
+    )
+
+
+def revenue_by_segment(view: DataFrame, states: DataFrame) -> DataFrame:
+    """Revenue of each segment in every selection (the bar chart)."""
+    revenue = F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(22,2)").alias("Revenue")
+    return sliced_rows(_cells(view), states).groupBy("state_id", "Segment").agg(revenue)
+
+
 def segment_counts(view: DataFrame, states: DataFrame) -> DataFrame:
     """Customers per selection and segment, and their share of the selection (the donut)."""
     from pyspark.sql import Window

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custvalue.config import stable
-from custvalue.functions.parsing import INVOICE_DATE_FORMAT
+from custvalue.functions.parsing import INVOICE_DATE_FORMAT, parse_invoice_date
 from custvalue.operators import cleaning, constraints, history, merge, profiling, reports, scoring, segments, slicers
 from custvalue.operators.invoices import totals_of_invoices
 from custvalue.sources import sinks, versions
-from custvalue.sources.tables import read_as_stored, read_lines
+from custvalue.sources.tables import read_as_stored, read_export_text, read_lines, typed_export
 
 log = logging.getLogger("custvalue")
 
@@ -180,21 +180,51 @@ def profiling_job(spark: SparkSession, lines_path: str, out_dir: str, *, lines_f
     return _write_all(outputs, out_dir)
 
 
+CHART_COLUMNS = {"InvoiceNo", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"}
+
+
+def export_profiling_job(
+    spark: SparkSession, export_path: str, out_dir: str, *, date_format: str = INVOICE_DATE_FORMAT
+) -> DataFrame:
+    """Profile a CSV export as delivered, with the columns of its own header.
+
+    The export is parsed once. Writes the profile and the tables behind three charts (revenue per month, top
+    countries, invoices per customer) under ``out_dir``; the charts need their columns under the usual names. Returns
+    the profile.
+    """
+    text = stable(read_export_text(spark, export_path))
+    outputs = {"profile": profiling.profile_export(text, date_format=date_format)}
+    if missing := CHART_COLUMNS - set(text.columns):
+        log.warning("no chart tables: the export has no %s", ", ".join(sorted(missing)))
+    else:
+        dates = parse_invoice_date("InvoiceDate", date_format)
+        valid = stable(cleaning.valid_sales(typed_export(text).withColumn("InvoiceDate", dates)))
+        outputs |= {
+            "monthly_revenue": profiling.monthly_revenue(valid),
+            "top_countries": profiling.first_countries(profiling.country_revenue(valid)),
+            "frequency_histogram": profiling.frequency_histogram(stable(profiling.orders_per_customer(valid))),
+        }
+    _write_all(outputs, out_dir)
+    return spark.read.parquet(os.path.join(out_dir, "profile"))
+
+
 def dashboard_refresh_job(spark: SparkSession, scores: DataFrame, states: DataFrame, out_dir: str) -> DataFrame:
     """Import the segment view and recompute every card, chart and table under every selection.
 
     Returns one row per refreshed table with its row count.
     """
-    view = reports.dashboard_import(segments.add_segments(scores))
-    view = stable(view)
+    # Money stays decimal until it has been added up; only the imported table has the dashboard's field types.
+    view = stable(segments.add_segments(scores))
+    chosen = slicers.sliced_rows(view, states)
     outputs = {
-        "kpi_cards": reports.kpi_cards(view),
+        "dashboard_import": reports.dashboard_import(view),
+        "kpi_cards": slicers.kpi_cards(view, states),
         "slicer_measures": slicers.slicer_measures(view, states),
         "segment_counts": slicers.segment_counts(view, states),
         "segment_revenue_share": slicers.segment_revenue_share(view, states),
-        "revenue_by_segment": reports.revenue_by_segment(view),
-        "value_quadrants": reports.value_quadrants(view),
-        "at_risk_action_list": reports.at_risk_action_list(view),
+        "revenue_by_segment": slicers.revenue_by_segment(view, states),
+        "value_quadrants": reports.value_quadrants(chosen, keep=["state_id"]),
+        "at_risk_action_list": reports.at_risk_action_list(chosen, keep=["state_id"]),
         "sliced_segments": slicers.sliced_segments(view, states),
     }
     return _write_all(outputs, out_dir)

@@ -55,13 +55,33 @@ def read_invoice_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED).parquet(path)
 
 
+NULL_TOKENS = ("NA", "N/A", "NULL", "NaN", "nan", "null", "None")
+
+
+def read_export_text(spark: SparkSession, path: str, null_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
+    """A CSV export with the columns of its own header, all as text; empty fields and null tokens are null."""
+    text = spark.read.options(header=True, encoding="ISO-8859-1", quote='"', escape='"', multiLine=True).csv(path)
+    fields = [F.col(f"`{name}`") for name in text.columns]
+    return text.select(
+        *(F.when(~field.isin("", *null_tokens), field).alias(name) for field, name in zip(fields, text.columns, strict=True))
+    )
+
+
+def typed_export(text: DataFrame) -> DataFrame:
+    """The raw invoice lines in an export read as text; columns that it lacks are null."""
+    found = {name: F.col(name) for name in set(text.columns) & set(RAW_LINES.names)}
+    return text.select(
+        *(found.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in RAW_LINES.fields)
+    )
+
+
 def read_csv_lines(
     spark: SparkSession,
     path: str,
     *,
     encoding: str = "ISO-8859-1",
     multiline: bool = False,
-    null_tokens: tuple[str, ...] = ("NA", "N/A", "NULL", "NaN", "nan", "null", "None"),
+    null_tokens: tuple[str, ...] = NULL_TOKENS,
 ) -> DataFrame:
     """Read raw invoice lines from a Latin-1 CSV export with a header.
 

@@ -40,7 +40,7 @@ def test_scores_from_a_csv_export(spark, scratch, caplog):
     assert "58 raw lines" in caplog.messages
     assert "step 1 no_customer: rows left 57, removed 1" in caplog.messages
     assert "step 4 cancelled: rows left 55, removed 1" in caplog.messages
-    assert any(line.startswith("Frequency: mean 5.5") for line in caplog.messages)
+    assert any(line.startswith("Frequency: count 10, mean 5.5,") for line in caplog.messages)
 
 
 def test_profile_of_a_csv_export(spark, scratch):
@@ -90,3 +90,64 @@ def test_a_customer_in_two_cells_counts_once(spark):
         2: (10.0, 1, 10.0, 6.0, 3.0),
         3: (0.0, 0, None, 6.0, 0.0),
     }
+
+
+def test_profile_takes_the_columns_of_the_export(spark, scratch):
+    from custvalue.plans.jobs import export_profiling_job
+
+    path = os.path.join(scratch, "export.csv")
+    # Made-up lines: one column renamed, one added, one without any value.
+    with open(path, "w", encoding="latin-1") as file:
+        file.write("InvoiceNo,Units,InvoiceDate,Size €,Empty\n".replace("€", "£"))
+        file.write('1,5,1/2/1970 0:00,1.5,\n2,NA,1/2/1970 0:00,"a ""b"",\nc",NULL\nC3,-1e1,1/4/1970 0:00,,\n2,1,,2,\n')
+    rows = {r.column: r for r in export_profiling_job(spark, path, os.path.join(scratch, "out")).collect()}
+    facts = {name: (r.position, r.kind, r.n_rows, r.n_missing) for name, r in rows.items()}
+    assert facts == {
+        "InvoiceNo": (1, "text", 4, 0), "Units": (2, "number", 4, 1), "InvoiceDate": (3, "timestamp", 4, 1),
+        "Size £": (4, "text", 4, 1), "Empty": (5, "number", 4, 4),
+    }
+    units, day, empty = rows["Units"], rows["InvoiceDate"], rows["Empty"]
+    assert (units.min, units.p25, units.p50, units.p75, units.max) == (-10, -4.5, 1, 3, 5)
+    assert abs(units.std - 7.7674535) < 1e-6 and abs(units.mean + 4 / 3) < 1e-9
+    assert (day.min, day.p50, day.max, day.std) == (86400, 86400, 3 * 86400, None)
+    assert empty.mean is None and rows["InvoiceNo"].min is None
+
+
+def test_export_profile_writes_the_chart_tables(spark, scratch):
+    out = os.path.join(scratch, "out")
+    main(["profile", export(scratch), out, "--date-format", "yyyy-MM-dd HH:mm"])
+    assert spark.read.parquet(f"{out}/monthly_revenue").first().YearMonth == "2023-03"
+    assert spark.read.parquet(f"{out}/top_countries").count() == 1
+    assert spark.read.parquet(f"{out}/frequency_histogram").count() == 50
+
+
+def test_dashboard_tables_follow_the_slicers(spark, scratch):
+    from custvalue.plans.jobs import dashboard_refresh_job
+
+    # Made-up customers: a champion, one at risk and one hibernating.
+    scores = spark.createDataFrame(
+        [(1, 5, 9, 6000.1, 5, 5, 5, 15, "555"), (2, 200, 4, 1500.2, 1, 4, 2, 7, "142"), (3, 150, 1, 20.0, 2, 1, 1, 4, "211")],
+        "CustomerID long, Recency int, Frequency int, Monetary double, R_Score int, F_Score int, M_Score int, RFM_Score int, RFM_Segment string",
+    ).withColumn("Monetary", F.col("Monetary").cast("decimal(12,2)"))
+    states = spark.createDataFrame(
+        [(1, None, None), (2, ["At Risk"], []), (3, ["Champions"], ["Low Value"])],
+        "state_id long, segments array<string>, tiers array<string>",
+    )
+    index = {r.output: r.rows for r in dashboard_refresh_job(spark, scores, states, scratch).collect()}
+
+    def table(name: str, *columns: str) -> set[tuple]:
+        return {tuple(map(str, r)) for r in spark.read.parquet(os.path.join(scratch, name)).select(*columns).collect()}
+
+    assert index["dashboard_import"] == 3 and index["kpi_cards"] == 3
+    assert table("kpi_cards", "state_id", "total_revenue", "total_customers", "avg_customer_revenue", "at_risk_revenue") == {
+        ("1", "£7,520", "3", "£2,506.77", "£1,520.20"),
+        ("2", "£1,500", "1", "£1,500.20", "£1,520.20"),
+        ("3", "£0", "0", "None", "£20.00"),
+    }
+    assert table("revenue_by_segment", "state_id", "Segment", "Revenue") == {
+        ("1", "Champions", "6000.10"), ("1", "At Risk", "1500.20"), ("1", "Hibernating", "20.00"), ("2", "At Risk", "1500.20"),
+    }
+    assert table("value_quadrants", "state_id", "CustomerID", "Quadrant") == {
+        ("1", "1", "Champions"), ("1", "2", "Cannot Lose Them"), ("1", "3", "At Risk"), ("2", "2", "Cannot Lose Them"),
+    }
+    assert table("at_risk_action_list", "state_id", "CustomerID") == {("1", "2"), ("2", "2")}
