@@ -20,6 +20,7 @@ from custvalue.operators import (
     constraints,
     history,
     invoices,
+    periods,
     profiling,
     reports,
     returns,
@@ -339,6 +340,12 @@ def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFra
     return approx.approx_monthly_active_customers(_clean(spark, folder))
 
 
+def customers_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct customers of every span of months, from stored monthly sketches."""
+    sketches = stable(periods.monthly_sketches(_clean(spark, folder), customer_segments(spark, folder)))
+    return periods.customers_by_period(sketches)
+
+
 def approx_metric_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles of recency, frequency and revenue (quantile summaries)."""
     return approx.approx_metric_quartiles(_metrics(spark, folder))

@@ -77,3 +77,19 @@ def test_monthly_active_estimates(spark, folder):
     assert set(got) == {m for m, _ in exact}
     for month, n in exact:
         assert abs(got[month] - n) <= (2 if n < 40 else 0.05 * n)
+
+
+def test_customers_of_any_span_are_within_three_percent(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    clean = queries.clean_lines(spark, folder).toPandas()
+    labels = queries.customer_segments(spark, folder).toPandas().set_index("CustomerID")["Segment"]
+    clean["month"] = clean["InvoiceDate"].dt.strftime("%Y-%m")
+    clean["segment"] = clean["CustomerID"].map(labels)
+    found = queries.customers_by_period(spark, folder).toPandas()
+    months = sorted(clean["month"].unique())
+    assert len(found[found["breakdown"] == "all"]) == len(months) * (len(months) + 1) // 2
+    for row in found.sample(200, random_state=1).itertuples():
+        lines = clean[(clean["month"] >= row.from_month) & (clean["month"] <= row.to_month)]
+        column = {"all": None, "country": "Country", "segment": "segment"}[row.breakdown]
+        exact = (lines if column is None else lines[lines[column] == row.label])["CustomerID"].nunique()
+        assert exact > 0 and abs(row.customers_estimate - exact) <= max(2, 0.03 * exact)

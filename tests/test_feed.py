@@ -208,3 +208,32 @@ def test_a_future_date_costs_no_other_hour(spark, scratch):
         streams.start_hourly_revenue(spark, landing, hourly, late, ckpt).awaitTermination()
     hours = {str(r.window_start): r.lines for r in streams.read_hourly_revenue(spark, hourly).collect()}
     assert hours == {"2032-03-07 09:00:00": 1, "2023-03-09 08:00:00": 2}
+
+
+def test_customers_won_back_and_invoices_survive_restarts(spark, scratch):
+    from custvalue.operators.invoices import invoices_of
+    from custvalue.sources.versions import complete_versions
+    from custvalue.streaming import invoices as table
+
+    landing, wins, invoices, ckpt = (os.path.join(scratch, p) for p in ("landing", "wins", "invoices", "ckpt"))
+    # Made-up purchases: an earlier one of customer 7 arrives last, in a file of its own.
+    days = [("1", 9, 7), ("1", 9, 7), ("2", 8, 8), ("3", 8, 7), ("1", 9, 7), ("4", 2, 7)]
+    at_risk = spark.createDataFrame([(7,), (7,), (9,)], "CustomerID long")
+    exported = spark.sql(
+        "SELECT 7L AS CustomerID, '1' AS InvoiceNo, TIMESTAMP_NTZ '2023-03-09 10:00:00' AS InvoiceDate,"
+        " CAST(2.5 AS DECIMAL(38,4)) AS TotalPrice"
+    )
+    for at, (invoice, day, customer) in enumerate(days):
+        lines = [HEADER, f"{invoice},A,x,2,3/{day}/2023 10:00,1.5,{customer}.0,France"]
+        for _ in range(2):  # delivered again after the restart
+            _write(landing, f"incoming/2023/03/10/lines-000-{at:06}.csv", lines, 1678276800 + at)
+            streams.start_winbacks(spark, landing, at_risk, wins, os.path.join(ckpt, "w")).awaitTermination()
+            table.create_invoice_table(invoices_of(exported), invoices)
+            table.start_invoice_table(spark, landing, invoices, os.path.join(ckpt, "i"), fold_every=2).awaitTermination()
+    won = [(r.CustomerID, r.first_purchase.day, r.invoices, float(r.revenue)) for r in streams.read_winbacks(spark, wins).collect()]
+    assert won == [(7, 2, 3, 15.0)]
+    rows = table.read_invoice_table(spark, invoices).collect()
+    assert {(r.CustomerID, r.InvoiceNo, r.InvoiceDate.day, r.lines, float(r.revenue)) for r in rows} == {
+        (7, "1", 9, 4, 11.5), (8, "2", 8, 1, 3.0), (7, "3", 8, 1, 3.0), (7, "4", 2, 1, 3.0),
+    }
+    assert len(complete_versions(spark, invoices)) == 4
