@@ -34,7 +34,7 @@ from custvalue.operators.ranking import positions_within
 #: Levels that one block of a tree spans; it holds two to this power nodes.
 BLOCK_LEVELS = 12
 #: Rows that one task of the ranking sorts.
-RANKED_ROWS = 250_000
+RANKED_ROWS = 100_000
 
 DOCUMENT_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 
