@@ -5,9 +5,8 @@ row into one task. Global order statistics are therefore computed in range
 buckets, in the same way at every size:
 
 1. Spark's range partitioner (``repartitionByRange``) samples the sort keys and
-   places each row; the partition index is its bucket. There are as many buckets
-   as the session has shuffle partitions, and more where a bucket would hold over
-   ``ROWS_PER_BUCKET`` rows.
+   places each row; the partition index is its bucket. There is one bucket for
+   every ``ROWS_PER_BUCKET`` rows.
 2. Within a bucket: for row numbers, the partition is sorted and the lower
    33 bits of ``monotonically_increasing_id`` give the row number; for
    weighted prefix sums, a window partitioned by bucket sums the weights.
@@ -35,8 +34,7 @@ ROWS_PER_BUCKET = 1_000_000
 def _range_buckets(df: DataFrame, order_cols: Sequence[str], n_rows: int | None, rows_per_bucket: int) -> DataFrame:
     """``df`` dealt into ranges of ``order_cols``, so many that none holds much more than ``rows_per_bucket`` rows."""
     n_rows = df.count() if n_rows is None else n_rows
-    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(max(usual, math.ceil(n_rows / rows_per_bucket)), *[F.col(c).asc() for c in order_cols])
+    return df.repartitionByRange(max(1, math.ceil(n_rows / rows_per_bucket)), *[F.col(c).asc() for c in order_cols])
 
 
 def _add_offsets(tagged: DataFrame, total: Column, within: Column, out_col: str) -> DataFrame:
@@ -131,7 +129,8 @@ def value_counts_with_offsets(df: DataFrame, value_col: str, *, n_rows: int | No
     row count is one), which saves counting them before choosing buckets.
     """
     counts = df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
-    counts = stable(counts)
+    if n_rows is None:
+        counts = stable(counts)
     return stable(exclusive_prefix_sum(counts, [value_col], "_before", F.col("_n"), n_rows=n_rows, **kwargs))
 
 
