@@ -104,6 +104,9 @@ def reference_sql() -> dict[str, str]:
         "product_pairs": pairs,
         "upsell_offers": read_sql("upsell_offers", clean_lines=clean, segments=labelled, product_pairs=pairs),
         "net_revenue_tiers": read_sql("net_revenue_tiers", customer_metrics=metrics),
+        "returned_purchases": read_sql("returned_purchases", clean_lines=clean),
+        "stored_scores_check": read_sql("stored_scores_check", segments=view, fresh=labelled),
+        "database_publish_job": labelled,
         "overdue_customers": read_sql("overdue_customers", clean_lines=clean),
         "slice_by_labels": read_sql("slice_by_labels", segments=view),
         "revenue_deciles": read_sql("revenue_deciles", customer_metrics=metrics),

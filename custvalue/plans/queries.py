@@ -28,9 +28,10 @@ from custvalue.operators import (
     scoring,
     segments,
     slicers,
+    stored_scores,
 )
 from custvalue.plans import jobs
-from custvalue.sources import sinks
+from custvalue.sources import database, sinks
 from custvalue.sources.tables import (
     read_as_stored,
     read_invoice_lines,
@@ -289,6 +290,11 @@ def net_revenue_tiers(spark: SparkSession, folder: str) -> DataFrame:
     return returns.net_revenue_tiers(scoring.customer_totals_from_raw(raw), raw)
 
 
+def returned_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned units with the purchases that they take back."""
+    return returns.returned_purchases(_raw(spark, folder))
+
+
 # --- products ---------------------------------------------------------------
 
 
@@ -471,3 +477,14 @@ def jdbc_replace(spark: SparkSession, folder: str) -> DataFrame:
     sinks.write_jdbc(scored, url, "RFM_SCORES", props)
     sinks.write_jdbc(scored, url, "RFM_SCORES", props)
     return sinks.read_jdbc(spark, url, "RFM_SCORES", props)
+
+
+def database_publish_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the lines, publish scores and segment view to an in-process Derby database, and read the view back."""
+    fresh = stable(scores(spark, folder))
+    return database.publish_scores(fresh, "jdbc:derby:memory:dashboard;create=true", {"driver": DERBY_DRIVER})
+
+
+def stored_scores_check(spark: SparkSession, folder: str) -> DataFrame:
+    """What replacing the stored scores by a fresh scoring of the lines would change for each customer."""
+    return stored_scores.stored_scores_check(_scored(spark, folder), scores(spark, folder))
