@@ -18,13 +18,14 @@ from custvalue.config import stable
 from custvalue.functions.parsing import INVOICE_DATE_FORMAT, parse_invoice_date
 from custvalue.operators import cleaning, constraints, history, merge, profiling, reports, scoring, segments, slicers
 from custvalue.operators.invoices import totals_of_invoices
-from custvalue.sources import sinks, versions
+from custvalue.sources import parts, sinks, versions
 from custvalue.sources.tables import read_as_stored, read_export_text, read_lines, typed_export
 
 log = logging.getLogger("custvalue")
 
 DATABASE = "rfm_analytics"
 METRICS_TABLE = "customer_metrics"
+CUSTOMERS_PER_PART = 1_000_000
 VERSIONED_SCORES = "rfm_score_versions"
 SNAPSHOT_NAME = "%Y%m%dT%H%M%S"
 
@@ -116,11 +117,15 @@ def score_versions_job(
     )
 
 
-def store_customer_metrics(spark: SparkSession, clean: DataFrame, *, database: str = DATABASE) -> DataFrame:
+def store_customer_metrics(
+    spark: SparkSession, clean: DataFrame, *, database: str = DATABASE, customers_per_part: int = CUSTOMERS_PER_PART
+) -> DataFrame:
     """Replace the stored per-customer metrics by those of ``clean``; return the invoice totals behind them."""
     invoices = stable(merge.invoice_totals(clean))
     sinks.create_namespace(spark, database)
-    sinks.store_table(merge.metrics_from_invoices(invoices), database, METRICS_TABLE)
+    count = invoices.agg(F.approx_count_distinct("CustomerID")).first()[0]
+    metrics = merge.metrics_from_invoices(invoices)
+    parts.store_parts(metrics, database, METRICS_TABLE, "CustomerID", count // customers_per_part + 1)
     return invoices
 
 
@@ -129,13 +134,13 @@ def merge_feed_job(
 ) -> DataFrame:
     """Merge clean feed lines into the stored per-customer metrics; return the table's rows.
 
-    ``invoices`` are the invoice totals that the stored metrics started from. Merging the same lines
-    again changes nothing.
+    Only partitions with customers in the feed are read and written again. ``invoices`` are the invoice totals that the
+    stored metrics started from. Merging the same lines again changes nothing.
     """
-    stored = spark.table(f"`{database}`.`{METRICS_TABLE}`")
-    merged = stable(merge.merge_metrics(stored, invoices, feed_lines))
-    sinks.store_table(merged, database, METRICS_TABLE)
-    return merged
+    lines = stable(feed_lines)
+    touched = parts.read_parts(spark, database, METRICS_TABLE, lines.select("CustomerID"))
+    parts.update_parts(merge.merge_metrics(touched, invoices, lines), database, METRICS_TABLE, "CustomerID")
+    return parts.read_parts(spark, database, METRICS_TABLE)
 
 
 def rescore_job(

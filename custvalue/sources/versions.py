@@ -8,32 +8,38 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_version(df: DataFrame, root: str, version: str) -> str:
-    """Write ``df`` as the newest state of ``version`` below ``root``; return its folder."""
+def write_version(df: DataFrame, root: str, version: str, by: Sequence[str] = ()) -> str:
+    """Write ``df`` as the newest state of ``version`` below ``root``, partitioned ``by`` columns; return its folder."""
     written = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     path = f"{root}/version={version}/written={written}"
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     return path
 
 
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match ``pattern``, in order."""
+    matched = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = matched.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(matched) or []
+    return sorted(str(status.getPath()) for status in found)
+
+
 def complete_versions(spark: SparkSession, root: str) -> dict[str, str]:
     """The folder that stands for each version, by version."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/version=*/written=*/_SUCCESS")
-    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    folders = sorted(str(status.getPath().getParent()) for status in found)
-    return {unquote(folder.split("/version=")[-1].split("/")[0]): folder for folder in folders}
+    complete = [path.removesuffix("/_SUCCESS") for path in folders(spark, f"{root}/version=*/written=*/_SUCCESS")]
+    return {unquote(folder.split("/version=")[-1].split("/")[0]): folder for folder in complete}
 
 
 def read_versions(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The rows of all versions, with the column ``version``; ``schema`` names the columns of the table."""
-    folders = complete_versions(spark, root).values()
+    complete = complete_versions(spark, root).values()
     reader = spark.read.schema(f"{schema}, version string, written string").option("basePath", root)
-    return reader.parquet(*folders).drop("written")
+    return reader.parquet(*complete).drop("written")
 
 
 def point_table(spark: SparkSession, database: str, table: str, path: str) -> None:
