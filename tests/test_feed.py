@@ -237,3 +237,21 @@ def test_customers_won_back_and_invoices_survive_restarts(spark, scratch):
         (7, "1", 9, 4, 11.5), (8, "2", 8, 1, 3.0), (7, "3", 8, 1, 3.0), (7, "4", 2, 1, 3.0),
     }
     assert len(complete_versions(spark, invoices)) == 4
+
+
+def most_tasks(spark, query):
+    """Tasks of the largest stage that a finished streaming query has run."""
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(job).stageIds]
+    return max(tracker.getStageInfo(stage).numTasks for stage in stages)
+
+
+def test_customer_metrics_look_up_many_files_in_few_tasks(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    for number in range(50):
+        _write(landing, f"lines-{number}.csv", FILE_B)
+    queries = streams.start_customer_metrics(spark, landing, os.path.join(scratch, "metrics"), os.path.join(scratch, "ckpt"))
+    for query in queries:
+        query.awaitTermination()
+        assert most_tasks(spark, query) < 50
+    assert {r.CustomerID: r.Monetary for r in streams.read_customer_metrics(spark, os.path.join(scratch, "metrics")).collect()} == {5: 300, 6: 100}
