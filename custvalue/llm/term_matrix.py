@@ -53,7 +53,7 @@ def term_matrix(
     """
     texts = docs.select(F.struct(*keep).alias("row"), F.col(text_column).cast("string").alias("text"))
     row_type = T.StructType([T.StructField(f.name, f.dataType) for f in texts.schema["row"].dataType])
-    shards = stable(_counted(texts, row_type, shard_bytes))
+    shards = stable(_counted(texts, row_type, shard_bytes), large_rows=True)
     numbers = _global_numbers(shards.select("shard", "words")).withColumnRenamed("shard", "of_shard")
     schema = (
         T.StructType()

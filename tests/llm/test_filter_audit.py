@@ -5,8 +5,11 @@ from __future__ import annotations
 import re
 from collections import Counter
 from itertools import permutations
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 from odd_rows import SCHEMA, documents, empty
+from pyspark.sql import functions as F
 
 from custvalue.llm import filter_audit
 from custvalue.llm.term_matrix import term_matrix
@@ -87,3 +90,13 @@ def test_audit_matches_applying_the_filters_in_turn(spark):
 def test_an_empty_table_gives_an_empty_result(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert filter_audit.audit_filters(filter_audit.failed_filters(empty(spark)), labels).count() == 0
+
+
+def test_stored_shards_lie_in_small_row_groups(spark):
+    # Made up for the test: texts of 4 MB, all in one task, so that two fill a shard.
+    word = F.transform(F.sequence(F.lit(1), F.lit(62_000)), lambda at: F.sha2(F.concat_ws("-", "id", at).cast("binary"), 256))
+    texts = spark.range(0, 12, 1, 1).select("id", F.array_join(word, " ").alias("text"))
+    files = [pq.ParquetFile(urlparse(path).path) for path in term_matrix(texts, ["id"]).inputFiles()]
+    shards = [file.metadata for file in files if "words" in file.schema_arrow.names]
+    assert sum(found.num_rows for found in shards) == 6
+    assert max(found.row_group(at).num_rows for found in shards for at in range(found.num_row_groups)) <= 3
