@@ -255,3 +255,13 @@ def test_customer_metrics_look_up_many_files_in_few_tasks(spark, scratch):
         query.awaitTermination()
         assert most_tasks(spark, query) < 50
     assert {r.CustomerID: r.Monetary for r in streams.read_customer_metrics(spark, os.path.join(scratch, "metrics")).collect()} == {5: 300, 6: 100}
+
+
+def test_ingest_looks_up_many_files_in_few_tasks(spark, scratch):
+    landing, clean, quarantine, ckpt = (os.path.join(scratch, p) for p in ("landing", "clean", "quarantine", "ckpt"))
+    for number in range(50):
+        _write(landing, f"lines-{number}.csv", FILE_A)
+    query = streams.start_ingest(spark, landing, clean, quarantine, ckpt)
+    query.awaitTermination()
+    assert most_tasks(spark, query) < 50
+    assert streams.read_appended(spark, quarantine, ["file_name", "line_no", "record", "reason"]).count() == 50 * 6
