@@ -9,6 +9,7 @@ import os
 import pytest
 
 from custvalue.sources.records import read_csv_text
+from custvalue.sources.tables import read_lines
 
 # Made up for the test: breaks, separators and quotes inside fields, one field longer than several parts of a file.
 TEXTS = ["plain", 'two\nlines, "quoted"', "", '"', '\n"\n', "a\r\nb", "c\rd", 'x",\n"y', "é\n", "long,\n" * 1500, " edge ", ",\n,"]
@@ -52,3 +53,13 @@ def test_one_file_is_read_by_several_tasks(spark, scratch, small_parts, text):
     found = read_csv_text(spark, scratch, "ISO-8859-1")
     assert found.count() == 2000
     assert found.rdd.getNumPartitions() > 1
+
+
+def test_scoring_reads_one_export_in_several_tasks(spark, scratch, small_parts):
+    with open(os.path.join(scratch, "a.csv"), "w") as file:
+        file.write("InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n")
+        file.writelines(f'{n},A,"red\nmug",2,1/3/2022 6:27,1.5,7.0,Spain\n' for n in range(500))
+    found = read_lines(spark, scratch, "csv")
+    assert found.rdd.getNumPartitions() > 1
+    assert {tuple(row)[1:] for row in found.collect()} == {("A", "red\nmug", 2, "1/3/2022 6:27", 1.5, 7.0, "Spain")}
+    assert found.select("InvoiceNo").distinct().count() == 500
