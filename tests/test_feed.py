@@ -265,3 +265,15 @@ def test_ingest_looks_up_many_files_in_few_tasks(spark, scratch):
     query.awaitTermination()
     assert most_tasks(spark, query) < 50
     assert streams.read_appended(spark, quarantine, ["file_name", "line_no", "record", "reason"]).count() == 50 * 6
+
+
+def test_invoice_times_are_cast_in_one_step(spark):
+    from custvalue.functions.parsing import try_parse_invoice_date
+
+    good = {"2/29/2024 9:05": "2024-02-29 09:05:00", "12/31/0001 23:59": "0001-12-31 23:59:00", "3/12/2023 2:30": "2023-03-12 02:30:00"}
+    bad = ["2/29/2023 9:05", "13/1/2023 9:05", "1/1/2023 24:00", "1/1/2023 9:60", "1/1/23 9:05", "2023-1-1 9:05", "1/1/2023", ""]
+    texts = spark.createDataFrame([(text,) for text in [*good, *bad]], "text string")
+    parsed = texts.select("text", try_parse_invoice_date("text").alias("time"))
+    assert {row.text: row.time and str(row.time) for row in parsed.collect()} == good | dict.fromkeys(bad)
+    # Cutting the text into its fields takes two to three times as long.
+    assert "split(" not in parsed._jdf.queryExecution().optimizedPlan().toString()
