@@ -40,6 +40,13 @@ def test_records_with_line_breaks_are_whole_wherever_a_file_is_cut(spark, scratc
     assert got == [(int(n), a, b) for n, a, b in ROWS]
 
 
+def test_records_may_end_in_carriage_returns_alone(spark, scratch):
+    with open(os.path.join(scratch, "a.csv"), "w", newline="") as file:
+        file.write('id,name\r1,"red, blue"\r2,green\r')
+    found = read_csv_text(spark, scratch, "ISO-8859-1")
+    assert sorted(map(tuple, found.collect())) == [("1", "red, blue"), ("2", "green")]
+
+
 def test_quotes_inside_plain_fields_open_nothing(spark, scratch, small_parts):
     with open(os.path.join(scratch, "a.csv"), "w") as file:
         file.write("id,size\n" + "".join(f'{n},5" pipe\n' for n in range(500)) + '500,"6"" pipe\nbent"\n')
