@@ -22,38 +22,42 @@ OFFERS = 5
 
 
 def invoice_products(raw: DataFrame) -> DataFrame:
-    """Distinct (CustomerID, InvoiceNo, StockCode) of the clean lines; texts are taken exactly as given."""
-    return (
-        raw.where(passes_scoring_rules())
-        .select(customer_id_long("CustomerID").alias("CustomerID"), "InvoiceNo", "StockCode")
-        .distinct()
+    """CustomerID, InvoiceNo and StockCode of the clean lines, repeated ones too; texts are taken exactly as given."""
+    return raw.where(passes_scoring_rules()).select(
+        customer_id_long("CustomerID").alias("CustomerID"), "InvoiceNo", "StockCode"
     )
 
 
 def product_pairs(bought: DataFrame, least_support: Decimal = LEAST_SUPPORT) -> DataFrame:
     """Ordered pairs of products that share at least ``least_support`` of all invoices.
 
-    ``bought`` has InvoiceNo and StockCode; lines without an invoice number take no part. Returns product, companion,
-    invoices (with both), support, confidence (share of the product's invoices that have the companion) and lift
-    (confidence over the companion's share of all invoices).
+    ``bought`` has InvoiceNo and StockCode and is read several times, so it should be stored; repeated lines count once,
+    and lines without an invoice number take no part. Returns product, companion, invoices (with both), support,
+    confidence (share of the product's invoices that have the companion) and lift (confidence over the companion's share
+    of all invoices).
     """
-    baskets = stable(bought.where("InvoiceNo is not null").select("InvoiceNo", "StockCode").distinct())
-    total = baskets.agg(F.count_distinct("InvoiceNo")).first()[0]
+    lines = bought.where("InvoiceNo is not null").select("InvoiceNo", "StockCode")
+    total = lines.agg(F.count_distinct("InvoiceNo")).first()[0]
     # Compared exactly, as decimals: a float bound could lose pairs that lie on it.
     frequent = F.col("invoices") >= F.lit(total * least_support)
-    products = stable(baskets.groupBy("StockCode").agg(F.count(F.lit(1)).alias("invoices")).where(frequent))
-    # By the support bound few products are frequent; the planner sees the stored table's size.
-    kept = baskets.join(products.select("StockCode"), "StockCode")
-    content = kept.groupBy("InvoiceNo").agg(F.array_sort(F.collect_set("StockCode")).alias("codes"))
-    first = content.select("codes", F.posexplode("codes").alias("at", "a"))
-    pairs = first.select("a", F.explode(F.slice("codes", F.col("at") + 2, F.size("codes"))).alias("b"))
-    counted = stable(pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("invoices")).where(frequent))
-    both_ways = counted.toDF("product", "companion", "invoices").unionByName(
-        counted.toDF("companion", "product", "invoices")
+    # A product is on no more invoices than lines, so those with too few lines go before invoices are put together.
+    counts = F.count(F.lit(1)).alias("invoices")
+    likely = stable(lines.groupBy("StockCode").agg(counts).where(frequent).select("StockCode"))
+    baskets = stable(lines.join(likely, "StockCode", "left_semi").distinct())
+    # Numbers are cheaper to pair and count than texts. By the support bound few products are frequent; the planner sees
+    # the stored table's size.
+    products = stable(
+        baskets.groupBy("StockCode").agg(counts).where(frequent).withColumn("number", F.monotonically_increasing_id())
+    )
+    kept = baskets.join(products.select("StockCode", "number"), "StockCode")
+    pairs = kept.select("InvoiceNo", F.col("number").alias("a")).join(
+        kept.select("InvoiceNo", F.col("number").alias("b")), "InvoiceNo"
     )
+    counted = stable(pairs.where("a < b").groupBy("a", "b").agg(counts).where(frequent))
+    both_ways = counted.unionByName(counted.toDF("b", "a", "invoices"))
     return (
-        both_ways.join(products.toDF("product", "with_product"), "product")
-        .join(products.toDF("companion", "with_companion"), "companion")
+        both_ways.join(products.toDF("product", "with_product", "a"), "a")
+        .join(products.toDF("companion", "with_companion", "b"), "b")
         .select(
             "product",
             "companion",

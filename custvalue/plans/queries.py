@@ -300,7 +300,7 @@ def returned_purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Products that are often on the same invoice."""
-    return baskets.product_pairs(baskets.invoice_products(_raw(spark, folder)))
+    return baskets.product_pairs(stable(baskets.invoice_products(_raw(spark, folder))))
 
 
 def upsell_offers(spark: SparkSession, folder: str) -> DataFrame:
