@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custvalue.config import stable
-from custvalue.llm.texts import id_and_text, text_slices
+from custvalue.llm.texts import id_and_text, remembered, text_slices
 
 #: Counters of the frequency table, and the parts in which tasks add them up.
 COUNTERS = 1 << 22
@@ -86,6 +86,7 @@ def shingles(text: bytes, n: int) -> np.ndarray:
 
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes]]]:
     """Slices of texts; word digests are remembered within a task only, to leave memory to other operators."""
+    remembered.cache_clear()
     for ids, texts in text_slices(batches):
         if WORDS.size > REMEMBERED_BYTES:
             WORDS.clear()
@@ -118,7 +119,8 @@ def ngram_frequencies(texts: DataFrame, n: int) -> np.ndarray:
     found = np.zeros(COUNTERS, np.uint64)
     for part, counts in texts.mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect():
         found[part * size : (part + 1) * size] = np.frombuffer(zlib.decompress(counts), np.uint64)
-    return found
+    # Half the memory in every worker; n-grams that are more frequent still count as equally frequent.
+    return np.minimum(found, np.iinfo(np.uint32).max).astype(np.uint32)
 
 
 def _describe(texts: DataFrame, frequencies: Broadcast[np.ndarray], n: int, percent: int) -> DataFrame:

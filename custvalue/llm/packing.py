@@ -28,14 +28,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from custvalue.llm.texts import id_and_text, text_slices
+from custvalue.llm.texts import id_and_text, remembered, text_slices
 
 SEQUENCE_TOKENS = 2048
 GRID_TOKENS = 8
 #: Tokens that a task holds at once (four bytes each).
 BLOCK_TOKENS = 8_000_000
-#: Distinct words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 1_000_000
+#: Distinct words whose ids a Python worker remembers at most, but for those of a single text.
+REMEMBERED_WORDS = 600_000
 
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -43,9 +43,10 @@ PIECES = (
 
 
 class WordIds(dict):
-    """Token ids of white-space separated words, as little-endian 32-bit integers, filled on demand.
+    """Token ids of white-space separated words, as little-endian 32-bit integers.
 
-    Only for tokenizers that drop white space and never join text across it.
+    Only for tokenizers that drop white space and never join text across it. Words that have not come up for a while
+    are forgotten.
     """
 
     def __init__(self, path: str) -> None:
@@ -53,16 +54,30 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self[word] = packed = np.array(ids, "<u4").tobytes()
-        return packed
-
-
-@lru_cache(maxsize=2)
-def word_ids(path: str) -> WordIds:
-    return WordIds(path)
+        self.earlier: dict[bytes, bytes] = {}
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a whole text."""
+        words = text.split()
+        if len(self) > REMEMBERED_WORDS // 2:
+            self.earlier = dict(self)
+            self.clear()
+        unseen = []
+        for word in set(words):
+            if word not in self:
+                if word in self.earlier:
+                    self[word] = self.earlier[word]
+                else:
+                    unseen.append(word)
+        if unseen:
+            self._learn(unseen)
+        return b"".join(map(self.__getitem__, words))
+
+    def _learn(self, words: list[bytes]) -> None:
+        found = self.tokenizer.encode([w.decode() for w in words], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        ends = (4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1))).tolist()
+        self.update((word, ids[start:end]) for word, start, end in zip(words, ends[:-1], ends[1:], strict=True))
 
 
 def pack_documents(
@@ -82,14 +97,12 @@ def pack_documents(
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = word_ids(path)
+        memory = remembered(WordIds, path)
         sequence = TaskContext.get().partitionId() << 33
         held, tokens = [], 0
         for doc_ids, texts in text_slices(batches):
-            if len(memory) > REMEMBERED_WORDS:
-                memory.clear()
             for doc_id, text in zip(doc_ids.to_pylist(), texts, strict=True):
-                ids = b"".join(map(memory.__getitem__, text.split())) + end
+                ids = memory.encode(text) + end
                 held.append((doc_id, ids))
                 tokens += len(ids) // 4
                 if tokens >= BLOCK_TOKENS:

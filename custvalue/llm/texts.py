@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,6 +12,18 @@ from pyspark.sql import functions as F
 
 ROWS_AT_ONCE = 512
 
+Kept = TypeVar("Kept")
+
+
+@lru_cache(maxsize=1)
+def remembered(build: Callable[..., Kept], *arguments: str) -> Kept:
+    """What ``build`` makes, kept in a Python worker for the operator's next tasks.
+
+    Workers outlive an operator, so what it keeps goes when another one asks for its own memory here, or needs the
+    room and calls ``remembered.cache_clear``.
+    """
+    return build(*arguments)
+
 
 def id_and_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The two columns that text operators read; other columns, whatever their names, stay behind."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import weakref
 
 import numpy as np
 import pytest
@@ -11,7 +12,10 @@ from odd_rows import documents, empty
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from custvalue.llm import packing, piece_codec, pieces, token_counts
+from custvalue.llm import jaccard_join, packing, piece_codec, pieces, token_counts
+from custvalue.llm.texts import remembered
+
+WORD_MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 @pytest.fixture(scope="module")
@@ -76,3 +80,20 @@ def test_empty_tables(spark):
     assert packing.pack_documents(none).count() == 0
     assert token_counts.count_tokens(none).count() == 0
     assert piece_codec.decode_texts(piece_codec.encode_texts(none)).count() == 0
+
+
+def test_words_that_were_forgotten_get_the_same_ids(monkeypatch, mixed_texts):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 100)
+    library, words = Tokenizer.from_file(WORD_MODEL), packing.WordIds(WORD_MODEL)
+    for text in [text or "" for text in mixed_texts]:
+        ids = np.frombuffer(words.encode(text.encode()), "<u4").tolist()
+        assert ids == library.encode(text, add_special_tokens=False).ids
+    most = max(len((text or "").split()) for text in mixed_texts)
+    assert len(words) + len(words.earlier) <= 100 + 2 * (most + 1)
+
+
+def test_remembered_words_make_way_for_another_operator():
+    kept = weakref.ref(remembered(packing.WordIds, WORD_MODEL))
+    assert kept() is remembered(packing.WordIds, WORD_MODEL)
+    assert list(jaccard_join._slices([])) == []
+    assert kept() is None
