@@ -20,11 +20,12 @@ documents; an empty table gives no pieces.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -34,8 +35,13 @@ SEQUENCE_TOKENS = 2048
 GRID_TOKENS = 8
 #: Tokens that a task holds at once (four bytes each).
 BLOCK_TOKENS = 8_000_000
-#: Distinct words whose ids a Python worker remembers at most, but for those of a single text.
+#: Distinct words whose ids a Python worker remembers at most, but for those of texts that are encoded together.
 REMEMBERED_WORDS = 600_000
+#: Words that are tokenized together, and what stands between them.
+WORDS_AT_ONCE = 64
+SEPARATOR = b"~"
+#: Marks that are cut off the end of a word, so that it is tokenized once however it is followed.
+MARKS = b".,;:!?$#%&*)"
 
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -50,34 +56,74 @@ class WordIds(dict):
     """
 
     def __init__(self, path: str) -> None:
+        # Spark runs a worker for each core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.separator = self.tokenizer.encode(SEPARATOR.decode(), add_special_tokens=False).ids
+        self.marks = MARKS if self._cuts_before_marks() else b""
         self.earlier: dict[bytes, bytes] = {}
 
+    def _cuts_before_marks(self) -> bool:
+        """Whether the tokenizer itself always cuts between a letter and marks that follow it."""
+        cutter, known = self.tokenizer.pre_tokenizer, self.tokenizer.get_added_tokens_decoder().values()
+        if cutter is None or any(mark in token.content for token in known for mark in MARKS.decode()):
+            return False
+        return [span for _, span in cutter.pre_tokenize_str("a" + MARKS.decode())] == [(0, 1), (1, 1 + len(MARKS))]
+
     def encode(self, text: bytes) -> bytes:
         """The ids of a whole text."""
-        words = text.split()
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of whole texts; each distinct word is looked up once for all of them."""
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).cast(pa.large_string()))
+        places = words.flatten().dictionary_encode()
+        distinct = _cut(places.dictionary, range(len(places.dictionary) + 1))
         if len(self) > REMEMBERED_WORDS // 2:
             self.earlier = dict(self)
             self.clear()
+        stems = [word.rstrip(self.marks) for word in distinct]
+        stems = [stem if stem[-1:].isalpha() else word for stem, word in zip(stems, distinct, strict=True)]
+        ends = [word[len(stem) :] for stem, word in zip(stems, distinct, strict=True)]
         unseen = []
-        for word in set(words):
+        for word in {*stems, *ends}:
             if word not in self:
                 if word in self.earlier:
                     self[word] = self.earlier[word]
                 else:
                     unseen.append(word)
-        if unseen:
-            self._learn(unseen)
-        return b"".join(map(self.__getitem__, words))
+        for start in range(0, len(unseen), WORDS_AT_ONCE):
+            self._learn(unseen[start : start + WORDS_AT_ONCE])
+        found = [self[stem] + self[end] if end else self[stem] for stem, end in zip(stems, ends, strict=True)]
+        ids = pa.array(found, pa.large_binary()).take(places.indices)
+        return _cut(ids, words.offsets.to_numpy())
 
     def _learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode([w.decode() for w in words], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, "<u4").tobytes()
-        ends = (4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1))).tolist()
-        self.update((word, ids[start:end]) for word, start, end in zip(words, ends[:-1], ends[1:], strict=True))
+        """Tokenize words as one text, with separators that show where each ends."""
+        text = (b" " + SEPARATOR + b" ").join(words).decode()
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        cuts = np.flatnonzero(ids == self.separator[0])
+        if len(self.separator) == 1 and len(cuts) == len(words) - 1:
+            starts, ends = [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)]
+        else:  # a word holds the separator itself
+            found = self.tokenizer.encode([w.decode() for w in words], is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(found.ids, "<u4")
+            ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1)).tolist()
+            starts, ends = ends[:-1], ends[1:]
+        packed = ids.tobytes()
+        self.update((word, packed[4 * start : 4 * end]) for word, start, end in zip(words, starts, ends, strict=True))
+
+
+def _cut(values: pa.Array, places: Sequence[int]) -> list[bytes]:
+    """The values between each two places, joined. Much faster than one Arrow scalar for each value."""
+    _, offsets, joined = values.buffers()
+    if not len(values):
+        return [b""] * (len(places) - 1)
+    data, ends = joined.to_pybytes() if joined else b"", np.frombuffer(offsets, np.int64)[places].tolist()
+    return [data[start:end] for start, end in zip(ends, ends[1:], strict=False)]
 
 
 def pack_documents(
@@ -101,8 +147,8 @@ def pack_documents(
         sequence = TaskContext.get().partitionId() << 33
         held, tokens = [], 0
         for doc_ids, texts in text_slices(batches):
-            for doc_id, text in zip(doc_ids.to_pylist(), texts, strict=True):
-                ids = memory.encode(text) + end
+            for doc_id, ids in zip(doc_ids.to_pylist(), memory.encode_all(texts), strict=True):
+                ids += end
                 held.append((doc_id, ids))
                 tokens += len(ids) // 4
                 if tokens >= BLOCK_TOKENS:

@@ -97,3 +97,12 @@ def test_remembered_words_make_way_for_another_operator():
     assert kept() is remembered(packing.WordIds, WORD_MODEL)
     assert list(jaccard_join._slices([])) == []
     assert kept() is None
+
+
+def test_texts_encoded_together_match_the_library(mixed_texts):
+    library, words = Tokenizer.from_file(WORD_MODEL), packing.WordIds(WORD_MODEL)
+    # Made up: words that hold, or are, what separates words while they are tokenized.
+    texts = ["", "~", "a ~ b", "x~~y ~z <|endoftext|> a", "\u1fefa ~\u0301 \u0301b", " \n "] + [text or "" for text in mixed_texts]
+    for text, ids in zip(texts, words.encode_all([text.encode() for text in texts]), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert words.encode_all([]) == [] and words.encode_all([b"", b" "]) == [b"", b""]
