@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custvalue.config import stable
-from custvalue.llm.texts import id_and_text, remembered, text_slices
+from custvalue.llm.texts import id_and_text, release_memory, remembered, text_slices
 
 #: Counters of the frequency table, and the parts in which tasks add them up.
 COUNTERS = 1 << 22
@@ -92,6 +92,7 @@ def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[
             WORDS.clear()
         yield ids, texts
     WORDS.clear()
+    release_memory()
 
 
 def ngram_frequencies(texts: DataFrame, n: int) -> np.ndarray:

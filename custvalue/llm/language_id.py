@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custvalue.llm.texts import ROWS_AT_ONCE, id_and_text, remembered, text_slices
+from custvalue.llm.texts import ROWS_AT_ONCE, id_and_text, release_memory, remembered, text_slices
 
 FEATURES = 4096
 SAMPLE_ROWS = 1_000
@@ -175,6 +175,7 @@ def keep_identified(
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remembered.cache_clear()
+        release_memory()
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)

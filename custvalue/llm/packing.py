@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from custvalue.llm.texts import id_and_text, remembered, text_slices
+from custvalue.llm.texts import id_and_text, release_memory, remembered, text_slices
 
 SEQUENCE_TOKENS = 2048
 GRID_TOKENS = 8
@@ -156,6 +156,8 @@ def pack_documents(
                     held, tokens = [], 0
         if held:
             yield from _packed(held, sequence, sequence_tokens)
+        del held
+        release_memory()
 
     return id_and_text(docs, id_column, text_column).mapInArrow(pack, PIECES)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from typing import TypeVar
@@ -25,6 +26,14 @@ def remembered(build: Callable[..., Kept], *arguments: str) -> Kept:
     return build(*arguments)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, which a Python worker would otherwise keep while other operators run."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # GNU's C library alone has it
+    if trim:
+        trim(0)
+
+
 def id_and_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The two columns that text operators read; other columns, whatever their names, stay behind."""
     return docs.select(

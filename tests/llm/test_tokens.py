@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import subprocess
+import sys
 import weakref
 
 import numpy as np
@@ -106,3 +108,23 @@ def test_texts_encoded_together_match_the_library(mixed_texts):
     for text, ids in zip(texts, words.encode_all([text.encode() for text in texts]), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
     assert words.encode_all([]) == [] and words.encode_all([b"", b" "]) == [b"", b""]
+
+
+def test_freed_memory_goes_back_to_the_system():
+    code = """
+import re
+from custvalue.llm import jaccard_join
+
+def used():
+    return int(re.search(r"Anonymous: +([0-9]+)", open("/proc/self/smaps_rollup").read())[1])
+
+before = used()
+blocks = [b"x" * (2_000 + n % 7) for n in range(50_000)]
+most = used()
+last = blocks.pop()
+del blocks
+list(jaccard_join._slices([]))
+print((used() - before) / (most - before))
+"""
+    kept = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True, timeout=300).stdout
+    assert float(kept) < 0.5
