@@ -62,7 +62,8 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.separator = self.tokenizer.encode(SEPARATOR.decode(), add_special_tokens=False).ids
+        found = self.tokenizer.encode(SEPARATOR.decode(), add_special_tokens=False).ids
+        self.separator = found[0] if len(found) == 1 else -1
         self.marks = MARKS if self._cuts_before_marks() else b""
         self.earlier: dict[bytes, bytes] = {}
 
@@ -105,10 +106,10 @@ class WordIds(dict):
         """Tokenize words as one text, with separators that show where each ends."""
         text = (b" " + SEPARATOR + b" ").join(words).decode()
         ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-        cuts = np.flatnonzero(ids == self.separator[0])
-        if len(self.separator) == 1 and len(cuts) == len(words) - 1:
+        cuts = np.flatnonzero(ids == self.separator)
+        if len(cuts) == len(words) - 1:
             starts, ends = [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)]
-        else:  # a word holds the separator itself
+        else:  # a word holds the separator, or that is not a single token
             found = self.tokenizer.encode([w.decode() for w in words], is_pretokenized=True, add_special_tokens=False)
             ids = np.array(found.ids, "<u4")
             ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1)).tolist()

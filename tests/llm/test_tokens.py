@@ -101,7 +101,9 @@ def test_remembered_words_make_way_for_another_operator():
     assert kept() is None
 
 
-def test_texts_encoded_together_match_the_library(mixed_texts):
+@pytest.mark.parametrize("separator", [b"~", b"~a", b" "])
+def test_texts_encoded_together_match_the_library(monkeypatch, mixed_texts, separator):
+    monkeypatch.setattr(packing, "SEPARATOR", separator)
     library, words = Tokenizer.from_file(WORD_MODEL), packing.WordIds(WORD_MODEL)
     # Made up: words that hold, or are, what separates words while they are tokenized.
     texts = ["", "~", "a ~ b", "x~~y ~z <|endoftext|> a", "\u1fefa ~\u0301 \u0301b", " \n "] + [text or "" for text in mixed_texts]
